@@ -28,6 +28,9 @@ from creditval.operators import discrimination as disc
 from creditval.operators import ead, lgd, quality, stability
 from creditval.operators import overrides as ovr
 from creditval.operators.ranking import rank_groups as _rank_groups
+from creditval.plans.reports import report_pack as _report_pack
+from creditval.plans.runs import ALL_MODULES, ValidationRun, run_summary, run_validation
+from creditval.session import new_run_dir, work_root
 from creditval.sources.overrides import conform_overrides
 from creditval.sources.portfolio import (
     OVERRIDE_TABLE,
@@ -36,7 +39,9 @@ from creditval.sources.portfolio import (
     read_portfolio,
     read_table,
     scan_portfolio,
+    validation_base,
 )
+from creditval.sources.sinks import export_result_frame, export_table as _export_table, write_table
 
 KEYS = ["facility_id", "obs_date"]
 ALL_FIELDS = [n for n, _ in PORTFOLIO_FIELDS + LOAD_FIELDS]
@@ -371,3 +376,84 @@ def dq_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_range_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """PDs outside the regulatory range."""
     return quality.dq_range_checks(read_portfolio(spark, data_dir))
+
+
+# ---------------------------------------------------------------- runs and reports
+
+
+def findings_log_path(spark: SparkSession) -> str:
+    """The shared findings log that runs replace and module runs append to."""
+    return f"{work_root(spark)}/validation/findings_log"
+
+
+def _run(spark: SparkSession, data_dir: str, name: str, modules=ALL_MODULES) -> ValidationRun:
+    overrides = _overrides(spark, data_dir) if "PD" in [m.upper() for m in modules] else None
+    return run_validation(spark, read_portfolio(spark, data_dir), overrides, new_run_dir(spark, name), modules)
+
+
+def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed data-quality checks of the delivered portfolio, written as a table."""
+    return _run(spark, data_dir, "dq_report", ["DQ"]).tables["dq_report"]
+
+
+def validation_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Findings of a full run; replaces the shared findings log."""
+    run = _run(spark, data_dir, "validation_findings")
+    run.findings.write.mode("overwrite").parquet(findings_log_path(spark))
+    return run.findings
+
+
+def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline metrics and finding counts of a full run."""
+    return run_summary(spark, _run(spark, data_dir, "executive_summary"))
+
+
+def _module_run(spark: SparkSession, data_dir: str, module: str) -> DataFrame:
+    run = _run(spark, data_dir, f"{module.lower()}_module_run", [module])
+    run.findings.write.mode("append").parquet(findings_log_path(spark))
+    return run.findings
+
+
+def dq_module_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-quality battery alone: writes its tables, appends and returns its findings."""
+    return _module_run(spark, data_dir, "DQ")
+
+
+def pd_module_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PD battery alone: writes its tables, appends and returns its findings."""
+    return _module_run(spark, data_dir, "PD")
+
+
+def lgd_module_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """LGD battery alone: writes its tables, appends and returns its findings."""
+    return _module_run(spark, data_dir, "LGD")
+
+
+def ead_ccf_module_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """EAD/CCF battery alone: writes its tables, appends and returns its findings."""
+    return _module_run(spark, data_dir, "EAD_CCF")
+
+
+def full_validation_run(spark: SparkSession, data_dir: str, modules=ALL_MODULES) -> DataFrame:
+    """All batteries, the findings log and the report pack; returns the manifest."""
+    run = _run(spark, data_dir, "full_validation_run", modules)
+    run.findings.write.mode("overwrite").parquet(findings_log_path(spark))
+    return _report_pack(spark, run.tables, f"{run.run_dir}/reports")
+
+
+def report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 17 result sheets of a full run as seven reports; returns the manifest."""
+    run = _run(spark, data_dir, "report_pack")
+    return _report_pack(spark, run.tables, f"{run.run_dir}/reports")
+
+
+def export_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the portfolio summary to the shared exports folder (replacing it)."""
+    res = _export_table(portfolio_summary(spark, data_dir), f"{work_root(spark)}/exports/portfolio_summary")
+    return export_result_frame(spark, res)
+
+
+def validation_base_build(spark: SparkSession, data_dir: str, cutoff: str = "2020-01-01") -> DataFrame:
+    """The deduplicated validation base, written as a table replacing the previous copy."""
+    base = validation_base(read_portfolio(spark, data_dir), cutoff)
+    return write_table(base, f"{work_root(spark)}/tables/validation_base")
