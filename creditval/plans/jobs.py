@@ -33,6 +33,7 @@ from creditval.plans.runs import ALL_MODULES, ValidationRun, run_summary, run_va
 from creditval.session import new_run_dir, work_root
 from creditval.sources.overrides import conform_overrides
 from creditval.sources.portfolio import (
+    EXTRACT_TABLE,
     OVERRIDE_TABLE,
     current_portfolio,
     date_filter,
@@ -41,7 +42,9 @@ from creditval.sources.portfolio import (
     scan_portfolio,
     validation_base,
 )
+from creditval.sources import extract as ext
 from creditval.sources.sinks import export_result_frame, export_table as _export_table, write_table
+from creditval.sources.store import merge_into_store
 
 KEYS = ["facility_id", "obs_date"]
 ALL_FIELDS = [n for n, _ in PORTFOLIO_FIELDS + LOAD_FIELDS]
@@ -457,3 +460,87 @@ def validation_base_build(spark: SparkSession, data_dir: str, cutoff: str = "202
     """The deduplicated validation base, written as a table replacing the previous copy."""
     base = validation_base(read_portfolio(spark, data_dir), cutoff)
     return write_table(base, f"{work_root(spark)}/tables/validation_base")
+
+
+# ---------------------------------------------------------------- deliveries
+
+def version_order() -> list:
+    """Newest version first: later time, then a delivery over the portfolio,
+    then the larger delivery record number."""
+    return [
+        F.col("updated_at").desc(),
+        F.when(F.col("origin") == "extract", 1).otherwise(0).desc(),
+        F.col("record_no").desc(),
+    ]
+BASE_FIELDS = [n for n, _ in PORTFOLIO_FIELDS]
+
+
+def _validated_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ext.validate_extract(read_table(spark, data_dir, EXTRACT_TABLE))
+
+
+def portfolio_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed, validated delivery rows; rejected lines go to a quarantine table.
+
+    Both tables are written below the shared work folder, replacing the
+    previous delivery's.
+    """
+    validated = write_table(_validated_extract(spark, data_dir), new_run_dir(spark, "extract_validated"))
+    root = work_root(spark)
+    write_table(ext.quarantine(validated), f"{root}/tables/portfolio_extract_quarantine")
+    return write_table(ext.typed_rows(validated), f"{root}/tables/portfolio_extract_typed")
+
+
+def extract_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected delivery lines per file and first failing column."""
+    return ext.quarantine_summary(_validated_extract(spark, data_dir))
+
+
+def extract_dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The portfolio quality checks on a validated delivery, before merging it."""
+    rows = ext.typed_rows(_validated_extract(spark, data_dir))
+    columns = [c if c != "loaded_at" else "received_at" for c in quality_missing_columns()]
+    return quality.dq_report(
+        quality.dq_missing_values(rows, columns),
+        quality.dq_duplicates(rows),
+        quality.dq_outliers(rows),
+        quality.dq_range_checks(rows),
+    )
+
+
+def quality_missing_columns() -> list[str]:
+    from creditval.config import MISSING_VALUE_COLUMNS
+
+    return list(MISSING_VALUE_COLUMNS)
+
+
+def portfolio_versions(current: DataFrame) -> DataFrame:
+    """Current portfolio rows as versions of the stored base."""
+    out = current.withColumns({c: normalize_text(c) for c in ("cohort_quarter", "segment", "industry", "region")})
+    return out.select(
+        *BASE_FIELDS,
+        F.col("loaded_at").alias("updated_at"),
+        F.lit("portfolio").alias("origin"),
+        F.lit(None).cast("bigint").alias("record_no"),
+    )
+
+
+def extract_versions(typed: DataFrame) -> DataFrame:
+    """Validated delivery rows as versions of the stored base."""
+    return typed.select(
+        *BASE_FIELDS,
+        F.col("received_at").alias("updated_at"),
+        F.lit("extract").alias("origin"),
+        F.col("record_no"),
+    )
+
+
+def portfolio_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the stored base from the current portfolio, then merge the validated
+    delivery into it in place; each key keeps its newest version."""
+    store = f"{new_run_dir(spark, 'portfolio_upsert')}/validation_base"
+    cur = _current(spark, data_dir, [c for c in BASE_FIELDS if c not in KEYS] + ["loaded_at"])
+    merge_into_store(spark, store, portfolio_versions(cur), version_order())
+    typed = ext.typed_rows(_validated_extract(spark, data_dir))
+    merged = merge_into_store(spark, store, extract_versions(typed), version_order())
+    return merged.select(*BASE_FIELDS, "updated_at", "origin")
