@@ -6,8 +6,10 @@ on a histogram: one row per (group, value) with counts.  For scores with many
 repeats the histogram is tiny; for continuous values it can be as large as
 the input, so it is never put through a single window partition:
 
-1. approximate split points of the histogram's values cut it into ordered
-   range buckets (a driver round trip of at most ``max_buckets`` numbers),
+1. the histogram is checkpointed and counted; when it holds more rows than
+   one task should sort, approximate split points of its values cut it into
+   ordered range buckets (a driver round trip of at most ``max_buckets``
+   numbers),
 2. bucket totals (groups x buckets rows) give running offsets per group,
 3. a running sum inside each (group, bucket) adds the rest.
 
@@ -22,10 +24,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditval.session import checkpoint_root
+
 # Histogram rows one window task may sort; beyond that the histogram is cut
 # into range buckets.
 TARGET_ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 1024
+MAX_BUCKETS = 4096
 # Most groups x bins rows that are turned into literals on the driver.
 MAX_LITERAL_ROWS = 10_000
 
@@ -47,20 +51,20 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*[f"_r_{k}" for k in keys])
 
 
-def _split_points(hist: DataFrame, value_col: str, target_rows: int, max_buckets: int) -> list[float]:
-    """Ordered split points cutting the histogram into balanced range buckets."""
-    probs = [i / max_buckets for i in range(1, max_buckets)]
-    row = hist.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(F.col(value_col).cast("double"), probs, 10 * max_buckets).alias("q"),
-    ).first()
-    n = row["n"] or 0
+def _split_points(hist: DataFrame, value_col: str, n: int, target_rows: int, max_buckets: int) -> list[float]:
+    """Ordered split points cutting ``n`` histogram rows into balanced range buckets.
+
+    No split points (one bucket) when the histogram fits one task.
+    """
     buckets = min(max_buckets, max(1, math.ceil(n / target_rows)))
-    if buckets <= 1 or row["q"] is None:
+    if buckets <= 1:
+        return []
+    probs = [i / buckets for i in range(1, buckets)]
+    accuracy = max(10_000, 10 * buckets)
+    q = hist.agg(F.percentile_approx(F.col(value_col).cast("double"), probs, accuracy).alias("q")).first()["q"]
+    if not q:
         return []
-    q = row["q"]
-    picks = {q[round(i * max_buckets / buckets) - 1] for i in range(1, buckets)}
-    return sorted(p for p in picks if p is not None and not math.isnan(p))
+    return sorted({p for p in q if p is not None and not math.isnan(p)})
 
 
 def _bucketize(df: DataFrame, value_col: str, points: list[float], out: str) -> DataFrame:
@@ -94,7 +98,12 @@ def cumulative_counts(
     ``<c>_total`` over the whole group.
     """
     g = list(group_cols)
-    points = _split_points(hist, value_col, target_rows, max_buckets)
+    # The histogram is read twice (its size, then the ranks): a reliable
+    # checkpoint in the shared folder computes its upstream once and cuts the
+    # lineage there.
+    checkpoint_root(hist.sparkSession)
+    hist = hist.checkpoint(eager=True)
+    points = _split_points(hist, value_col, hist.count(), target_rows, max_buckets)
     hb = _bucketize(hist, value_col, points, "_bucket")
     before = Window.unboundedPreceding
     if points:

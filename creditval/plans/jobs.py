@@ -55,6 +55,14 @@ def _current(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> Data
     return current_portfolio(read_portfolio(spark, data_dir), list(columns))
 
 
+def _current_checkpointed(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    """The pruned current portfolio, checkpointed for jobs that pass over it
+    several times (ranks, bins, stability): the deduplicating shuffle then
+    runs once, and later passes read the checkpoint in the shared folder."""
+    work_root(spark)
+    return _current(spark, data_dir, columns).checkpoint(eager=True)
+
+
 # ---------------------------------------------------------------- sources
 
 
@@ -105,22 +113,22 @@ def cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def auc_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC, Gini and grade of the PD over the whole current portfolio."""
-    return disc.auc_overall(_current(spark, data_dir, ["predicted_pd", "default_12m"]))
+    return disc.auc_overall(_current_checkpointed(spark, data_dir, ["predicted_pd", "default_12m"]))
 
 
 def auc_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC, Gini and grade per segment."""
-    return disc.auc_by_segment(_current(spark, data_dir, ["segment", "predicted_pd", "default_12m"]))
+    return disc.auc_by_segment(_current_checkpointed(spark, data_dir, ["segment", "predicted_pd", "default_12m"]))
 
 
 def auc_by_cohort_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC, Gini and grade per observation quarter."""
-    return disc.auc_by_cohort(_current(spark, data_dir, ["predicted_pd", "default_12m"]))
+    return disc.auc_by_cohort(_current_checkpointed(spark, data_dir, ["predicted_pd", "default_12m"]))
 
 
 def auc_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC per value of segment, industry, region and rating grade."""
-    return disc.auc_by_dimension(_current(spark, data_dir, ["predicted_pd", "default_12m", *DIMENSIONS]))
+    return disc.auc_by_dimension(_current_checkpointed(spark, data_dir, ["predicted_pd", "default_12m", *DIMENSIONS]))
 
 
 def gini_floor_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,13 +147,13 @@ def gini_floor_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_groups(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each current row's PD quantile bin; tied PDs share a bin."""
-    cur = _current(spark, data_dir, ["predicted_pd"])
+    cur = _current_checkpointed(spark, data_dir, ["predicted_pd"])
     return _rank_groups(cur, "predicted_pd", k).select(*KEYS, "predicted_pd", "bin")
 
 
 def calibration_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean PD against observed default rate per PD decile."""
-    cur = _current(spark, data_dir, ["predicted_pd", "default_12m"])
+    cur = _current_checkpointed(spark, data_dir, ["predicted_pd", "default_12m"])
     return cal.calibration_deciles(cur).orderBy("decile")
 
 
@@ -167,25 +175,28 @@ def calibration_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibration_slope_intercept(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares calibration line across the PD deciles, checked against limits."""
-    cur = _current(spark, data_dir, ["predicted_pd", "default_12m"])
+    cur = _current_checkpointed(spark, data_dir, ["predicted_pd", "default_12m"])
     return cal.calibration_line(cal.calibration_deciles(cur))
 
 
 def hosmer_lemeshow_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosmer-Lemeshow goodness of fit over ten PD bins."""
-    return cal.hosmer_lemeshow(_current(spark, data_dir, ["predicted_pd", "default_12m"]))
+    return cal.hosmer_lemeshow(_current_checkpointed(spark, data_dir, ["predicted_pd", "default_12m"]))
 
 
 # ---------------------------------------------------------------- PD stability
 
 
-def _split(spark: SparkSession, data_dir: str, columns: Sequence[str], base_year: int = 2021) -> DataFrame:
-    return stability.period_split(_current(spark, data_dir, columns), base_year=base_year)
+def _split(spark: SparkSession, data_dir: str, columns: Sequence[str], base_year: int = 2021,
+           checkpointed: bool = True) -> DataFrame:
+    cur = _current_checkpointed(spark, data_dir, columns) if checkpointed else _current(spark, data_dir, columns)
+    return stability.period_split(cur, base_year=base_year)
 
 
 def psi_period_split(spark: SparkSession, data_dir: str, base_year: int = 2021) -> DataFrame:
     """Current rows tagged as base year or a later comparison year."""
-    return _split(spark, data_dir, ["predicted_pd"], base_year).select(*KEYS, "predicted_pd", "population", "period")
+    split = _split(spark, data_dir, ["predicted_pd"], base_year, checkpointed=False)
+    return split.select(*KEYS, "predicted_pd", "population", "period")
 
 
 def psi_detail(spark: SparkSession, data_dir: str) -> DataFrame:
