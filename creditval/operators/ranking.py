@@ -88,15 +88,18 @@ def cumulative_counts(
     group_cols: Sequence[str],
     value_col: str,
     count_cols: Sequence[str],
-    target_rows: int = TARGET_ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
+    target_rows: int | None = None,
+    max_buckets: int | None = None,
 ) -> DataFrame:
     """Add ``<c>_below`` and ``<c>_total`` for every count column ``c``.
 
     ``hist`` has one row per (group, value) with non-null values.
     ``<c>_below`` sums ``c`` over the group's smaller values and
-    ``<c>_total`` over the whole group.
+    ``<c>_total`` over the whole group.  ``target_rows`` and ``max_buckets``
+    default to the module settings.
     """
+    target_rows = TARGET_ROWS_PER_BUCKET if target_rows is None else target_rows
+    max_buckets = MAX_BUCKETS if max_buckets is None else max_buckets
     g = list(group_cols)
     # The histogram is read twice (its size, then the ranks): a reliable
     # checkpoint in the shared folder computes its upstream once and cuts the
