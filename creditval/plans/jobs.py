@@ -45,6 +45,7 @@ from creditval.sources.portfolio import (
 from creditval.sources import extract as ext
 from creditval.sources.sinks import export_result_frame, export_table as _export_table, write_table
 from creditval.sources.store import merge_into_store
+from creditval.streaming import monitors as mon
 
 KEYS = ["facility_id", "obs_date"]
 ALL_FIELDS = [n for n, _ in PORTFOLIO_FIELDS + LOAD_FIELDS]
@@ -555,3 +556,50 @@ def portfolio_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = ext.typed_rows(_validated_extract(spark, data_dir))
     merged = merge_into_store(spark, store, extract_versions(typed), version_order())
     return merged.select(*BASE_FIELDS, "updated_at", "origin")
+
+
+# ---------------------------------------------------------------- streams
+
+
+def portfolio_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the delivered portfolio into a stored base that keeps, per
+    facility and observation date, the row with the latest load."""
+    run = new_run_dir(spark, "portfolio_stream_ingest")
+    source = mon.read_stream(spark, data_dir, "loan_portfolio")
+    mon.run_stream(source, mon.ingest_batch(spark, f"{run}/base"), f"{run}/checkpoint")
+    return mon.stream_base(spark, f"{run}/base").select(*ALL_FIELDS)
+
+
+def stream_calibration_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean PD against observed default rate per observation quarter, kept up
+    to date as portfolio rows and restatements stream in."""
+    run = new_run_dir(spark, "stream_calibration_monitor")
+    source = mon.read_stream(spark, data_dir, "loan_portfolio")
+    mon.run_stream(source, mon.calibration_batch(spark, f"{run}/base", f"{run}/monitor"), f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/monitor").select("cohort_quarter", "n_obs", "n_labelled", "avg_pd", "observed_dr")
+
+
+def stream_psi_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PSI of each quarter from 2022Q1 against the 2021 base, kept up to date."""
+    run = new_run_dir(spark, "stream_psi_monitor")
+    source = mon.read_stream(spark, data_dir, "loan_portfolio")
+    mon.run_stream(source, mon.psi_batch(spark, f"{run}/base", f"{run}/monitor"), f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/monitor").select("period", "psi", "rag_status", "interpretation")
+
+
+def stream_dq_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered rows, missing and out-of-range PDs and first-seen keys per load day."""
+    run = new_run_dir(spark, "stream_dq_monitor")
+    source = mon.read_stream(spark, data_dir, "loan_portfolio")
+    mon.run_stream(source, mon.dq_batch(spark, run), f"{run}/checkpoint")
+    return mon.dq_monitor_table(spark, run)
+
+
+def stream_override_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Override decisions and their mean PDs per month and decision, kept up to date."""
+    run = new_run_dir(spark, "stream_override_monitor")
+    source = mon.read_stream(spark, data_dir, OVERRIDE_TABLE)
+    mon.run_stream(source, mon.override_batch(spark, f"{run}/log", f"{run}/monitor"), f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/monitor").select(
+        "decision_month", "decision", "n_decisions", "n_pairs", "avg_pd_model", "avg_pd_final"
+    )
