@@ -38,18 +38,32 @@ def auc_table(
     g = list(group_cols)
     used = df.where(F.col(score).isNotNull() & F.col(target).isNotNull())
     is_pos = F.col(target) == 1
+    s = F.col(score).cast("double")
     hist = used.groupBy(*g, score).agg(
         F.sum(F.when(is_pos, 1).otherwise(0)).cast("long").alias("_pos"),
         F.sum(F.when(is_pos, 0).otherwise(1)).cast("long").alias("_neg"),
+        F.sum(F.when(is_pos, s).otherwise(0.0)).alias("_spos"),
+        F.sum(F.when(is_pos, 0.0).otherwise(s)).alias("_sneg"),
     )
-    cum = cumulative_counts(hist, g, score, ["_neg"])
-    s = F.col(score).cast("double")
+    return auc_from_histogram(hist, g, score, thresholds)
+
+
+def auc_from_histogram(hist: DataFrame, group_cols: Sequence[str], key: str,
+                       thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """AUC per group from a score histogram.
+
+    ``hist`` has one row per (group, ``key``) with ``_pos`` and ``_neg``
+    counts and ``_spos`` and ``_sneg``, the score sums of each class (they
+    orient the AUC).  Rows of one ``key`` count as tied scores.
+    """
+    g = list(group_cols)
+    cum = cumulative_counts(hist, g, key, ["_neg"])
     agg = cum.groupBy(*g).agg(
         F.sum("_pos").alias("_p"),
         F.sum("_neg").alias("_q"),
         F.sum(F.col("_pos").cast("double") * (F.col("_neg_below").cast("double") + F.col("_neg") / F.lit(2.0))).alias("_conc"),
-        F.sum(s * F.col("_pos")).alias("_spos"),
-        F.sum(s * F.col("_neg")).alias("_sneg"),
+        F.sum("_spos").alias("_spos"),
+        F.sum("_sneg").alias("_sneg"),
     )
     p, q = F.col("_p"), F.col("_q")
     raw = F.when((p > 0) & (q > 0), F.col("_conc") / (p.cast("double") * q.cast("double")))

@@ -26,7 +26,10 @@ from creditval.functions.labels import cohort_quarter, normalize_text
 from creditval.operators import calibration as cal
 from creditval.operators import discrimination as disc
 from creditval.operators import ead, lgd, quality, stability
+from creditval.operators import approximate as approx
+from creditval.operators import fits
 from creditval.operators import overrides as ovr
+from creditval.operators.metric_grades import graded_metrics
 from creditval.operators.ranking import rank_groups as _rank_groups
 from creditval.plans.reports import report_pack as _report_pack
 from creditval.plans.runs import ALL_MODULES, ValidationRun, run_summary, run_validation
@@ -603,3 +606,46 @@ def stream_override_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/monitor").select(
         "decision_month", "decision", "n_decisions", "n_pairs", "avg_pd_model", "avg_pd_final"
     )
+
+
+# ---------------------------------------------------------------- grading
+
+
+def rag_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline metrics of the whole portfolio and of each segment, each
+    graded red, amber or green by its own rule: AUC higher-is-better, the
+    calibration bias by absolute value, the missing-PD share lower-is-better."""
+    return graded_metrics(_current(spark, data_dir, ["segment", "predicted_pd", "default_12m"]))
+
+
+# ---------------------------------------------------------------- approximate and model fits
+
+
+def approx_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC overall and per segment within 0.0005, from a bounded score grid."""
+    cur = _current(spark, data_dir, ["segment", "predicted_pd", "default_12m"])
+    return approx.approx_auc_overall_and_segments(cur)
+
+
+def approx_calibration_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PD decile calibration with sketch cut points and exact bin columns."""
+    cur = _current_checkpointed(spark, data_dir, ["predicted_pd", "default_12m"])
+    return approx.approx_calibration_deciles(cur).orderBy("decile")
+
+
+def approx_dq_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch quartiles of every measure column and the PD outliers they imply."""
+    raw = read_portfolio(spark, data_dir).select(*MEASURE_COLUMNS)
+    return approx.approx_quartiles(raw, MEASURE_COLUMNS)
+
+
+def pd_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic regression of default on predicted PD with its concordance."""
+    cur = _current_checkpointed(spark, data_dir, ["predicted_pd", "default_12m"])
+    return fits.pd_logistic_fit(cur)
+
+
+def pd_recalibration_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-segment logistic recalibration of PD and the recalibrated mean PD."""
+    cur = _current(spark, data_dir, ["segment", "predicted_pd", "default_12m"])
+    return fits.pd_recalibration_fit(cur)
