@@ -232,6 +232,19 @@ def psi_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def psi_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PSI per year for every value of each segmentation column (segment,
+    industry, region, rating grade), each value anchored on its own 2021
+    base; one pass over the stacked values, values with a small base get the
+    guard row."""
+    split = _split(spark, data_dir, ["predicted_pd", *DIMENSIONS])
+    stacked = disc.dimension_values(split.select("population", "period", "predicted_pd", *DIMENSIONS), DIMENSIONS)
+    stacked = stacked.where(F.col("value").isNotNull())
+    return stability.psi_summary(stacked, group_cols=["dimension", "value"], binning="base").select(
+        "dimension", "value", "period", "psi", "rag_status", "interpretation"
+    )
+
+
 def csi_by_characteristic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stability index of model input characteristics per year."""
     split = _split(spark, data_dir, list(CSI_CHARACTERISTICS))
