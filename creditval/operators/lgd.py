@@ -44,14 +44,16 @@ def _with_bias(df: DataFrame) -> DataFrame:
 
 
 def lgd_accuracy(pop: DataFrame, predicted: str = "predicted_lgd", realized: str = "realized_lgd",
-                 thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Bias, MAE, RMSE, Pearson correlation and grade over the population.
+                 thresholds: Thresholds = DEFAULT_THRESHOLDS, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Bias, MAE, RMSE, Pearson correlation and grade over the population,
+    or per group of ``group_cols``.
 
     MAE, RMSE and correlation use rows with both values.
     """
+    g = list(group_cols)
     both = F.col(predicted).isNotNull() & F.col(realized).isNotNull()
     diff = F.when(both, F.col(realized) - F.col(predicted))
-    a = pop.agg(
+    a = pop.groupBy(*g).agg(
         *_means(predicted, realized),
         (F.avg(F.abs(diff)) * 100.0).alias("mae"),
         (F.sqrt(F.avg(diff * diff)) * 100.0).alias("rmse"),
@@ -61,7 +63,7 @@ def lgd_accuracy(pop: DataFrame, predicted: str = "predicted_lgd", realized: str
     out = out.withColumn(
         "rag_status", rag_status(F.col("bias") / 100.0, thresholds.lgd_bias_green, thresholds.lgd_bias_amber, ABSOLUTE)
     )
-    return out.select("n_defaults", "predicted_lgd", "realized_lgd", "bias", "mae", "rmse", "correlation", "rag_status")
+    return out.select(*g, "n_defaults", "predicted_lgd", "realized_lgd", "bias", "mae", "rmse", "correlation", "rag_status")
 
 
 def lgd_by_segment(pop: DataFrame, segment: str = "segment", predicted: str = "predicted_lgd",

@@ -309,6 +309,14 @@ def lgd_accuracy_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return lgd.lgd_by_segment(_lgd_pop(spark, data_dir))
 
 
+def lgd_accuracy_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """LGD bias, error, correlation and grade for every value of each
+    segmentation column, in one pass over the stacked values."""
+    pop = lgd.lgd_population(_current(spark, data_dir, ["default_12m", "predicted_lgd", "realized_lgd", *DIMENSIONS]))
+    stacked = disc.dimension_values(pop.select("predicted_lgd", "realized_lgd", *DIMENSIONS), DIMENSIONS)
+    return lgd.lgd_accuracy(stacked.where(F.col("value").isNotNull()), group_cols=["dimension", "value"])
+
+
 def lgd_backtest_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted against realized LGD per recovery-period bucket."""
     return lgd.lgd_backtest_horizon(_lgd_pop(spark, data_dir))
