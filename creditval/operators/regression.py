@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 from creditval.session import checkpoint_root
 
 MAX_ITERATIONS = 100
+# Coefficient tables with at most this many groups are broadcast to the
+# histogram; larger ones are joined by a shuffle on the group keys.
+BROADCAST_GROUPS = 100_000
 # Newton stops when no coefficient moves by more than this, relative to its size.
 STEP_TOLERANCE = 1e-10
 
@@ -42,9 +45,9 @@ def score_histogram(df: DataFrame, score: Column | str, target: str, group_cols:
     )
 
 
-def _moments(hist: DataFrame, params: DataFrame, g: list[str]) -> DataFrame:
+def _moments(hist: DataFrame, params: DataFrame, g: list[str], broadcast: bool) -> DataFrame:
     """Log-likelihood, gradient and Hessian per group at ``params`` (a, b)."""
-    j = hist.join(params, g, "inner")
+    j = hist.join(F.broadcast(params) if broadcast else params, g, "inner")
     x = F.col("_x")
     eta = F.col("a") + F.col("b") * x
     n = (F.col("_pos") + F.col("_neg")).cast("double")
@@ -90,6 +93,7 @@ def logistic_fit(hist: DataFrame, group_cols: Sequence[str] = (), max_iterations
     both = (F.col("n_pos") > 0) & (F.col("n_pos") < F.col("n_obs"))
     separated = (F.col("_max_neg") <= F.col("_min_pos")) | (F.col("_max_pos") <= F.col("_min_neg"))
     stats = stats.withColumn("_fits", both & ~separated).checkpoint(eager=True)
+    small = stats.count() <= BROADCAST_GROUPS
 
     rate = F.col("n_pos").cast("double") / F.col("n_obs").cast("double")
     # State per group: current (a, b); the last accepted point (a0, b0, ll0).
@@ -106,7 +110,7 @@ def logistic_fit(hist: DataFrame, group_cols: Sequence[str] = (), max_iterations
     for _ in range(max_iterations):
         if state.where(~F.col("done")).limit(1).count() == 0:
             break
-        m = _moments(hist, state.where(~F.col("done")).select(*g, "a", "b"), g)
+        m = _moments(hist, state.where(~F.col("done")).select(*g, "a", "b"), g, small)
         s = state.join(m, g, "left")
         # Rounding in the sums must not count as a worse step.
         worse = F.col("ll0").isNotNull() & (F.col("ll") < F.col("ll0") - F.lit(1e-12) * (F.lit(1.0) + F.abs("ll0")))
@@ -128,7 +132,7 @@ def logistic_fit(hist: DataFrame, group_cols: Sequence[str] = (), max_iterations
             (F.col("done") | det.isNull() | (~worse & (step < F.lit(tolerance)))).alias("done"),
         ).checkpoint(eager=True)
 
-    final = _moments(hist, state.select(*g, "a", "b"), g)
+    final = _moments(hist, state.select(*g, "a", "b"), g, small)
     fitted = state.select(*g, "a", "b").join(final.select(*g, "ll", "fitted_sum"), g, "inner")
     out = stats.join(fitted, g, "left")
     ok = F.col("_fits")
