@@ -4,7 +4,7 @@ The base is a Parquet table partitioned by observation month.  Merging a set
 of updates rewrites only the months the updates touch: those partitions are
 read (partition pruning), unioned with the updates, reduced to the newest
 version per key, checkpointed to cut the lineage to the files about to be
-replaced (a first build reads nothing stored and skips that), and written back with dynamic partition overwrite.  Months the
+replaced, and written back with dynamic partition overwrite.  Months the
 updates do not touch are left as they are.
 
 A version's order is ``(updated_at, priority)``; equal versions are copies,
@@ -67,9 +67,10 @@ def merge_into_store(
         if not months:
             return stored
         current = stored.where(F.col(PARTITION_COLUMN).isin(months)).select(*incoming.columns)
-        # The months about to be replaced are read by this plan: checkpoint
-        # it so the write does not read files it is overwriting.
-        merged = newest(current.unionByName(incoming), order, keys).checkpoint(eager=True)
+        merged = newest(current.unionByName(incoming), order, keys)
+    # Checkpointed: the months about to be replaced are read by the plan, and
+    # range partitioning samples its input before the write reads it again.
+    merged = merged.checkpoint(eager=True)
     # Range partitioning on (month, facility) gives each task a slice of one
     # or a few months, so a month holding a large share of rows is written by
     # several tasks instead of one.
