@@ -611,6 +611,15 @@ def stream_psi_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/monitor").select("period", "psi", "rag_status", "interpretation")
 
 
+def stream_lgd_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against realized LGD per observation year, kept up to date
+    as defaulted facilities and their recoveries stream in."""
+    run = new_run_dir(spark, "stream_lgd_monitor")
+    source = mon.read_stream(spark, data_dir, "loan_portfolio")
+    mon.run_stream(source, mon.lgd_batch(spark, f"{run}/base", f"{run}/monitor"), f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/monitor").select("year", "n_defaults", "predicted_lgd", "realized_lgd", "bias")
+
+
 def stream_dq_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered rows, missing and out-of-range PDs and first-seen keys per load day."""
     run = new_run_dir(spark, "stream_dq_monitor")

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from creditval.config import DEFAULT_THRESHOLDS, Thresholds
 from creditval.functions.labels import cohort_quarter, nan_to_null, normalize_text
-from creditval.operators import stability
+from creditval.operators import lgd, stability
 from creditval.sources.store import PARTITION_COLUMN, merge_into_store, read_store
 
 PORTFOLIO_KEYS = ("facility_id", "obs_date")
@@ -60,14 +60,19 @@ def run_stream(source: DataFrame, handle: Callable[[DataFrame, int], None], chec
     return writer.start()
 
 
-def _replace_small(spark: SparkSession, path: str, fresh: DataFrame, keys: Sequence[str], replace_all: bool = False) -> None:
+def _replace_small(spark: SparkSession, path: str, fresh: DataFrame, keys: Sequence[str], replace_all: bool = False,
+                   drop_keys: DataFrame | None = None) -> None:
     """Merge ``fresh`` rows into a small monitor table, replacing rows with the
-    same keys (or every row when ``replace_all``)."""
+    same keys (or every row when ``replace_all``); rows whose keys are in
+    ``drop_keys`` are removed even when ``fresh`` has no row for them."""
     old = read_store(spark, path)
     if old is None or replace_all:
         merged = fresh
     else:
-        merged = old.join(fresh.select(*keys).distinct(), list(keys), "left_anti").unionByName(fresh)
+        gone = fresh.select(*keys)
+        if drop_keys is not None:
+            gone = gone.unionByName(drop_keys.select(*keys))
+        merged = old.join(gone.distinct(), list(keys), "left_anti").unionByName(fresh)
     merged.checkpoint(eager=True).coalesce(1).write.mode("overwrite").parquet(path)
 
 
@@ -127,6 +132,29 @@ def calibration_batch(spark: SparkSession, store: str, monitor: str) -> Callable
     return handle
 
 
+# ---------------------------------------------------------------- LGD per observation year
+
+
+def lgd_batch(spark: SparkSession, store: str, monitor: str) -> Callable[[DataFrame, int], None]:
+    """Upsert the batch, then recompute predicted against realized LGD for the
+    observation years it touches (defaults with a realized LGD only)."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        slim = batch.select(*PORTFOLIO_KEYS, "loaded_at", "default_12m", "predicted_lgd", "realized_lgd")
+        years = [r[0] for r in slim.select(F.year("obs_date")).distinct().collect() if r[0] is not None]
+        if not years:
+            return
+        base = merge_into_store(spark, store, slim, latest_loaded())
+        months = [f"{y}-{m:02d}" for y in years for m in range(1, 13)]
+        touched = nan_to_null(base.where(F.col(PARTITION_COLUMN).isin(months)).drop(PARTITION_COLUMN))
+        fresh = lgd.lgd_by_year(lgd.lgd_population(touched))
+        # A year whose defaults all lost their realized LGD drops out.
+        stale = spark.createDataFrame([(int(y),) for y in years], "year int")
+        _replace_small(spark, monitor, fresh, ["year"], drop_keys=stale)
+
+    return handle
+
+
 # ---------------------------------------------------------------- PSI per quarter
 
 

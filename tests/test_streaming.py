@@ -101,3 +101,12 @@ def test_override_monitor_survives_restart(spark, data_root, run_dir):
     )
     problems = spark_vs_sql(got, duck(src), reference_sql("stream_override_monitor"))
     assert not problems, problems
+
+
+def test_lgd_monitor_survives_restart(spark, data_root, run_dir):
+    src = f"{data_root}/odd"
+    run_in_two_parts(spark, src, "loan_portfolio", "loaded_at",
+                     lambda r: mon.lgd_batch(spark, f"{r}/base", f"{r}/monitor"), run_dir)
+    got = spark.read.parquet(f"{run_dir}/monitor").select("year", "n_defaults", "predicted_lgd", "realized_lgd", "bias")
+    problems = spark_vs_sql(got, duck(src), reference_sql("lgd_by_year"))
+    assert not problems, problems
