@@ -46,7 +46,13 @@ from creditval.sources.portfolio import (
     validation_base,
 )
 from creditval.sources import extract as ext
-from creditval.sources.sinks import export_result_frame, export_table as _export_table, write_table
+from creditval.sources.sinks import (
+    export_result_frame,
+    export_table as _export_table,
+    publish_and_read,
+    publish_table,
+    write_table,
+)
 from creditval.sources.store import merge_into_store
 from creditval.streaming import monitors as mon
 
@@ -421,7 +427,8 @@ def dq_range_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def findings_log_path(spark: SparkSession) -> str:
-    """The shared findings log that runs replace and module runs append to."""
+    """The shared findings log, a published table that full runs replace and
+    module runs append to (read it with ``read_published``)."""
     return f"{work_root(spark)}/validation/findings_log"
 
 
@@ -438,7 +445,7 @@ def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def validation_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Findings of a full run; replaces the shared findings log."""
     run = _run(spark, data_dir, "validation_findings")
-    run.findings.write.mode("overwrite").parquet(findings_log_path(spark))
+    publish_table(run.findings, findings_log_path(spark), replace=True)
     return run.findings
 
 
@@ -449,7 +456,7 @@ def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _module_run(spark: SparkSession, data_dir: str, module: str) -> DataFrame:
     run = _run(spark, data_dir, f"{module.lower()}_module_run", [module])
-    run.findings.write.mode("append").parquet(findings_log_path(spark))
+    publish_table(run.findings, findings_log_path(spark), replace=False)
     return run.findings
 
 
@@ -476,7 +483,7 @@ def ead_ccf_module_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_validation_run(spark: SparkSession, data_dir: str, modules=ALL_MODULES) -> DataFrame:
     """All batteries, the findings log and the report pack; returns the manifest."""
     run = _run(spark, data_dir, "full_validation_run", modules)
-    run.findings.write.mode("overwrite").parquet(findings_log_path(spark))
+    publish_table(run.findings, findings_log_path(spark), replace=True)
     return _report_pack(spark, run.tables, f"{run.run_dir}/reports")
 
 
@@ -487,15 +494,15 @@ def report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the portfolio summary to the shared exports folder (replacing it)."""
+    """Export the portfolio summary to the shared exports folder as its new current copy."""
     res = _export_table(portfolio_summary(spark, data_dir), f"{work_root(spark)}/exports/portfolio_summary")
     return export_result_frame(spark, res)
 
 
 def validation_base_build(spark: SparkSession, data_dir: str, cutoff: str = "2020-01-01") -> DataFrame:
-    """The deduplicated validation base, written as a table replacing the previous copy."""
+    """The deduplicated validation base, published as the new current copy."""
     base = validation_base(read_portfolio(spark, data_dir), cutoff)
-    return write_table(base, f"{work_root(spark)}/tables/validation_base")
+    return publish_and_read(base, f"{work_root(spark)}/tables/validation_base")
 
 
 # ---------------------------------------------------------------- deliveries
@@ -518,13 +525,13 @@ def _validated_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def portfolio_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, validated delivery rows; rejected lines go to a quarantine table.
 
-    Both tables are written below the shared work folder, replacing the
-    previous delivery's.
+    Both tables are published below the shared work folder as the new
+    current copies, in place of the previous delivery's.
     """
     validated = write_table(_validated_extract(spark, data_dir), new_run_dir(spark, "extract_validated"))
     root = work_root(spark)
-    write_table(ext.quarantine(validated), f"{root}/tables/portfolio_extract_quarantine")
-    return write_table(ext.typed_rows(validated), f"{root}/tables/portfolio_extract_typed")
+    publish_table(ext.quarantine(validated), f"{root}/tables/portfolio_extract_quarantine")
+    return publish_and_read(ext.typed_rows(validated), f"{root}/tables/portfolio_extract_typed")
 
 
 def extract_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -600,7 +607,7 @@ def stream_calibration_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_calibration_monitor")
     source = mon.read_stream(spark, data_dir, "loan_portfolio")
     mon.run_stream(source, mon.calibration_batch(spark, f"{run}/base", f"{run}/monitor"), f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/monitor").select("cohort_quarter", "n_obs", "n_labelled", "avg_pd", "observed_dr")
+    return mon.read_monitor(spark, f"{run}/monitor").select("cohort_quarter", "n_obs", "n_labelled", "avg_pd", "observed_dr")
 
 
 def stream_psi_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -608,7 +615,7 @@ def stream_psi_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_psi_monitor")
     source = mon.read_stream(spark, data_dir, "loan_portfolio")
     mon.run_stream(source, mon.psi_batch(spark, f"{run}/base", f"{run}/monitor"), f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/monitor").select("period", "psi", "rag_status", "interpretation")
+    return mon.read_monitor(spark, f"{run}/monitor").select("period", "psi", "rag_status", "interpretation")
 
 
 def stream_lgd_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -617,7 +624,7 @@ def stream_lgd_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_lgd_monitor")
     source = mon.read_stream(spark, data_dir, "loan_portfolio")
     mon.run_stream(source, mon.lgd_batch(spark, f"{run}/base", f"{run}/monitor"), f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/monitor").select("year", "n_defaults", "predicted_lgd", "realized_lgd", "bias")
+    return mon.read_monitor(spark, f"{run}/monitor").select("year", "n_defaults", "predicted_lgd", "realized_lgd", "bias")
 
 
 def stream_dq_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -633,7 +640,7 @@ def stream_override_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_override_monitor")
     source = mon.read_stream(spark, data_dir, OVERRIDE_TABLE)
     mon.run_stream(source, mon.override_batch(spark, f"{run}/log", f"{run}/monitor"), f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/monitor").select(
+    return mon.read_monitor(spark, f"{run}/monitor").select(
         "decision_month", "decision", "n_decisions", "n_pairs", "avg_pd_model", "avg_pd_final"
     )
 

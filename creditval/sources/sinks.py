@@ -1,22 +1,35 @@
 """Writing result tables.
 
-Result tables are small aggregates, so each is written as Parquet with one
-overwrite.  An absent or empty table is skipped with a warning and leaves
-the target folder as it was.
+Nothing here deletes earlier output.  A table that later runs "replace" (an
+export, the findings log, the validation base) is published as versions:
+every write goes to a new folder ``<table>/version=<UTC time>-<R|A>-<id>``,
+``R`` for a write that replaces the table and ``A`` for one that appends to
+it.  :func:`read_published` returns the current copy: the latest replacing
+version and every append after it.  Old versions stay until the owner of
+the folder removes them.
+
+Result tables are small aggregates, so exports are coalesced to one file.
+An absent or empty table is skipped with a warning and publishes nothing.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LOG = logging.getLogger("creditval")
 
 WRITTEN = "written"
 SKIPPED = "skipped"
+VERSION_COLUMN = "version"
+REPLACE = "R"
+APPEND = "A"
 
 EXPORT_SCHEMA = T.StructType([T.StructField("n_rows", T.LongType()), T.StructField("status", T.StringType())])
 
@@ -28,11 +41,38 @@ class ExportResult:
     status: str
 
 
+def new_version(kind: str = REPLACE) -> str:
+    """A version name that sorts by write time: UTC time, kind, random id."""
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    return f"{stamp}-{kind}-{uuid.uuid4().hex[:8]}"
+
+
+def publish_table(df: DataFrame, folder: str, replace: bool = True, fmt: str = "parquet",
+                  coalesce: bool = False) -> str:
+    """Write ``df`` as a new version of the table in ``folder``; returns the
+    version's path.  The write fails rather than touch an existing path."""
+    path = f"{folder.rstrip('/')}/{VERSION_COLUMN}={new_version(REPLACE if replace else APPEND)}"
+    (df.coalesce(1) if coalesce else df).write.mode("errorifexists").format(fmt).save(path)
+    return path
+
+
+def read_published(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
+    """The current copy of a published table: its latest replacing version
+    and the appends written after it."""
+    everything = spark.read.format(fmt).load(folder)
+    # One name per write: a short list even for a long-lived table.
+    versions = sorted(r[0] for r in everything.select(VERSION_COLUMN).distinct().collect())
+    starts = [i for i, v in enumerate(versions) if f"-{REPLACE}-" in v]
+    current = versions[starts[-1]:] if starts else versions
+    return everything.where(F.col(VERSION_COLUMN).isin(current)).drop(VERSION_COLUMN)
+
+
 def export_table(df: DataFrame | None, path: str, fmt: str = "parquet") -> ExportResult:
-    """Write ``df`` to ``path``, replacing what was there; skip if absent or empty.
+    """Publish ``df`` as the new current copy of the table at ``path``; skip
+    it with a warning when it is absent or empty.
 
-    The table is counted first; a table with rows is written once with
-    ``mode("overwrite")``.  Small result tables are coalesced to one file.
+    The table is counted first; a table with rows is written once, as one
+    file, to a new version folder (see :func:`publish_table`).
     """
     if df is None:
         LOG.warning("skipping export to %s: table is absent", path)
@@ -41,8 +81,7 @@ def export_table(df: DataFrame | None, path: str, fmt: str = "parquet") -> Expor
     if n == 0:
         LOG.warning("skipping export to %s: table is empty", path)
         return ExportResult(path, 0, SKIPPED)
-    df.coalesce(1).write.mode("overwrite").format(fmt).save(path)
-    return ExportResult(path, n, WRITTEN)
+    return ExportResult(publish_table(df, path, fmt=fmt, coalesce=True), n, WRITTEN)
 
 
 def export_result_frame(spark: SparkSession, result: ExportResult) -> DataFrame:
@@ -51,14 +90,19 @@ def export_result_frame(spark: SparkSession, result: ExportResult) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to ``path`` (overwrite) and return the table read back.
+    """Write ``df`` to the new path ``path`` and return the table read back.
 
     Reading back cuts the lineage: later steps scan the written files rather
     than recomputing the plan, and survive the loss of the executors that
-    computed it.
+    computed it.  The write fails if ``path`` already holds a table.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def publish_and_read(df: DataFrame, folder: str, replace: bool = True) -> DataFrame:
+    """Publish ``df`` as a new version in ``folder`` and return that version read back."""
+    return df.sparkSession.read.parquet(publish_table(df, folder, replace))

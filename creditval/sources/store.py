@@ -9,6 +9,10 @@ updates do not touch are left as they are.
 
 A version's order is ``(updated_at, priority)``; equal versions are copies,
 so running the same merge twice changes nothing.
+
+The store folder belongs to the job that creates it (the jobs here use a
+fresh run folder): a merge replaces month partitions that earlier merges of
+the same job wrote, and nothing else.
 """
 
 from __future__ import annotations

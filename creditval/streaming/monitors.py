@@ -8,7 +8,8 @@ Each job reads a table as a file stream and handles every micro-batch with
    key, so re-applying a batch after a restart changes nothing;
 2. the monitor groups the batch touched (observation quarters, load days,
    decision months) are recomputed from those stored partitions and merged
-   into a small monitor table.
+   into a small monitor table, published as a new version per update (read
+   it with :func:`read_monitor`).
 
 Progress is checkpointed by the stream in ``<run>/checkpoint``; stopping and
 restarting from it resumes with the next unprocessed files.  The final
@@ -27,6 +28,7 @@ from pyspark.sql import types as T
 from creditval.config import DEFAULT_THRESHOLDS, Thresholds
 from creditval.functions.labels import cohort_quarter, nan_to_null, normalize_text
 from creditval.operators import lgd, stability
+from creditval.sources.sinks import publish_table, read_published
 from creditval.sources.store import PARTITION_COLUMN, merge_into_store, read_store
 
 PORTFOLIO_KEYS = ("facility_id", "obs_date")
@@ -65,7 +67,7 @@ def _replace_small(spark: SparkSession, path: str, fresh: DataFrame, keys: Seque
     """Merge ``fresh`` rows into a small monitor table, replacing rows with the
     same keys (or every row when ``replace_all``); rows whose keys are in
     ``drop_keys`` are removed even when ``fresh`` has no row for them."""
-    old = read_store(spark, path)
+    old = read_monitor(spark, path)
     if old is None or replace_all:
         merged = fresh
     else:
@@ -73,7 +75,15 @@ def _replace_small(spark: SparkSession, path: str, fresh: DataFrame, keys: Seque
         if drop_keys is not None:
             gone = gone.unionByName(drop_keys.select(*keys))
         merged = old.join(gone.distinct(), list(keys), "left_anti").unionByName(fresh)
-    merged.checkpoint(eager=True).coalesce(1).write.mode("overwrite").parquet(path)
+    # Each update is published as a new version; earlier versions are kept.
+    publish_table(merged.checkpoint(eager=True), path, replace=True, coalesce=True)
+
+
+def read_monitor(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current monitor table, or None before the first update."""
+    if read_store(spark, path) is None:
+        return None
+    return read_published(spark, path)
 
 
 # ---------------------------------------------------------------- validation base

@@ -58,7 +58,7 @@ def test_calibration_monitor_survives_restart(spark, data_root, dataset, run_dir
     src = f"{data_root}/{dataset}"
     run_in_two_parts(spark, src, "loan_portfolio", "loaded_at",
                      lambda r: mon.calibration_batch(spark, f"{r}/base", f"{r}/monitor"), run_dir)
-    got = spark.read.parquet(f"{run_dir}/monitor").select("cohort_quarter", "n_obs", "n_labelled", "avg_pd", "observed_dr")
+    got = mon.read_monitor(spark, f"{run_dir}/monitor").select("cohort_quarter", "n_obs", "n_labelled", "avg_pd", "observed_dr")
     problems = spark_vs_sql(got, duck(src), reference_sql("stream_calibration_monitor"))
     assert not problems, problems
 
@@ -75,7 +75,7 @@ def test_psi_monitor_survives_restart(spark, data_root, run_dir):
     src = f"{data_root}/odd"
     run_in_two_parts(spark, src, "loan_portfolio", "loaded_at",
                      lambda r: mon.psi_batch(spark, f"{r}/base", f"{r}/monitor"), run_dir)
-    got = spark.read.parquet(f"{run_dir}/monitor").select("period", "psi", "rag_status", "interpretation")
+    got = mon.read_monitor(spark, f"{run_dir}/monitor").select("period", "psi", "rag_status", "interpretation")
     problems = spark_vs_sql(got, duck(src), reference_sql("stream_psi_monitor"))
     assert not problems, problems
 
@@ -96,7 +96,7 @@ def test_override_monitor_survives_restart(spark, data_root, run_dir):
     src = f"{data_root}/odd"
     run_in_two_parts(spark, src, "override_log", "decided_at",
                      lambda r: mon.override_batch(spark, f"{r}/log", f"{r}/monitor"), run_dir)
-    got = spark.read.parquet(f"{run_dir}/monitor").select(
+    got = mon.read_monitor(spark, f"{run_dir}/monitor").select(
         "decision_month", "decision", "n_decisions", "n_pairs", "avg_pd_model", "avg_pd_final"
     )
     problems = spark_vs_sql(got, duck(src), reference_sql("stream_override_monitor"))
@@ -107,6 +107,6 @@ def test_lgd_monitor_survives_restart(spark, data_root, run_dir):
     src = f"{data_root}/odd"
     run_in_two_parts(spark, src, "loan_portfolio", "loaded_at",
                      lambda r: mon.lgd_batch(spark, f"{r}/base", f"{r}/monitor"), run_dir)
-    got = spark.read.parquet(f"{run_dir}/monitor").select("year", "n_defaults", "predicted_lgd", "realized_lgd", "bias")
+    got = mon.read_monitor(spark, f"{run_dir}/monitor").select("year", "n_defaults", "predicted_lgd", "realized_lgd", "bias")
     problems = spark_vs_sql(got, duck(src), reference_sql("lgd_by_year"))
     assert not problems, problems
