@@ -20,7 +20,6 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LOG = logging.getLogger("creditval")
@@ -56,15 +55,41 @@ def publish_table(df: DataFrame, folder: str, replace: bool = True, fmt: str = "
     return path
 
 
+def _file_system(spark: SparkSession, folder: str):
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    return jvm, root, root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def published_versions(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the version folders of a published table, oldest first,
+    from one listing of the folder (no data files are opened)."""
+    _, root, fs = _file_system(spark, folder)
+    if not fs.exists(root):
+        return []
+    prefix = f"{VERSION_COLUMN}="
+    names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
+    return sorted(n[len(prefix):] for n in names if n.startswith(prefix))
+
+
 def read_published(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
-    """The current copy of a published table: its latest replacing version
-    and the appends written after it."""
-    everything = spark.read.format(fmt).load(folder)
-    # One name per write: a short list even for a long-lived table.
-    versions = sorted(r[0] for r in everything.select(VERSION_COLUMN).distinct().collect())
-    starts = [i for i, v in enumerate(versions) if f"-{REPLACE}-" in v]
-    current = versions[starts[-1]:] if starts else versions
-    return everything.where(F.col(VERSION_COLUMN).isin(current)).drop(VERSION_COLUMN)
+    """The current copy of a published table: its latest complete replacing
+    version and the complete appends written after it.  A version whose
+    write did not finish (no ``_SUCCESS`` marker) is ignored; only the
+    current versions are checked and read."""
+    jvm, _, fs = _file_system(spark, folder)
+    base = folder.rstrip("/")
+    current = []
+    for v in reversed(published_versions(spark, folder)):
+        path = f"{base}/{VERSION_COLUMN}={v}"
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")):
+            continue
+        current.append(path)
+        if f"-{REPLACE}-" in v:
+            break
+    if not current:
+        raise FileNotFoundError(f"no published table at {folder}")
+    return spark.read.format(fmt).load(current[::-1])
 
 
 def export_table(df: DataFrame | None, path: str, fmt: str = "parquet") -> ExportResult:

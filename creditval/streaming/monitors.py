@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from creditval.config import DEFAULT_THRESHOLDS, Thresholds
 from creditval.functions.labels import cohort_quarter, nan_to_null, normalize_text
 from creditval.operators import lgd, stability
-from creditval.sources.sinks import publish_table, read_published
+from creditval.sources.sinks import publish_table, published_versions, read_published
 from creditval.sources.store import PARTITION_COLUMN, merge_into_store, read_store
 
 PORTFOLIO_KEYS = ("facility_id", "obs_date")
@@ -81,7 +81,7 @@ def _replace_small(spark: SparkSession, path: str, fresh: DataFrame, keys: Seque
 
 def read_monitor(spark: SparkSession, path: str) -> DataFrame | None:
     """The current monitor table, or None before the first update."""
-    if read_store(spark, path) is None:
+    if not published_versions(spark, path):
         return None
     return read_published(spark, path)
 

@@ -43,3 +43,12 @@ def test_write_table_refuses_an_existing_path(spark):
     else:
         raise AssertionError("an existing table must not be overwritten")
     assert [r.x for r in spark.read.parquet(path).collect()] == [1]
+
+
+def test_unfinished_version_is_ignored(spark):
+    folder = f"{tempfile.mkdtemp(prefix='published-')}/table"
+    publish_table(spark.createDataFrame([(1,)], "x int"), folder)
+    # A version folder without its completion marker, as a failed write leaves.
+    broken = publish_table(spark.createDataFrame([(7,)], "x int"), folder)
+    os.unlink(f"{broken}/_SUCCESS")
+    assert [r.x for r in read_published(spark, folder).collect()] == [1]
