@@ -66,11 +66,11 @@ def _current(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> Data
 
 
 def _current_checkpointed(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
-    """The pruned current portfolio, checkpointed for jobs that pass over it
-    several times (ranks, bins, stability): the deduplicating shuffle then
-    runs once, and later passes read the checkpoint in the shared folder."""
-    work_root(spark)
-    return _current(spark, data_dir, columns).checkpoint(eager=True)
+    """The pruned current portfolio, written once as Parquet below the shared
+    folder for jobs that pass over it several times (ranks, bins, stability):
+    the deduplicating shuffle runs once, and later passes read the written
+    table, compressed, column-pruned and safe from executor loss."""
+    return write_table(_current(spark, data_dir, columns), f"{new_run_dir(spark, 'current_portfolio')}/table")
 
 
 # ---------------------------------------------------------------- sources
