@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditval.llm import jaccard_join, language, main_text, packing, secret_scan, sharding, topk, url_filter
+from creditval.llm import decontaminate, jaccard_join, language, main_text, packing, repeats, secret_scan, sharding, topk, url_filter
 from creditval.llm.tables import staged
 
 SHARDS = 40
@@ -92,3 +92,13 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 80 % of their five-word shingles with another of the group."""
     return jaccard_join.similar_groups(read(spark, data_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the 400-byte strings that occur more than once in the corpus."""
+    return repeats.remove_repeats(read(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that documents hold, word for word or nearly so."""
+    return decontaminate.find_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
