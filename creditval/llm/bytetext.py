@@ -17,7 +17,7 @@ import pyarrow as pa
 
 SHINGLE_WORDS = 5
 #: Texts are hashed in blocks of about this many bytes, which bounds memory; a longer text has a block of its own.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 
 _MULTIPLIER = 0x9E3779B97F4A7C15  # odd, 5 modulo 8: powers of it do not repeat early
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
@@ -96,6 +96,7 @@ def blocks(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, side="right")) - 1)
         yield row, data[offsets[row]: offsets[end]], offsets[row: end + 1] - offsets[row]
         row = end
+    pa.default_memory_pool().release_unused()  # workers live on, and share their memory limit
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

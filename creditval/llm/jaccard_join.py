@@ -37,7 +37,7 @@ from creditval.llm.tables import partitions, staged
 REGION_SETS = 8192
 PIVOTS = 8
 #: Shingles that are packed at a time.
-_PACK = 1 << 21
+_PACK = 1 << 20
 
 
 def _set_id(shingles: np.ndarray) -> np.int64:
