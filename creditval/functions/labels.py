@@ -24,6 +24,12 @@ def normalize_text(c: Column | str) -> Column:
     return F.upper(F.trim(_col(c)))
 
 
+def utc_date(c: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    days = F.floor(F.unix_micros(_col(c)) / F.lit(86_400_000_000)).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Replace NaN by NULL in every double and float column."""
     exprs = []

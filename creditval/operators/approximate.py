@@ -27,6 +27,7 @@ from creditval.config import DEFAULT_THRESHOLDS, Thresholds
 from creditval.functions.labels import normalize_text
 from creditval.functions.stats import safe_ratio
 from creditval.operators.discrimination import AUC_COLUMNS, auc_from_histogram
+from creditval.session import checkpoint_root
 
 # Relative width of a grid cell and the offset that keeps cell numbers of
 # positive scores above zero (the log of the smallest double is about -745).
@@ -72,6 +73,7 @@ def approx_auc_table(df: DataFrame, score: str = "predicted_pd", target: str = "
         F.sum(F.when(F.col("_is_pos"), F.col("_s")).otherwise(0.0)).alias("_spos"),
         F.sum(F.when(F.col("_is_pos"), 0.0).otherwise(F.col("_s"))).alias("_sneg"),
     ]
+    checkpoint_root(df.sparkSession)
     cells = used.groupBy(*g, "_cell").agg(*class_counts, F.min("_s").alias("_key")).checkpoint(eager=True)
 
     # A cell is recounted exactly when pos*neg*K > tolerance*P*Q, K the

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from creditval.config import DEFAULT_THRESHOLDS, DIMENSIONS, Thresholds
 from creditval.functions.grading import HIGHER, rag_status
 from creditval.functions.labels import cohort_quarter, normalize_text
-from creditval.operators.ranking import cumulative_counts
+from creditval.operators.ranking import cumulative_counts, null_safe_join
 
 AUC_COLUMNS = ("n_obs", "n_defaults", "auc_raw", "auc", "gini", "rag_status")
 
@@ -33,7 +33,8 @@ def auc_table(
     """AUC, Gini and grade per group (one row overall without groups).
 
     Rows with a NULL score or target are left out; ``target = 1`` marks a
-    default.  A group with one class has NULL metrics graded ``N/A``.
+    default.  A group with one class, or without usable rows, has NULL metrics
+    graded ``N/A``.
     """
     g = list(group_cols)
     used = df.where(F.col(score).isNotNull() & F.col(target).isNotNull())
@@ -45,7 +46,14 @@ def auc_table(
         F.sum(F.when(is_pos, s).otherwise(0.0)).alias("_spos"),
         F.sum(F.when(is_pos, 0.0).otherwise(s)).alias("_sneg"),
     )
-    return auc_from_histogram(hist, g, score, thresholds)
+    out = auc_from_histogram(hist, g, score, thresholds)
+    if g:  # groups without usable rows stay
+        out = null_safe_join(df.select(*g).distinct(), out, g, "left")
+    return out.withColumns({
+        "n_obs": F.coalesce("n_obs", F.lit(0)).cast("long"),
+        "n_defaults": F.coalesce("n_defaults", F.lit(0)).cast("long"),
+        "rag_status": F.coalesce("rag_status", F.lit("N/A")),
+    })
 
 
 def auc_from_histogram(hist: DataFrame, group_cols: Sequence[str], key: str,

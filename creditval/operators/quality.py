@@ -86,7 +86,7 @@ def dq_missing_on_defaults(df: DataFrame, columns: Sequence[str], default_col: s
     long = a.select("n_rows", F.inline(cells))
     pct = safe_ratio(F.col("n_missing") * 100.0, F.col("n_rows"))
     out = long.select("variable", "n_rows", "n_missing", pct.alias("pct_missing"))
-    return out.withColumn("result", F.when(F.col("pct_missing").isNotNull(), _missing_grade(F.col("pct_missing"), thresholds)))
+    return out.withColumn("result", _missing_grade(F.col("pct_missing"), thresholds))
 
 
 def dq_duplicates(df: DataFrame, keys: Sequence[str] = ("facility_id", "obs_date"),
@@ -136,7 +136,7 @@ def dq_outliers(df: DataFrame, pd_col: str = "predicted_pd", multiplier: float |
         "q1", "q3",
         (F.col("q1") - F.lit(m) * (F.col("q3") - F.col("q1"))).alias("lower_fence"),
         (F.col("q3") + F.lit(m) * (F.col("q3") - F.col("q1"))).alias("upper_fence"),
-    ).first()
+    ).first() or dict.fromkeys(("q1", "q3", "lower_fence", "upper_fence"))  # no valid value
     lo, hi = fences["lower_fence"], fences["upper_fence"]
     if lo is None:
         outside = F.lit(False)

@@ -194,15 +194,16 @@ def assign_bins(
 
     Values above every edge go to the last bin; a NULL value gets a NULL bin.
     The edge table has at most ``k`` rows per group.  Without groups it is
-    turned into a CASE expression of literals; with groups it is joined on the
-    group keys as one sorted array per group.
+    turned into a CASE expression of literals, up to ``MAX_LITERAL_ROWS`` bins; with
+    groups, or more bins, it is joined as one sorted array per group.
     """
     v = F.col(value_col)
     g = list(group_cols)
     if not g:
         rows = edges.orderBy("_edge").limit(MAX_LITERAL_ROWS + 1).collect()
         if len(rows) > MAX_LITERAL_ROWS:
-            raise ValueError("too many bins to inline")
+            all_rows = assign_bins(df.withColumn("_all", F.lit(0)), value_col, edges.withColumn("_all", F.lit(0)), ["_all"], out)
+            return all_rows.drop("_all")
         if not rows:
             return df.withColumn(out, F.lit(None).cast("int"))
         expr = None

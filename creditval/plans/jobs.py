@@ -432,9 +432,9 @@ def findings_log_path(spark: SparkSession) -> str:
     return f"{work_root(spark)}/validation/findings_log"
 
 
-def _run(spark: SparkSession, data_dir: str, name: str, modules=ALL_MODULES) -> ValidationRun:
+def _run(spark: SparkSession, data_dir: str, name: str, modules=ALL_MODULES, as_of=None) -> ValidationRun:
     overrides = _overrides(spark, data_dir) if "PD" in [m.upper() for m in modules] else None
-    return run_validation(spark, read_portfolio(spark, data_dir), overrides, new_run_dir(spark, name), modules)
+    return run_validation(spark, read_portfolio(spark, data_dir), overrides, new_run_dir(spark, name), modules, as_of)
 
 
 def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -442,47 +442,47 @@ def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir, "dq_report", ["DQ"]).tables["dq_report"]
 
 
-def validation_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+def validation_findings(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Findings of a full run; replaces the shared findings log."""
-    run = _run(spark, data_dir, "validation_findings")
+    run = _run(spark, data_dir, "validation_findings", as_of=as_of)
     publish_table(run.findings, findings_log_path(spark), replace=True)
     return run.findings
 
 
-def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def executive_summary(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Headline metrics and finding counts of a full run."""
-    return run_summary(spark, _run(spark, data_dir, "executive_summary"))
+    return run_summary(spark, _run(spark, data_dir, "executive_summary", as_of=as_of))
 
 
-def _module_run(spark: SparkSession, data_dir: str, module: str) -> DataFrame:
-    run = _run(spark, data_dir, f"{module.lower()}_module_run", [module])
+def _module_run(spark: SparkSession, data_dir: str, module: str, as_of=None) -> DataFrame:
+    run = _run(spark, data_dir, f"{module.lower()}_module_run", [module], as_of)
     publish_table(run.findings, findings_log_path(spark), replace=False)
     return run.findings
 
 
-def dq_module_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_module_run(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Data-quality battery alone: writes its tables, appends and returns its findings."""
-    return _module_run(spark, data_dir, "DQ")
+    return _module_run(spark, data_dir, "DQ", as_of)
 
 
-def pd_module_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def pd_module_run(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """PD battery alone: writes its tables, appends and returns its findings."""
-    return _module_run(spark, data_dir, "PD")
+    return _module_run(spark, data_dir, "PD", as_of)
 
 
-def lgd_module_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def lgd_module_run(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """LGD battery alone: writes its tables, appends and returns its findings."""
-    return _module_run(spark, data_dir, "LGD")
+    return _module_run(spark, data_dir, "LGD", as_of)
 
 
-def ead_ccf_module_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def ead_ccf_module_run(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """EAD/CCF battery alone: writes its tables, appends and returns its findings."""
-    return _module_run(spark, data_dir, "EAD_CCF")
+    return _module_run(spark, data_dir, "EAD_CCF", as_of)
 
 
-def full_validation_run(spark: SparkSession, data_dir: str, modules=ALL_MODULES) -> DataFrame:
+def full_validation_run(spark: SparkSession, data_dir: str, modules=ALL_MODULES, as_of=None) -> DataFrame:
     """All batteries, the findings log and the report pack; returns the manifest."""
-    run = _run(spark, data_dir, "full_validation_run", modules)
+    run = _run(spark, data_dir, "full_validation_run", modules, as_of)
     publish_table(run.findings, findings_log_path(spark), replace=True)
     return _report_pack(spark, run.tables, f"{run.run_dir}/reports")
 

@@ -74,7 +74,8 @@ def _decimal(t: Column) -> tuple[Column, Column]:
 def _whole(t: Column) -> tuple[Column, Column]:
     value, ok = _decimal(t)
     whole = value.isNull() | (value == F.floor(value))
-    return F.when(whole, value).cast("int"), ok & whole
+    number = F.when(whole, value).try_cast("int")
+    return number, ok & whole & (value.isNull() | number.isNotNull())
 
 
 def _grade(t: Column) -> tuple[Column, Column]:

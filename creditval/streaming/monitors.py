@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditval.config import DEFAULT_THRESHOLDS, Thresholds
-from creditval.functions.labels import cohort_quarter, nan_to_null, normalize_text
+from creditval.functions.labels import cohort_quarter, nan_to_null, normalize_text, utc_date
 from creditval.operators import lgd, stability
 from creditval.sources.sinks import publish_table, published_versions, read_published
 from creditval.sources.store import PARTITION_COLUMN, merge_into_store, read_store
@@ -191,7 +191,7 @@ def psi_batch(spark: SparkSession, store: str, monitor: str, base_year: int = 20
         base_touched = any(m.startswith(f"{base_year}-") for m in months)
         later = sorted({m for m in months if m[:4].isdigit() and int(m[:4]) > base_year})
         if not base_touched and not later:
-            return
+            base_touched = True  # only older rows so far: publish what the whole store gives, if only the guard row
         split = stability.period_split(nan_to_null(stored.drop(PARTITION_COLUMN)), base_year=base_year,
                                        period=stability.quarter_period)
         if not base_touched:
@@ -220,7 +220,7 @@ def dq_batch(spark: SparkSession, run_dir: str, thresholds: Thresholds = DEFAULT
     def handle(batch: DataFrame, batch_id: int) -> None:
         pd_ = F.col("predicted_pd")
         missing = pd_.isNull() | F.isnan(pd_)
-        counts = batch.groupBy(F.to_date("loaded_at").alias("load_date")).agg(
+        counts = batch.groupBy(utc_date("loaded_at").alias("load_date")).agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_if(missing).alias("n_missing_pd"),
             F.count_if(~missing & ((pd_ < thresholds.pd_floor) | (pd_ > thresholds.pd_cap))).alias("n_out_of_range_pd"),
@@ -241,7 +241,7 @@ def dq_monitor_table(spark: SparkSession, run_dir: str) -> DataFrame:
         F.sum("n_missing_pd").alias("n_missing_pd"),
         F.sum("n_out_of_range_pd").alias("n_out_of_range_pd"),
     )
-    new_keys = spark.read.parquet(f"{run_dir}/first_seen").groupBy(F.to_date("first_loaded_at").alias("load_date")).agg(
+    new_keys = spark.read.parquet(f"{run_dir}/first_seen").groupBy(utc_date("first_loaded_at").alias("load_date")).agg(
         F.count(F.lit(1)).alias("n_new_keys")
     )
     out = counts.join(new_keys, "load_date", "left")
@@ -260,7 +260,7 @@ def dq_monitor_table(spark: SparkSession, run_dir: str) -> DataFrame:
 def override_monthly(log: DataFrame) -> DataFrame:
     """Decisions, distinct pairs and mean PDs per decision month and decision."""
     return log.groupBy(
-        F.trunc("decided_at", "month").alias("decision_month"), normalize_text("decision").alias("decision")
+        F.trunc(utc_date("decided_at"), "month").alias("decision_month"), normalize_text("decision").alias("decision")
     ).agg(
         F.count(F.lit(1)).alias("n_decisions"),
         F.count_distinct("facility_id", "obs_date").alias("n_pairs"),
@@ -271,7 +271,7 @@ def override_monthly(log: DataFrame) -> DataFrame:
 
 def override_batch(spark: SparkSession, store: str, monitor: str) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        months = [r[0] for r in batch.select(F.date_format("decided_at", "yyyy-MM")).distinct().collect() if r[0]]
+        months = [r[0] for r in batch.select(F.date_format(utc_date("decided_at"), "yyyy-MM")).distinct().collect() if r[0]]
         if not months:
             return
         stored = merge_into_store(spark, store, batch, [F.col("decided_at").desc()], date_col="decided_at",
