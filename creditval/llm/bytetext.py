@@ -10,6 +10,7 @@ Hashes have 64 bits and stand in for the strings they are made of.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,13 @@ _MULTIPLIER = 0x9E3779B97F4A7C15  # odd, 5 modulo 8: powers of it do not repeat
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 
 
+def release_memory() -> None:
+    """Give freed memory back: Python workers live on from task to task, and share the memory limit of their executor."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit hashes (the splitmix64 finalizer)."""
     x = x ^ (x >> np.uint64(30))
@@ -39,6 +47,7 @@ _LOWER[65:91] += 32
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, *range(9, 14)]] = True
 _WORD_VALUES = mix(np.arange(1001, 1001 + SHINGLE_WORDS, dtype=np.uint64)) | np.uint64(1)
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
 _powers = np.ones(1, dtype=np.uint64)
 _inverse_powers = np.ones(1, dtype=np.uint64)
 
@@ -96,7 +105,7 @@ def blocks(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, side="right")) - 1)
         yield row, data[offsets[row]: offsets[end]], offsets[row: end + 1] - offsets[row]
         row = end
-    pa.default_memory_pool().release_unused()  # workers live on, and share their memory limit
+    release_memory()
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

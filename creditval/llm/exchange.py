@@ -7,11 +7,13 @@ billions of hashes then moves little more than the hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
+from creditval.llm.bytetext import release_memory
+
 
 def parted(part: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each part that occurs, and the indices of its elements in their order."""
@@ -46,3 +48,13 @@ def schema(*columns: str) -> str:
 def unpacked(table: pa.Table, name: str, kind: type) -> np.ndarray:
     """A packed column of all rows as one array."""
     return np.concatenate([np.frombuffer(x.as_buffer(), dtype=kind) for x in table[name]] or [np.zeros(0, kind)])
+
+
+def frugal(run: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Table]:
+    """``run`` for the groups of ``applyInArrow``, giving back after each group the memory it took."""
+    def one(table: pa.Table) -> pa.Table:
+        out = run(table)
+        release_memory()
+        return out
+
+    return one

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from creditval.llm.bytetext import mix, shingle_sets
 from creditval.llm.components import connected
-from creditval.llm.exchange import packed, schema, unpacked
+from creditval.llm.exchange import frugal, packed, schema, unpacked
 from creditval.llm.tables import partitions, staged
 
 #: Sets that one task compares.  Larger islands are cut.
@@ -279,8 +279,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     kind = docs.schema[key].dataType.simpleString()
     sets = staged(docs.select(key, text).mapInArrow(_describe, f"_key {kind}, n_shingles bigint, set_id bigint"), "shingle-sets")
     postings = docs.select(text).mapInArrow(_postings(parts), schema("owners", "sizes", "shingles"))
-    shared = postings.groupBy("part").applyInArrow(_shared(parts), schema("owners", "sizes", "shingles", "sets"))
-    able = shared.groupBy("part").applyInArrow(_candidates(percent), "set_id bigint, n bigint, shingles binary, rare array<bigint>")
+    shared = postings.groupBy("part").applyInArrow(frugal(_shared(parts)), schema("owners", "sizes", "shingles", "sets"))
+    able = shared.groupBy("part").applyInArrow(frugal(_candidates(percent)), "set_id bigint, n bigint, shingles binary, rare array<bigint>")
     able = staged(able, "candidate-sets")
 
     rare = able.select("set_id", F.explode("rare").alias("shingle"))
