@@ -29,7 +29,7 @@ _CLASSES = np.array([
     for c in range(_TABLE_END)
 ], dtype=np.uint8)
 #: Distinct pre-tokens whose ids are kept; the store starts anew beyond that.
-KEPT = 250_000
+KEPT = 100_000
 
 
 def _byte_of() -> dict[str, int]:
