@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from creditval.config import DEFAULT_THRESHOLDS, DIMENSIONS, Thresholds
 from creditval.functions.grading import HIGHER, rag_status
 from creditval.functions.labels import cohort_quarter, normalize_text
-from creditval.operators.ranking import cumulative_counts, null_safe_join
+from creditval.operators.ranking import cumulative_counts
 
 AUC_COLUMNS = ("n_obs", "n_defaults", "auc_raw", "auc", "gini", "rag_status")
 
@@ -37,18 +37,17 @@ def auc_table(
     graded ``N/A``.
     """
     g = list(group_cols)
-    used = df.where(F.col(score).isNotNull() & F.col(target).isNotNull())
-    is_pos = F.col(target) == 1
+    usable = F.col(score).isNotNull() & F.col(target).isNotNull()
+    is_pos, is_neg = usable & (F.col(target) == 1), usable & (F.col(target) != 1)
     s = F.col(score).cast("double")
-    hist = used.groupBy(*g, score).agg(
-        F.sum(F.when(is_pos, 1).otherwise(0)).cast("long").alias("_pos"),
-        F.sum(F.when(is_pos, 0).otherwise(1)).cast("long").alias("_neg"),
+    # Rows that are not usable count for neither class, so that their groups stay.
+    hist = df.groupBy(*g, score).agg(
+        F.count_if(is_pos).alias("_pos"),
+        F.count_if(is_neg).alias("_neg"),
         F.sum(F.when(is_pos, s).otherwise(0.0)).alias("_spos"),
-        F.sum(F.when(is_pos, 0.0).otherwise(s)).alias("_sneg"),
+        F.sum(F.when(is_neg, s).otherwise(0.0)).alias("_sneg"),
     )
     out = auc_from_histogram(hist, g, score, thresholds)
-    if g:  # groups without usable rows stay
-        out = null_safe_join(df.select(*g).distinct(), out, g, "left")
     return out.withColumns({
         "n_obs": F.coalesce("n_obs", F.lit(0)).cast("long"),
         "n_defaults": F.coalesce("n_defaults", F.lit(0)).cast("long"),
@@ -75,8 +74,8 @@ def auc_from_histogram(hist: DataFrame, group_cols: Sequence[str], key: str,
     )
     p, q = F.col("_p"), F.col("_q")
     raw = F.when((p > 0) & (q > 0), F.col("_conc") / (p.cast("double") * q.cast("double")))
-    mean_pos = F.col("_spos") / p
-    mean_neg = F.col("_sneg") / q
+    mean_pos = F.try_divide(F.col("_spos"), p)
+    mean_neg = F.try_divide(F.col("_sneg"), q)
     oriented = (
         F.when(raw.isNull(), F.lit(None).cast("double"))
         .when(mean_pos > mean_neg, raw)

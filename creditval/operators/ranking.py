@@ -6,19 +6,17 @@ on a histogram: one row per (group, value) with counts.  For scores with many
 repeats the histogram is tiny; for continuous values it can be as large as
 the input, so it is never put through a single window partition:
 
-1. the histogram is checkpointed and counted; when it holds more rows than
-   one task should sort, approximate split points of its values cut it into
-   ordered range buckets (a driver round trip of at most ``max_buckets``
-   numbers),
-2. bucket totals (groups x buckets rows) give running offsets per group,
-3. a running sum inside each (group, bucket) adds the rest.
-
-The split points only balance the work; the counts are exact.
+1. the histogram is cut into ranges of (group, value), as for a sort, and
+   checkpointed with the number of each row's range,
+2. range totals (one row per group and range) give running offsets per group,
+3. a running sum inside each (group, range) adds the rest.
+
+A histogram of any size takes this path; like any shuffle it has as many
+ranges as the session's shuffle partitions, fewer where these would be small.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,12 +24,9 @@ from pyspark.sql import functions as F
 
 from creditval.session import checkpoint_root
 
-# Histogram rows one window task may sort; beyond that the histogram is cut
-# into range buckets.
-TARGET_ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 4096
-# Most groups x bins rows that are turned into literals on the driver.
-MAX_LITERAL_ROWS = 10_000
+# Edge tables of at most this many rows (groups x bins) are sent to all tasks;
+# larger ones are joined by a shuffle on the group columns.
+BROADCAST_EDGES = 1_000_000
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -51,34 +46,6 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*[f"_r_{k}" for k in keys])
 
 
-def _split_points(hist: DataFrame, value_col: str, n: int, target_rows: int, max_buckets: int) -> list[float]:
-    """Ordered split points cutting ``n`` histogram rows into balanced range buckets.
-
-    No split points (one bucket) when the histogram fits one task.
-    """
-    buckets = min(max_buckets, max(1, math.ceil(n / target_rows)))
-    if buckets <= 1:
-        return []
-    probs = [i / buckets for i in range(1, buckets)]
-    accuracy = max(10_000, 10 * buckets)
-    q = hist.agg(F.percentile_approx(F.col(value_col).cast("double"), probs, accuracy).alias("q")).first()["q"]
-    if not q:
-        return []
-    return sorted({p for p in q if p is not None and not math.isnan(p)})
-
-
-def _bucketize(df: DataFrame, value_col: str, points: list[float], out: str) -> DataFrame:
-    if not points:
-        return df.withColumn(out, F.lit(0))
-    from pyspark.ml.feature import Bucketizer
-
-    splits = [-math.inf, *points, math.inf]
-    tmp_in, tmp_out = "_bucket_value", "_bucket_id"
-    bz = Bucketizer(splits=splits, inputCol=tmp_in, outputCol=tmp_out, handleInvalid="keep")
-    out_df = bz.transform(df.withColumn(tmp_in, F.col(value_col).cast("double")))
-    return out_df.withColumn(out, F.col(tmp_out).cast("int")).drop(tmp_in, tmp_out)
-
-
 def _window(partition: Sequence[str]) -> Window:
     return Window.partitionBy(*partition) if partition else Window.partitionBy()
 
@@ -88,52 +55,33 @@ def cumulative_counts(
     group_cols: Sequence[str],
     value_col: str,
     count_cols: Sequence[str],
-    target_rows: int | None = None,
-    max_buckets: int | None = None,
 ) -> DataFrame:
     """Add ``<c>_below`` and ``<c>_total`` for every count column ``c``.
 
-    ``hist`` has one row per (group, value) with non-null values.
-    ``<c>_below`` sums ``c`` over the group's smaller values and
-    ``<c>_total`` over the whole group.  ``target_rows`` and ``max_buckets``
-    default to the module settings.
+    ``hist`` has one row per (group, value).  ``<c>_below`` sums ``c`` over
+    the group's smaller values (NULL is the smallest) and ``<c>_total`` over
+    the whole group.
     """
-    target_rows = TARGET_ROWS_PER_BUCKET if target_rows is None else target_rows
-    max_buckets = MAX_BUCKETS if max_buckets is None else max_buckets
     g = list(group_cols)
-    # The histogram is read twice (its size, then the ranks): a reliable
-    # checkpoint in the shared folder computes its upstream once and cuts the
-    # lineage there.
+    # The rows must keep their range while they are read twice, so they are
+    # written to the shared folder, which also cuts the lineage.
     checkpoint_root(hist.sparkSession)
-    hist = hist.checkpoint(eager=True)
-    points = _split_points(hist, value_col, hist.count(), target_rows, max_buckets)
-    hb = _bucketize(hist, value_col, points, "_bucket")
+    ranges = hist.repartitionByRange(*g, value_col).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
     before = Window.unboundedPreceding
-    if points:
-        totals = hb.groupBy(*g, "_bucket").agg(*[F.sum(c).alias(f"_bt_{c}") for c in count_cols])
-        by_group = _window(g)
-        ordered = by_group.orderBy("_bucket").rowsBetween(before, -1)
-        offsets = totals.select(
-            *g,
-            "_bucket",
-            *[F.coalesce(F.sum(f"_bt_{c}").over(ordered), F.lit(0)).alias(f"_off_{c}") for c in count_cols],
-            *[F.sum(f"_bt_{c}").over(by_group).alias(f"{c}_total") for c in count_cols],
-        )
-        hb = null_safe_join(hb, offsets, [*g, "_bucket"])
-        within = Window.partitionBy(*g, "_bucket").orderBy(value_col).rowsBetween(before, -1)
-        return hb.select(
-            *[c for c in hb.columns if not c.startswith("_off_") and c != "_bucket"],
-            *[
-                (F.col(f"_off_{c}") + F.coalesce(F.sum(c).over(within), F.lit(0))).alias(f"{c}_below")
-                for c in count_cols
-            ],
-        )
     by_group = _window(g)
-    within = by_group.orderBy(value_col).rowsBetween(before, -1)
-    return hb.drop("_bucket").select(
-        "*",
-        *[F.coalesce(F.sum(c).over(within), F.lit(0)).alias(f"{c}_below") for c in count_cols],
-        *[F.sum(c).over(by_group).alias(f"{c}_total") for c in count_cols],
+    earlier = by_group.orderBy("_range").rowsBetween(before, -1)
+    totals = ranges.groupBy(*g, "_range").agg(*[F.sum(c).alias(f"_rt_{c}") for c in count_cols])
+    offsets = totals.select(
+        *g,
+        "_range",
+        *[F.coalesce(F.sum(f"_rt_{c}").over(earlier), F.lit(0)).alias(f"_off_{c}") for c in count_cols],
+        *[F.sum(f"_rt_{c}").over(by_group).alias(f"{c}_total") for c in count_cols],
+    )
+    within = Window.partitionBy(*g, "_range").orderBy(value_col).rowsBetween(before, -1)
+    return null_safe_join(ranges, offsets, [*g, "_range"]).select(
+        *hist.columns,
+        *[(F.col(f"_off_{c}") + F.coalesce(F.sum(c).over(within), F.lit(0))).alias(f"{c}_below") for c in count_cols],
+        *[f"{c}_total" for c in count_cols],
     )
 
 
@@ -192,33 +140,31 @@ def assign_bins(
 ) -> DataFrame:
     """Give each row the first bin whose edge is at least its value.
 
-    Values above every edge go to the last bin; a NULL value gets a NULL bin.
-    The edge table has at most ``k`` rows per group.  Without groups it is
-    turned into a CASE expression of literals, up to ``MAX_LITERAL_ROWS`` bins; with
-    groups, or more bins, it is joined as one sorted array per group.
+    Values above every edge go to the last bin; a NULL value, or one of a
+    group without edges, gets a NULL bin.  Each row finds its bin by a binary
+    search in its group's sorted edges, so any number of bins will do.
     """
-    v = F.col(value_col)
     g = list(group_cols)
-    if not g:
-        rows = edges.orderBy("_edge").limit(MAX_LITERAL_ROWS + 1).collect()
-        if len(rows) > MAX_LITERAL_ROWS:
-            all_rows = assign_bins(df.withColumn("_all", F.lit(0)), value_col, edges.withColumn("_all", F.lit(0)), ["_all"], out)
-            return all_rows.drop("_all")
-        if not rows:
-            return df.withColumn(out, F.lit(None).cast("int"))
-        expr = None
-        for r in rows:
-            cond = v <= F.lit(r["_edge"])
-            expr = F.when(cond, F.lit(r["_bin"])) if expr is None else expr.when(cond, F.lit(r["_bin"]))
-        expr = expr.otherwise(F.lit(rows[-1]["_bin"]))
-        return df.withColumn(out, F.when(v.isNotNull(), expr).cast("int"))
-    arrays = edges.groupBy(*g).agg(
-        F.array_sort(F.collect_list(F.struct(F.col("_edge").alias("edge"), F.col("_bin").alias("bin")))).alias("_edges")
+    v = F.col(value_col)
+    if g:
+        checkpoint_root(df.sparkSession)
+        edges = edges.checkpoint(eager=True)
+    by_edge = F.array_sort(F.collect_list(F.struct(F.col("_edge").alias("edge"), F.col("_bin").alias("bin"))))
+    halvings = F.sequence(F.ceil(F.log2(F.size("_edges") + 1)).cast("int"), F.lit(0))
+    steps = F.transform(halvings, lambda i: F.pow(F.lit(2.0), i).cast("int"))
+    lookup = edges.groupBy(*g).agg(by_edge.alias("_edges")).select(*g, F.struct("_edges", steps.alias("_steps")).alias("_lookup"))
+    if g:
+        small = edges.count() <= BROADCAST_EDGES
+        found = null_safe_join(df, F.broadcast(lookup) if small else lookup, g, "left")
+    else:
+        found = df.withColumn("_lookup", lookup.scalar())
+    sorted_edges = F.col("_lookup._edges")
+    n_smaller = F.aggregate(
+        F.col("_lookup._steps"), F.lit(0),
+        lambda n, step: F.when(F.get(sorted_edges, n + step - 1)["edge"] < v, n + step).otherwise(n),
     )
-    joined = null_safe_join(df, arrays, g, "left")
-    first_ge = F.get(F.filter(F.col("_edges"), lambda e: e["edge"] >= v), 0)["bin"]
-    last = F.get(F.col("_edges"), F.size(F.col("_edges")) - 1)["bin"]
-    return joined.withColumn(out, F.when(v.isNotNull(), F.coalesce(first_ge, last)).cast("int")).drop("_edges")
+    bin_ = F.get(sorted_edges, F.least(n_smaller, F.size(sorted_edges) - 1))["bin"]
+    return found.withColumn(out, F.when(v.isNotNull(), bin_).cast("int")).drop("_lookup")
 
 
 def rank_groups(df: DataFrame, value_col: str, k: int = 10, group_cols: Sequence[str] = (), out: str = "bin") -> DataFrame:

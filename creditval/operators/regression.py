@@ -10,7 +10,8 @@ every group climbs to its maximum.
 
 Without both classes, or when the classes are separated by the score
 (every non-default at or below every default, or the reverse), the maximum
-does not exist and the coefficients are null.
+does not exist and the coefficients are null, as they are for a group whose
+fit has not converged after ``max_iterations``.
 """
 
 from __future__ import annotations
@@ -72,7 +73,8 @@ def logistic_fit(hist: DataFrame, group_cols: Sequence[str] = (), max_iterations
 
     ``hist`` is a :func:`score_histogram`.  Returns per group ``n_obs``,
     ``n_pos``, ``a``, ``b``, ``log_likelihood`` and ``fitted_mean`` (the mean
-    fitted probability), the last four null when the fit does not exist.
+    fitted probability), the last four null when the fit does not exist or
+    has not converged.
     """
     spark = hist.sparkSession
     checkpoint_root(spark)
@@ -133,7 +135,7 @@ def logistic_fit(hist: DataFrame, group_cols: Sequence[str] = (), max_iterations
         ).checkpoint(eager=True)
 
     final = _moments(hist, state.select(*g, "a", "b"), g, small)
-    fitted = state.select(*g, "a", "b").join(final.select(*g, "ll", "fitted_sum"), g, "inner")
+    fitted = state.where("done").select(*g, "a", "b").join(final.select(*g, "ll", "fitted_sum"), g, "inner")
     out = stats.join(fitted, g, "left")
     ok = F.col("_fits")
     return out.select(

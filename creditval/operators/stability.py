@@ -28,7 +28,6 @@ from creditval.config import DEFAULT_THRESHOLDS, Thresholds
 from creditval.functions.grading import LOWER, rag_status
 from creditval.functions.labels import cohort_quarter
 from creditval.operators.ranking import (
-    MAX_LITERAL_ROWS,
     assign_bins,
     bin_edges,
     binned_histogram,
@@ -36,6 +35,7 @@ from creditval.operators.ranking import (
     null_safe_join,
     quantile_bin,
 )
+from creditval.session import checkpoint_root
 
 BASE = "base"
 COMPARISON = "comparison"
@@ -79,9 +79,8 @@ def _bin_counts(split: DataFrame, value_col: str, group_cols: Sequence[str], bin
     if binning == "base":
         base = split.where(F.col("population") == BASE)
         edges = bin_edges(binned_histogram(base, value_col, k, g), value_col, g)
-        hist = split.groupBy(*keys, value_col).agg(F.count(F.lit(1)).alias("_n"))
-        binned = assign_bins(hist, value_col, edges, g, out="_bin")
-        return binned.groupBy(*keys, "_bin").agg(F.sum("_n").alias("_n"))
+        binned = assign_bins(split.select(*keys, value_col), value_col, edges, g, out="_bin")
+        return binned.groupBy(*keys, "_bin").agg(F.count(F.lit(1)).alias("_n"))
     if binning == "independent":
         hist = split.groupBy(*keys, value_col).agg(F.count(F.lit(1)).alias("_n"))
         valued = hist.where(F.col(value_col).isNotNull())
@@ -113,7 +112,9 @@ def psi_detail(
     """
     g = list(group_cols)
     fill = F.lit(thresholds.empty_bin_share)
-    counts = _shares(_bin_counts(split, value_col, g, binning, k), [*g, "population", "period"])
+    checkpoint_root(split.sparkSession)
+    counts = _bin_counts(split, value_col, g, binning, k).checkpoint(eager=True)  # one row per group, period and bin
+    counts = _shares(counts, [*g, "population", "period"])
     base = counts.where(F.col("population") == BASE).select(
         *g, F.col("_bin").alias("score_bin"), F.col("_share").alias("base_pct"), F.col("_pop_n").alias("_base_n")
     )
@@ -121,26 +122,12 @@ def psi_detail(
         *g, "period", F.col("_bin").alias("score_bin"), F.col("_share").alias("comp_pct")
     )
     periods = comp.select(*g, "period").distinct()
-    base_cells = F.struct(F.col("score_bin"), F.col("base_pct"))
-    if g:
-        base_bins = base.where(F.col("_base_n") >= thresholds.min_psi_base).groupBy(*g).agg(
-            F.collect_list(base_cells).alias("_cells")
-        )
-        grid = null_safe_join(periods, base_bins, g).select(*g, "period", F.inline("_cells"))
-        eligible = null_safe_join(periods, base_bins.select(*g), g)
-    else:
-        rows = base.limit(MAX_LITERAL_ROWS + 1).collect()
-        if len(rows) > MAX_LITERAL_ROWS:
-            raise ValueError("too many base bins to inline")
-        base_n = rows[0]["_base_n"] if rows else 0
-        if base_n < thresholds.min_psi_base:
-            return _empty_detail(split, g)
-        cells = F.array(
-            *[F.struct(F.lit(r["score_bin"]).cast("int").alias("score_bin"), F.lit(r["base_pct"]).alias("base_pct")) for r in rows]
-        )
-        grid = periods.select("period", F.inline(cells))
-        eligible = periods
-    comp_ok = null_safe_join(comp, eligible, [*g, "period"], "left_semi") if g else comp
+    cells = F.collect_list(F.struct("score_bin", "base_pct")).alias("_cells")
+    base_bins = base.where(F.col("_base_n") >= thresholds.min_psi_base).groupBy(*g).agg(cells)
+    periods = null_safe_join(periods, base_bins, g) if g else periods.withColumn("_cells", base_bins.scalar())
+    periods = periods.where(F.size("_cells") > 0)
+    grid = periods.select(*g, "period", F.inline("_cells"))
+    comp_ok = null_safe_join(comp, periods.select(*g, "period"), [*g, "period"], "left_semi")
     keys = [*g, "period", "score_bin"]
     both = null_safe_join(grid, comp_ok, keys, "full")
     b = F.coalesce(F.col("base_pct"), fill)
@@ -150,17 +137,6 @@ def psi_detail(
     )
 
 
-def _empty_detail(split: DataFrame, g: Sequence[str]) -> DataFrame:
-    return split.limit(0).select(
-        *g,
-        F.lit(None).cast("string").alias("period"),
-        F.lit(None).cast("int").alias("score_bin"),
-        F.lit(None).cast("double").alias("base_pct"),
-        F.lit(None).cast("double").alias("comp_pct"),
-        F.lit(None).cast("double").alias("psi_component"),
-    )
-
-
 def _grade(psi: Column, thresholds: Thresholds) -> Column:
     return rag_status(psi, thresholds.psi_green, thresholds.psi_amber, LOWER, digits=None)
 

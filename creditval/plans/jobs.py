@@ -34,7 +34,7 @@ from creditval.operators.ranking import rank_groups as _rank_groups
 from creditval.plans.reports import report_pack as _report_pack
 from creditval.plans.runs import ALL_MODULES, ValidationRun, run_summary, run_validation
 from creditval.session import new_run_dir, work_root
-from creditval.sources.overrides import conform_overrides
+from creditval.sources.overrides import conform_overrides, effective_overrides
 from creditval.sources.portfolio import (
     EXTRACT_TABLE,
     OVERRIDE_TABLE,
@@ -123,22 +123,22 @@ def cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def auc_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC, Gini and grade of the PD over the whole current portfolio."""
-    return disc.auc_overall(_current_checkpointed(spark, data_dir, ["predicted_pd", "default_12m"]))
+    return disc.auc_overall(_current(spark, data_dir, ["predicted_pd", "default_12m"]))
 
 
 def auc_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC, Gini and grade per segment."""
-    return disc.auc_by_segment(_current_checkpointed(spark, data_dir, ["segment", "predicted_pd", "default_12m"]))
+    return disc.auc_by_segment(_current(spark, data_dir, ["segment", "predicted_pd", "default_12m"]))
 
 
 def auc_by_cohort_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC, Gini and grade per observation quarter."""
-    return disc.auc_by_cohort(_current_checkpointed(spark, data_dir, ["predicted_pd", "default_12m"]))
+    return disc.auc_by_cohort(_current(spark, data_dir, ["predicted_pd", "default_12m"]))
 
 
 def auc_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC per value of segment, industry, region and rating grade."""
-    return disc.auc_by_dimension(_current_checkpointed(spark, data_dir, ["predicted_pd", "default_12m", *DIMENSIONS]))
+    return disc.auc_by_dimension(_current(spark, data_dir, ["predicted_pd", "default_12m", *DIMENSIONS]))
 
 
 def gini_floor_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +163,7 @@ def rank_groups(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 def calibration_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean PD against observed default rate per PD decile."""
-    cur = _current_checkpointed(spark, data_dir, ["predicted_pd", "default_12m"])
+    cur = _current(spark, data_dir, ["predicted_pd", "default_12m"])
     return cal.calibration_deciles(cur).orderBy("decile")
 
 
@@ -185,13 +185,13 @@ def calibration_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibration_slope_intercept(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares calibration line across the PD deciles, checked against limits."""
-    cur = _current_checkpointed(spark, data_dir, ["predicted_pd", "default_12m"])
+    cur = _current(spark, data_dir, ["predicted_pd", "default_12m"])
     return cal.calibration_line(cal.calibration_deciles(cur))
 
 
 def hosmer_lemeshow_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosmer-Lemeshow goodness of fit over ten PD bins."""
-    return cal.hosmer_lemeshow(_current_checkpointed(spark, data_dir, ["predicted_pd", "default_12m"]))
+    return cal.hosmer_lemeshow(_current(spark, data_dir, ["predicted_pd", "default_12m"]))
 
 
 # ---------------------------------------------------------------- PD stability
@@ -277,7 +277,7 @@ def override_log_conform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _matched(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = _current(spark, data_dir, ["predicted_pd", "default_12m"])
-    return ovr.with_overrides(cur, conform_overrides(_overrides(spark, data_dir)))
+    return ovr.with_overrides(cur, effective_overrides(_overrides(spark, data_dir)))
 
 
 def override_summary(spark: SparkSession, data_dir: str) -> DataFrame:

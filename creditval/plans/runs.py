@@ -30,7 +30,7 @@ from creditval.operators import ead, lgd, quality, stability
 from creditval.operators import overrides as ovr
 from creditval.plans.findings import DATA_QUALITY, EAD_CCF, LGD, PD, findings_log
 from creditval.plans.summary import executive_summary
-from creditval.sources.overrides import conform_overrides
+from creditval.sources.overrides import effective_overrides
 from creditval.sources.portfolio import current_portfolio
 from creditval.sources.sinks import write_table
 
@@ -120,7 +120,7 @@ def run_validation(
             split = stability.period_split(cur, base_year=base_year)
             keep("psi_summary", stability.psi_summary(split, thresholds=thresholds))
             if override_log is not None:
-                matched = ovr.with_overrides(cur, conform_overrides(override_log))
+                matched = ovr.with_overrides(cur, effective_overrides(override_log))
                 keep("override_summary", ovr.override_summary(matched))
                 keep("override_direction", ovr.override_direction(matched))
 

@@ -16,24 +16,26 @@ from creditval.sources.portfolio import latest_per_key
 KEYS = ("facility_id", "obs_date")
 
 
-def conform_overrides(log: DataFrame, portfolio: DataFrame | None = None) -> DataFrame:
-    """One row per (facility_id, obs_date) with an effective override.
-
-    Carries the winning decision's ``override_id, pd_model, pd_final,
-    decided_at`` (latest ``decided_at``, ties by larger ``override_id``) and
-    ``n_decisions``, all log rows of the pair.  With ``portfolio``,
-    ``in_portfolio`` tells whether the pair has a portfolio row; orphans are
-    kept.
-    """
-    decision = normalize_text("decision")
-    approved = log.where((decision == "APPROVED") & F.col("pd_final").isNotNull())
-    effective = latest_per_key(
+def effective_overrides(log: DataFrame) -> DataFrame:
+    """One row per (facility_id, obs_date) with an effective override: the
+    winning decision's ``override_id, pd_model, pd_final, decided_at`` (latest
+    ``decided_at``, ties by larger ``override_id``)."""
+    approved = log.where((normalize_text("decision") == "APPROVED") & F.col("pd_final").isNotNull())
+    return latest_per_key(
         approved.select(*KEYS, "override_id", "pd_model", "pd_final", "decided_at"),
         KEYS,
         [F.col("decided_at").desc(), F.col("override_id").desc()],
     )
+
+
+def conform_overrides(log: DataFrame, portfolio: DataFrame | None = None) -> DataFrame:
+    """The effective overrides with ``n_decisions``, all log rows of the pair.
+
+    With ``portfolio``, ``in_portfolio`` tells whether the pair has a
+    portfolio row; orphans are kept.
+    """
     n_decisions = log.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n_decisions"))
-    out = effective.join(n_decisions, list(KEYS), "left")
+    out = effective_overrides(log).join(n_decisions, list(KEYS), "left")
     if portfolio is not None:
         present = portfolio.select(*KEYS).distinct().withColumn("in_portfolio", F.lit(True))
         out = out.join(present, list(KEYS), "left").withColumn("in_portfolio", F.coalesce(F.col("in_portfolio"), F.lit(False)))

@@ -71,15 +71,24 @@ def brute_force_auc(pairs):
     return conc / (len(pos) * len(neg))
 
 
-def test_auc_matches_pair_counting_with_forced_range_buckets(spark):
-    # Many distinct and tied scores, split into several range buckets.
+@pytest.fixture
+def many_ranges(spark):
+    """Keep all ranges of a shuffle apart, however small they are."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, "true")
+
+
+def test_auc_matches_pair_counting_over_several_ranges(spark, many_ranges):
+    # Many distinct and tied scores, split into several ranges.
     pairs = [((i * 37) % 101 / 100.0, 1 if (i * 7) % 5 == 0 else 0) for i in range(400)]
     df = scores(spark, pairs)
     hist = df.groupBy("predicted_pd").agg(
         F.sum(F.when(F.col("default_12m") == 1, 1).otherwise(0)).alias("_pos"),
         F.sum(F.when(F.col("default_12m") == 1, 0).otherwise(1)).alias("_neg"),
     )
-    cum = ranking.cumulative_counts(hist, [], "predicted_pd", ["_neg"], target_rows=7)
+    cum = ranking.cumulative_counts(hist, [], "predicted_pd", ["_neg"])
     conc = sum(r["_pos"] * (r["_neg_below"] + r["_neg"] / 2) for r in cum.collect())
     pos = sum(1 for _, d in pairs if d == 1)
     raw = conc / (pos * (len(pairs) - pos))
@@ -87,16 +96,13 @@ def test_auc_matches_pair_counting_with_forced_range_buckets(spark):
     assert one(disc.auc_overall(df)).auc_raw == pytest.approx(brute_force_auc(pairs))
 
 
-def test_cumulative_counts_same_with_and_without_buckets(spark):
+def test_cumulative_counts_over_several_ranges(spark, many_ranges):
     rows = [(g, float(v), 1 + (v % 3)) for g in ("x", "y", None) for v in range(0, 90, 1 if g == "x" else 7)]
     hist = spark.createDataFrame(rows, "g string, v double, c long")
-    plain = {(r.g, r.v): (r.c_below, r.c_total) for r in ranking.cumulative_counts(hist, ["g"], "v", ["c"]).collect()}
-    split = {
-        (r.g, r.v): (r.c_below, r.c_total)
-        for r in ranking.cumulative_counts(hist, ["g"], "v", ["c"], target_rows=5).collect()
+    got = {(r.g, r.v): (r.c_below, r.c_total) for r in ranking.cumulative_counts(hist, ["g"], "v", ["c"]).collect()}
+    assert got == {
+        (g, v): (sum(c for h, w, c in rows if h == g and w < v), sum(c for h, _, c in rows if h == g)) for g, v, _ in rows
     }
-    assert plain == split
-    assert plain[("x", 2.0)] == (1 + 2, sum(1 + (v % 3) for v in range(90)))
 
 
 # ---------------------------------------------------------------- bins and quantiles
@@ -108,8 +114,7 @@ def test_rank_groups_ties_share_a_bin(spark):
     assert [got[i] for i in range(7)] == [0, 1, 1, 1, 2, 2, None]
 
 
-def test_rank_groups_with_groups_and_buckets(spark, monkeypatch):
-    monkeypatch.setattr(ranking, "TARGET_ROWS_PER_BUCKET", 4)
+def test_rank_groups_with_groups_and_ranges(spark, many_ranges):
     data = [("a", float(v)) for v in [1, 2, 2, 2, 3, 4]] + [("b", float(v)) for v in range(10)]
     df = spark.createDataFrame(data, "g string, v double")
     got = sorted((r.g, r.v, r.bin) for r in ranking.rank_groups(df, "v", 3, ["g"]).collect())
@@ -119,6 +124,12 @@ def test_rank_groups_with_groups_and_buckets(spark, monkeypatch):
     assert b == [math.floor((i + 1) * 3 / 11) for i in range(10)]
 
 
+def test_rank_groups_with_very_many_bins(spark):
+    df = spark.range(30_000).select(F.col("id").cast("double").alias("v"))
+    wrong = ranking.rank_groups(df, "v", 20_000).where(F.col("bin") != F.floor((F.col("v") + 1) * 20_000 / 30_001))
+    assert wrong.count() == 0
+
+
 def test_exact_quartiles_use_averaged_definition(spark):
     df = spark.createDataFrame([(float(i * i),) for i in range(1, 9)] + [(None,), (float("nan"),)], "x double")
     r = one(quality.dq_quartiles(df, ["x"]))

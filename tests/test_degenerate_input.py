@@ -38,7 +38,7 @@ def test_whole_number_beyond_its_type_fails_the_field(spark):
     assert [tuple(r) for r in got] == [(12, True), (None, False), (None, True)]
 
 
-def test_more_bins_than_literals(spark):
+def test_values_between_and_above_many_edges(spark):
     edges = spark.range(10_500).select(F.col("id").cast("int").alias("_bin"), F.col("id").cast("double").alias("_edge"))
     rows = assign_bins(spark.createDataFrame([(5.5,), (99999.0,), (None,)], "v double"), "v", edges).collect()
     assert [r["bin"] for r in rows] == [6, 10_499, None]
