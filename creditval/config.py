@@ -1,14 +1,14 @@
 """Column roles, thresholds and table schemas of a credit-risk back-test.
 
-Every operator takes plain column names, so a portfolio with other names can
-be validated by passing a different :class:`Columns`.  :class:`Thresholds`
+Every operator takes plain column names; a portfolio with other names can be
+validated by passing its own :class:`Columns` to a validation run.  :class:`Thresholds`
 holds the grading limits; the defaults are the ones the validation policy
 configures.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
@@ -151,15 +151,3 @@ RECOVERY_BUCKETS: tuple[tuple[int, str], ...] = (
 )
 RECOVERY_BUCKET_OVER = "36+ months"
 RECOVERY_BUCKET_UNKNOWN = "Unknown"
-
-
-@dataclass(frozen=True)
-class RunOptions:
-    """What a validation run computes and how it stamps its output."""
-
-    modules: tuple[str, ...] = ("DQ", "PD", "LGD", "EAD_CCF")
-    as_of: str | None = None
-    base_year: int = 2021
-    cutoff: str = "2020-01-01"
-    duplicate_keys: tuple[str, ...] = ("facility_id", "obs_date")
-    thresholds: Thresholds = field(default_factory=Thresholds)

@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditval.config import (
+    DEFAULT_COLUMNS,
     DEFAULT_ONLY_COLUMNS,
     DEFAULT_THRESHOLDS,
     DIMENSIONS,
     LOAD_FIELDS,
     MEASURE_COLUMNS,
     PORTFOLIO_FIELDS,
+    Columns,
 )
 from creditval.functions.labels import cohort_quarter, normalize_text
 from creditval.operators import calibration as cal
@@ -432,9 +434,10 @@ def findings_log_path(spark: SparkSession) -> str:
     return f"{work_root(spark)}/validation/findings_log"
 
 
-def _run(spark: SparkSession, data_dir: str, name: str, modules=ALL_MODULES, as_of=None) -> ValidationRun:
+def _run(spark: SparkSession, data_dir: str, name: str, modules=ALL_MODULES, as_of=None,
+         columns: Columns = DEFAULT_COLUMNS) -> ValidationRun:
     overrides = _overrides(spark, data_dir) if "PD" in [m.upper() for m in modules] else None
-    return run_validation(spark, read_portfolio(spark, data_dir), overrides, new_run_dir(spark, name), modules, as_of)
+    return run_validation(spark, read_portfolio(spark, data_dir), overrides, new_run_dir(spark, name), modules, as_of, columns=columns)
 
 
 def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -480,9 +483,10 @@ def ead_ccf_module_run(spark: SparkSession, data_dir: str, as_of=None) -> DataFr
     return _module_run(spark, data_dir, "EAD_CCF", as_of)
 
 
-def full_validation_run(spark: SparkSession, data_dir: str, modules=ALL_MODULES, as_of=None) -> DataFrame:
+def full_validation_run(spark: SparkSession, data_dir: str, modules=ALL_MODULES, as_of=None,
+                        columns: Columns = DEFAULT_COLUMNS) -> DataFrame:
     """All batteries, the findings log and the report pack; returns the manifest."""
-    run = _run(spark, data_dir, "full_validation_run", modules, as_of)
+    run = _run(spark, data_dir, "full_validation_run", modules, as_of, columns)
     publish_table(run.findings, findings_log_path(spark), replace=True)
     return _report_pack(spark, run.tables, f"{run.run_dir}/reports")
 
@@ -494,8 +498,8 @@ def report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the portfolio summary to the shared exports folder as its new current copy."""
-    res = _export_table(portfolio_summary(spark, data_dir), f"{work_root(spark)}/exports/portfolio_summary")
+    """Export the portfolio summary as a table in the folder of this run."""
+    res = _export_table(portfolio_summary(spark, data_dir), f"{new_run_dir(spark, 'export_table')}/portfolio_summary")
     return export_result_frame(spark, res)
 
 

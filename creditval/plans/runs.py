@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditval.config import (
+    DEFAULT_COLUMNS,
     DEFAULT_THRESHOLDS,
     LOAD_FIELDS,
     PORTFOLIO_FIELDS,
+    Columns,
     Thresholds,
 )
-from creditval.functions.labels import normalize_text
 from creditval.operators import calibration as cal
 from creditval.operators import discrimination as disc
 from creditval.operators import ead, lgd, quality, stability
@@ -31,7 +32,7 @@ from creditval.operators import overrides as ovr
 from creditval.plans.findings import DATA_QUALITY, EAD_CCF, LGD, PD, findings_log
 from creditval.plans.summary import executive_summary
 from creditval.sources.overrides import effective_overrides
-from creditval.sources.portfolio import current_portfolio
+from creditval.sources.portfolio import bind_columns, current_portfolio
 from creditval.sources.sinks import write_table
 
 DQ = "DQ"
@@ -82,12 +83,16 @@ def run_validation(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     base_year: int = 2021,
     duplicate_keys: Sequence[str] = ("facility_id", "obs_date"),
+    columns: Columns = DEFAULT_COLUMNS,
 ) -> ValidationRun:
     """Run the chosen batteries on one delivered portfolio.
 
     Data quality runs first, on the portfolio as delivered; its failures
     never stop the run.  The model batteries run on the current portfolio.
+    ``columns`` names the portfolio's columns where they differ from the
+    default; results use the default names.
     """
+    portfolio = bind_columns(portfolio, columns)
     mods = _normalize_modules(modules)
     run = ValidationRun(run_dir=run_dir.rstrip("/"), as_of=as_of or latest_load_date(portfolio))
 
@@ -148,12 +153,3 @@ def run_validation(
 def run_summary(spark: SparkSession, run: ValidationRun) -> DataFrame:
     """Executive summary of a finished run."""
     return executive_summary(spark, run.tables, run.findings, run.as_of)
-
-
-def ordered(df: DataFrame, *cols: str) -> DataFrame:
-    """Sort a small result table for presentation."""
-    return df.orderBy(*cols)
-
-
-def segment_text(df: DataFrame, column: str = "segment") -> DataFrame:
-    return df.withColumn(column, normalize_text(column))

@@ -69,9 +69,3 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder for one run of a job, unique to that run."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{work_root(spark)}/runs/{name}-{stamp}-{uuid.uuid4().hex[:8]}"
-
-
-def ensure_settings(spark: SparkSession) -> None:
-    """Session settings the jobs rely on: UTC time and dynamic overwrite."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")

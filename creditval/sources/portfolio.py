@@ -10,11 +10,12 @@ partially-aggregated shuffle on the key.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import fields
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creditval.config import LOAD_FIELDS, PORTFOLIO_FIELDS, TEXT_DIMENSIONS
+from creditval.config import Columns, LOAD_FIELDS, PORTFOLIO_FIELDS, TEXT_DIMENSIONS
 from creditval.functions.labels import cohort_quarter, nan_to_null, normalize_text
 
 PORTFOLIO_TABLE = "loan_portfolio"
@@ -36,6 +37,16 @@ def read_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, PORTFOLIO_TABLE)
 
 
+def bind_columns(df: DataFrame, columns: Columns) -> DataFrame:
+    """Give the columns of a portfolio the names that the jobs use.
+
+    A column that has such a name without being bound to it is dropped.
+    """
+    names = {getattr(columns, f.name): f.default for f in fields(columns)}
+    unbound = [c for c in df.columns if c in names.values() and c not in names]
+    return df.drop(*unbound).withColumnsRenamed(names)
+
+
 def scan_portfolio(df: DataFrame, with_load_fields: bool = False) -> DataFrame:
     """Bind the role fields with fixed types and turn NaN into NULL.
 

@@ -1,15 +1,15 @@
 """Writing result tables.
 
-Nothing here deletes earlier output.  A table that later runs "replace" (an
-export, the findings log, the validation base) is published as versions:
+Nothing here deletes earlier output.  An export is a plain table in a new
+folder.  A table that later runs "replace" (the findings log, the validation
+base) is published as versions:
 every write goes to a new folder ``<table>/version=<UTC time>-<R|A>-<id>``,
 ``R`` for a write that replaces the table and ``A`` for one that appends to
 it.  :func:`read_published` returns the current copy: the latest replacing
 version and every append after it.  Old versions stay until the owner of
 the folder removes them.
 
-Result tables are small aggregates, so exports are coalesced to one file.
-An absent or empty table is skipped with a warning and publishes nothing.
+An absent or empty table is not exported, with a warning.
 """
 
 from __future__ import annotations
@@ -46,12 +46,11 @@ def new_version(kind: str = REPLACE) -> str:
     return f"{stamp}-{kind}-{uuid.uuid4().hex[:8]}"
 
 
-def publish_table(df: DataFrame, folder: str, replace: bool = True, fmt: str = "parquet",
-                  coalesce: bool = False) -> str:
+def publish_table(df: DataFrame, folder: str, replace: bool = True, fmt: str = "parquet") -> str:
     """Write ``df`` as a new version of the table in ``folder``; returns the
     version's path.  The write fails rather than touch an existing path."""
     path = f"{folder.rstrip('/')}/{VERSION_COLUMN}={new_version(REPLACE if replace else APPEND)}"
-    (df.coalesce(1) if coalesce else df).write.mode("errorifexists").format(fmt).save(path)
+    df.write.mode("errorifexists").format(fmt).save(path)
     return path
 
 
@@ -93,20 +92,17 @@ def read_published(spark: SparkSession, folder: str, fmt: str = "parquet") -> Da
 
 
 def export_table(df: DataFrame | None, path: str, fmt: str = "parquet") -> ExportResult:
-    """Publish ``df`` as the new current copy of the table at ``path``; skip
-    it with a warning when it is absent or empty.
-
-    The table is counted first; a table with rows is written once, as one
-    file, to a new version folder (see :func:`publish_table`).
-    """
+    """Write ``df`` to the new folder ``path``, which then reads back as the
+    same rows and columns; skip it with a warning when it is absent or empty.
+    The write fails if ``path`` exists."""
     if df is None:
         LOG.warning("skipping export to %s: table is absent", path)
         return ExportResult(path, 0, SKIPPED)
-    n = df.count()
-    if n == 0:
+    if df.isEmpty():
         LOG.warning("skipping export to %s: table is empty", path)
         return ExportResult(path, 0, SKIPPED)
-    return ExportResult(publish_table(df, path, fmt=fmt, coalesce=True), n, WRITTEN)
+    df.write.mode("errorifexists").format(fmt).save(path)
+    return ExportResult(path, df.sparkSession.read.schema(df.schema).format(fmt).load(path).count(), WRITTEN)
 
 
 def export_result_frame(spark: SparkSession, result: ExportResult) -> DataFrame:

@@ -30,7 +30,7 @@ def test_export_skips_absent_and_empty_tables(spark):
     assert not os.path.exists(folder)
     res = export_table(spark.createDataFrame([(1,), (2,)], "x int"), folder)
     assert res.status == WRITTEN and res.n_rows == 2
-    assert read_published(spark, folder).count() == 2
+    assert sorted(tuple(r) for r in spark.read.parquet(folder).collect()) == [(1,), (2,)]
 
 
 def test_write_table_refuses_an_existing_path(spark):
