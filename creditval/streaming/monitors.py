@@ -76,7 +76,7 @@ def _replace_small(spark: SparkSession, path: str, fresh: DataFrame, keys: Seque
             gone = gone.unionByName(drop_keys.select(*keys))
         merged = old.join(gone.distinct(), list(keys), "left_anti").unionByName(fresh)
     # Each update is published as a new version; earlier versions are kept.
-    publish_table(merged.checkpoint(eager=True), path, replace=True, coalesce=True)
+    publish_table(merged.checkpoint(eager=True).coalesce(1), path)  # a row per period
 
 
 def read_monitor(spark: SparkSession, path: str) -> DataFrame | None:
