@@ -146,5 +146,3 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: i
     """Tokenise, cut and pack ``docs``: the columns of :func:`token_pieces`, ``sequence_id`` and ``offset``."""
     pieces = staged(token_pieces(docs, tokenizer, end_id, capacity, key, text), "token-pieces")
     return pack(pieces, capacity, order=key)
-
-

@@ -2,12 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditval.session import new_run_dir
 from creditval.sources.sinks import write_table
 
+#: Rows reach Python workers in batches of about this many bytes.  Executors hold a batch several times over.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs that run within this context use batches of ``BATCH_BYTES``; the session's own setting returns afterwards."""
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
+
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df``, written to a new folder of the shared checkpoint folder and read back.
@@ -15,7 +33,8 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     Later steps read the files: they do not compute the rows again, and they
     survive the loss of the executors that did.
     """
-    return write_table(df, new_run_dir(df.sparkSession, name))
+    with small_batches(df.sparkSession):
+        return write_table(df, new_run_dir(df.sparkSession, name))
 
 
 def partitions(spark: SparkSession) -> int:
