@@ -112,9 +112,8 @@ def dq_duplicates(df: DataFrame, keys: Sequence[str] = ("facility_id", "obs_date
 def dq_quartiles(df: DataFrame, columns: Sequence[str] = MEASURE_COLUMNS) -> DataFrame:
     """Exact first and third quartiles (averaged empirical definition).
 
-    Columns are stacked into (variable, value) and ranked with one
-    distributed cumulative count over the value histogram.  A column without
-    values gives NULL quartiles.
+    Columns are stacked into (variable, value) and ranked together, near
+    their quartiles only.  A column without values gives NULL quartiles.
     """
     present = [c for c in columns if c in df.columns]
     cells = F.array(*[F.struct(F.lit(c).alias("variable"), valid_value(df, c).cast("double").alias("value")) for c in present])

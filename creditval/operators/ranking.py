@@ -27,6 +27,8 @@ from creditval.session import checkpoint_root
 # Edge tables of at most this many rows (groups x bins) are sent to all tasks;
 # larger ones are joined by a shuffle on the group columns.
 BROADCAST_EDGES = 1_000_000
+# The sketch that brackets an exact quantile errs by one in so many ranks.
+SKETCH_ACCURACY = 10_000
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -189,27 +191,34 @@ def exact_quantiles(
 
     With the ``n`` non-null values sorted, the p-quantile is the mean of the
     j-th and (j+1)-th values when ``n*p`` is a whole number ``j``, else the
-    value at position ``ceil(n*p)``.  Returns one row per group with a column
-    ``q<i>`` per probability, NULL for a group without values.
+    value at position ``ceil(n*p)``.  Returns one row per group that has
+    values, with a column ``q<i>`` per probability.
+
+    A sketch brackets each quantile first.  Only the values inside a bracket
+    are ranked; those below it count as one value, those above not at all.
+    The groups are few, such as column names: the driver holds their brackets.
     """
-    hist = value_histogram(long_df, value_col, [group_col])
-    cum = cumulative_counts(hist, [group_col], value_col, ["_n"])
-    # value at 1-based position k: the row with below < k <= below + n
-    aggs = []
-    for i, p in enumerate(probs):
-        np_ = F.col("_n_total").cast("double") * F.lit(float(p))
-        j_floor = F.floor(np_)
-        whole = np_ == j_floor
-        pos_a = F.when(whole, j_floor).otherwise(F.ceil(np_))
-        pos_b = F.when(whole, j_floor + 1).otherwise(F.ceil(np_))
-        pos_a = F.greatest(pos_a, F.lit(1))
-        pos_b = F.least(F.greatest(pos_b, F.lit(1)), F.col("_n_total"))
-        hit_a = (F.col("_n_below") < pos_a) & (pos_a <= F.col("_n_below") + F.col("_n"))
-        hit_b = (F.col("_n_below") < pos_b) & (pos_b <= F.col("_n_below") + F.col("_n"))
-        aggs.append(F.max(F.when(hit_a, F.col(value_col))).alias(f"_qa{i}"))
-        aggs.append(F.max(F.when(hit_b, F.col(value_col))).alias(f"_qb{i}"))
-    res = cum.groupBy(group_col).agg(*aggs)
-    return res.select(
-        group_col,
-        *[((F.col(f"_qa{i}") + F.col(f"_qb{i}")) / F.lit(2.0)).alias(f"q{i}") for i in range(len(probs))],
-    )
+    spark, v = long_df.sparkSession, F.col(value_col)
+    margin = 5 / SKETCH_ACCURACY
+    ends = [min(1.0, max(0.0, p + side)) for p in probs for side in (-margin, margin)]
+    sketch = long_df.groupBy(group_col).agg(F.count(v).alias("n"), F.percentile_approx(v, ends, SKETCH_ACCURACY).alias("ends"))
+    brackets = [
+        (r[group_col], i, float(p), r["n"], float(r["ends"][2 * i]), float(r["ends"][2 * i + 1]))
+        for r in sketch.collect() if r["n"] for i, p in enumerate(probs)
+    ]
+    kind = long_df.schema[group_col].dataType.simpleString()
+    brackets = spark.createDataFrame(brackets, f"`{group_col}` {kind}, _q int, _p double, _all bigint, _low double, _high double")
+    near = null_safe_join(long_df, F.broadcast(brackets), [group_col]).where(v <= F.col("_high"))
+    near = near.withColumn(value_col, F.when(v < F.col("_low"), float("-inf")).otherwise(v))
+    keys = [group_col, "_q", "_p", "_all"]
+    cum = cumulative_counts(value_histogram(near, value_col, keys), keys, value_col, ["_n"])
+
+    def value_at(position: Column) -> Column:
+        """The value at a 1-based position: that of the row with below < position <= below + n."""
+        return F.max(F.when((F.col("_n_below") < position) & (position <= F.col("_n_below") + F.col("_n")), v))
+
+    np_ = F.col("_all") * F.col("_p")
+    first = F.greatest(F.ceil(np_), F.lit(1))
+    second = F.least(F.greatest(F.floor(np_) + 1, F.lit(1)), F.col("_all"))
+    found = cum.groupBy(group_col, "_q").agg(((value_at(first) + value_at(second)) / 2).alias("_value"))
+    return found.groupBy(group_col).agg(*[F.max(F.when(F.col("_q") == i, F.col("_value"))).alias(f"q{i}") for i in range(len(probs))])

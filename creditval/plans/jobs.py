@@ -545,7 +545,7 @@ def extract_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portfolio quality checks on a validated delivery, before merging it."""
-    rows = ext.typed_rows(_validated_extract(spark, data_dir))
+    rows = write_table(ext.typed_rows(_validated_extract(spark, data_dir)), new_run_dir(spark, "extract_typed"))
     columns = [c if c != "loaded_at" else "received_at" for c in quality_missing_columns()]
     return quality.dq_report(
         quality.dq_missing_values(rows, columns),

@@ -70,7 +70,10 @@ def merge_into_store(
         months = [r[0] for r in incoming.select(PARTITION_COLUMN).distinct().collect()]
         if not months:
             return stored
-        current = stored.where(F.col(PARTITION_COLUMN).isin(months)).select(*incoming.columns)
+        touched = F.col(PARTITION_COLUMN).isin([m for m in months if m is not None])
+        if None in months:  # rows without a date have a partition of their own
+            touched |= F.col(PARTITION_COLUMN).isNull()
+        current = stored.where(touched).select(*incoming.columns)
         merged = newest(current.unionByName(incoming), order, keys)
     # Checkpointed: the months about to be replaced are read by the plan, and
     # range partitioning samples its input before the write reads it again.
