@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditval.llm.bytetext import _LOWER, blocks
-from creditval.llm.tables import staged
+from creditval.llm.tables import row_fraction, staged
 
 UNKNOWN = "und"
-#: Labelled rows that the text model learns from, at most, and the fewest for a language to count.
-SAMPLE_ROWS, LEAST_ROWS = 4000, 5
+#: Labelled rows of each language that the text model learns from, about, and the fewest for a language to count.
+SAMPLE_ROWS, LEAST_ROWS = 1000, 5
 _CELLS = 1 << 16
 #: Trigrams overlap, so a text counts as so many independent ones per trigram, and as this many at most.
 _INDEPENDENT, _MOST = 0.2, 60.0
@@ -66,27 +66,62 @@ class TextModel:
         return np.concatenate(out) if out else np.zeros((0, len(self.languages)))
 
 
+def _cell_counts(text: bytes) -> np.ndarray:
+    data = np.frombuffer(text, dtype=np.uint8)
+    return np.bincount(_trigrams(data), minlength=_CELLS) if len(data) > 2 else np.zeros(_CELLS, np.int64)
+
+
+def _model(counts: dict[str, np.ndarray]) -> TextModel:
+    """Naive Bayes from how often each trigram cell occurs in each language."""
+    names = sorted(counts)
+    weights = [np.log((counts[x] + 0.05) / (counts[x] + 0.05).sum()) for x in names]
+    return TextModel((*names, UNKNOWN), np.array([*weights, np.full(_CELLS, -np.log(_CELLS))], dtype=np.float32))
+
+
 def fit_text_model(texts: list[str], languages: list[str]) -> TextModel:
     """Naive Bayes over trigram cells, from labelled texts."""
-    names = sorted(x for x in set(languages) if languages.count(x) >= LEAST_ROWS) or sorted(set(languages))
-    weights = []
-    for name in names:
-        data = np.frombuffer("\n".join(t for t, x in zip(texts, languages, strict=True) if x == name).encode(), dtype=np.uint8)
-        counts = np.bincount(_trigrams(data), minlength=_CELLS) + 0.05 if len(data) > 2 else np.ones(_CELLS)
-        weights.append(np.log(counts / counts.sum()))
-    return TextModel((*names, UNKNOWN), np.array([*weights, np.full(_CELLS, -np.log(_CELLS))], dtype=np.float32))
+    names = [x for x in set(languages) if languages.count(x) >= LEAST_ROWS] or set(languages)
+    return _model({name: _cell_counts("\n".join(t for t, x in zip(texts, languages, strict=True) if x == name).encode()) for name in names})
 
 
 def train_text_model(docs: DataFrame, text: str = "text", declared: str = "lang") -> TextModel:
-    """A model from ``SAMPLE_ROWS`` rows at most that have text and a declared language."""
-    rows = docs.select(F.col(text).alias("t"), primary(F.col(declared)).alias("l")).filter("l is not null and length(t) > 20").limit(SAMPLE_ROWS).collect()
-    return fit_text_model([r["t"] for r in rows], [r["l"] for r in rows])
+    """A model of every language that at least ``LEAST_ROWS`` documents with text declare.
+
+    The languages are counted over all of ``docs``.  Each is learned from about
+    ``SAMPLE_ROWS`` documents, drawn from the whole table whatever its order.  Tasks count the
+    trigrams, so no text is sent to the driver.
+    """
+    rows = docs.select(F.col(text).alias("t"), primary(F.col(declared)).alias("l"), row_fraction(docs).alias("at")).filter("l is not null and length(t) > 20")
+    found = {r["l"]: r["count"] for r in rows.groupBy("l").count().collect()}  # a row for each language
+    found = {x: n for x, n in found.items() if n >= LEAST_ROWS} or found
+    if not found:
+        return _model({})
+    share = F.create_map(*(F.lit(v) for x, n in found.items() for v in (x, SAMPLE_ROWS / n)))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[str, np.ndarray] = {}
+        for batch in batches:
+            texts: dict[str, list[str]] = {}
+            for t, x in zip(batch["t"].to_pylist(), batch["l"].to_pylist(), strict=True):
+                texts.setdefault(x, []).append(t)
+            for x, own in texts.items():
+                counts[x] = counts.get(x, 0) + _cell_counts("\n".join(own).encode())
+        for x, n in counts.items():
+            cells = np.flatnonzero(n)
+            yield pa.RecordBatch.from_arrays([pa.array([x] * len(cells), pa.string()), pa.array(cells, pa.int64()), pa.array(n[cells], pa.int64())], ["l", "cell", "n"])
+
+    drawn = rows.filter(F.col("at") < F.element_at(share, F.col("l"))).select("t", "l")
+    cells = drawn.mapInArrow(count, "l string, cell bigint, n bigint").groupBy("l", "cell").agg(F.sum("n").alias("n")).toArrow().to_pandas()
+    counts = {x: np.zeros(_CELLS, np.int64) for x in found}
+    for x, own in cells.groupby("l"):
+        counts[x][own["cell"]] = own["n"]
+    return _model(counts)
 
 
 def primary(declared: Column) -> Column:
-    """``de`` of ``de-AT`` or ``DE_at``; null if nothing is declared."""
+    """``de`` of ``de-AT`` or ``DE_at``; null if nothing or ``und`` is declared."""
     tag = F.regexp_extract(F.lower(F.trim(declared)), "^[a-z]{2,3}", 0)
-    return F.when(tag != "", tag)
+    return F.when(~tag.isin("", UNKNOWN), tag)
 
 
 def _sums(df: DataFrame, by: list[str], counts: str, n: int) -> DataFrame:
@@ -118,7 +153,8 @@ def identify(docs: DataFrame, model: TextModel, key: str = "doc_id", text: str =
     ``declared`` is a language tag and ``host`` a host name or another name of the source;
     null in either is no evidence.  Returns ``key, language, confidence, text_language,
     declared``, a row for each row of ``docs``.  ``language`` is ``und`` where no
-    language explains the text better than chance, and for null and empty texts.
+    language explains the text better than chance, and for null and empty texts.  A text
+    that no language of the model explains has the declared one if the model lacks that.
     """
     kind, n = docs.schema[key].dataType.simpleString(), len(model.languages)
 
@@ -143,8 +179,9 @@ def identify(docs: DataFrame, model: TextModel, key: str = "doc_id", text: str =
     best = lambda p: F.element_at(names, F.array_position(p, F.array_max(p)).cast("int"))
     no_text = F.array_max("p") - F.array_min("p") < 1e-9
     judged = evidence.join(priors, F.col("host") == F.col("_of_host")).withColumn("joint", joint)
+    unmodelled = (best(F.col("joint")) == UNKNOWN) & F.col("_declared").isNotNull() & ~F.array_contains(names, F.col("_declared"))
     return judged.select(
-        key, F.when(no_text, UNKNOWN).otherwise(best(F.col("joint"))).alias("language"),
+        key, F.when(no_text, UNKNOWN).when(unmodelled, F.col("_declared")).otherwise(best(F.col("joint"))).alias("language"),
         F.when(no_text, 0.0).otherwise(F.array_max("joint") / F.aggregate("joint", F.lit(0.0), lambda a, x: a + x)).alias("confidence"),
         F.when(no_text, UNKNOWN).otherwise(best(F.col("p"))).alias("text_language"), F.col("_declared").alias("declared"),
     )

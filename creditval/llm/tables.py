@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditval.session import new_run_dir
@@ -37,6 +37,13 @@ def staged(df: DataFrame, name: str) -> DataFrame:
         return write_table(df, new_run_dir(df.sparkSession, name))
 
 
+def row_fraction(df: DataFrame) -> Column:
+    """A number from 0 up to 1 that follows from the values of each row: those below a share are a sample of the whole
+    table, the same in any order of rows."""
+    values = [df[f.name] for f in df.schema if "map<" not in f.dataType.simpleString()]  # maps have no hash
+    return F.pmod(F.xxhash64(*values), F.lit(1 << 30)) / float(1 << 30)
+
+
 def partitions(spark: SparkSession) -> int:
     """How many parts a shuffle has in this session; grows with the data by the user's setting."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
