@@ -8,9 +8,12 @@ piece or found vector.
 from __future__ import annotations
 
 import os
+import zlib
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from creditval.llm import decontaminate, jaccard_join, language, main_text, packing, repeats, secret_scan, sharding, topk, url_filter
 from creditval.llm.tables import staged
@@ -31,9 +34,17 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@F.arrow_udf(LongType())
+def ids_crc32(ids: pa.Array) -> pa.Array:
+    """CRC of each row's ids as little-endian 32-bit numbers."""
+    values, borders = ids.values.to_numpy().astype("<i4"), ids.offsets.to_pylist()
+    return pa.array([zlib.crc32(values[a:b]) for a, b in zip(borders[:-1], borders[1:], strict=True)], pa.int64())
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents in sequences of at most 1024 tokens."""
-    return packing.pack_documents(read(spark, data_dir, "documents"), tokenizer_path())
+    """All documents in sequences of at most 1024 tokens, with a digest of each piece's token ids."""
+    packed = packing.pack_documents(read(spark, data_dir, "documents"), tokenizer_path())
+    return packed.select("doc_id", "piece", "start", "length", ids_crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
