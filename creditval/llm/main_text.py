@@ -35,6 +35,9 @@ BOILERPLATE_WORDS = frozenset(
     "header menu nav navbar navigation newsletter notice notices pagination popup promo promoted related replies search share sharing sidebar "
     "skip social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that make a name tell what an element holds or lacks, not what it is: ``with-sidebar``.
+HOLDS = frozenset("with has have no without".split())
+_MAIN = re.compile(r"<main\b", re.I)
 #: Costs: what surrounds the block; half or more link text; each word, up to a limit; cutting between neighbours; between blocks of a parent.
 SURROUNDED, LINKS, WORD, MOST_WORDS, NEIGHBOUR, SIBLING = 6.0, 3.0, 0.05, 40, 0.4, 0.3
 
@@ -52,26 +55,42 @@ class _Open:
     tag: str
     number: int
     cost: float  # above 0: boilerplate, below 0: content
+    by_name: bool = False  # boilerplate only by a word in class, id or role, outside content
     children: int = field(default=0)
 
 
-def _element_cost(tag: str, attributes: str, outer: float) -> float:
-    """What an element adds.  Boilerplate inside content stays boilerplate, and so does content inside boilerplate;
-    a header inside content is the article's own."""
-    if outer > 0:
-        return outer
-    if attributes:
-        for names in _NAMES.findall(attributes):
-            if not BOILERPLATE_WORDS.isdisjoint(x.lower() for x in _PARTS.findall("".join(names))) and tag not in ("html", "body"):
-                return SURROUNDED
-    if tag in BOILERPLATE and not (tag == "header" and outer < 0):
-        return SURROUNDED
-    return -SURROUNDED if tag in CONTENT else outer
+def _named_boilerplate(attributes: str) -> bool:
+    for names in _NAMES.findall(attributes):
+        for name in "".join(names).split():
+            words = {x.lower() for x in _PARTS.findall(name)}
+            if not BOILERPLATE_WORDS.isdisjoint(words) and HOLDS.isdisjoint(words):
+                return True
+    return False
+
+
+def _element_cost(tag: str, attributes: str, outer: _Open, core: str) -> tuple[float, bool]:
+    """The cost within an element, and whether only a name tells that it is boilerplate.
+
+    Boilerplate inside content stays boilerplate, and so does content inside boilerplate elements.  A name is
+    weaker: wrappers of whole pages have names such as ``sidebar-layout``, so the page's ``core`` element
+    inside them is content.  A header inside content is the article's own.
+    """
+    cost = outer.cost
+    if cost > 0:
+        if not (outer.by_name and tag == core):
+            return cost, outer.by_name and tag not in BOILERPLATE
+        cost = 0.0
+    if attributes and tag not in ("html", "body", "main") and _named_boilerplate(attributes):
+        return SURROUNDED, cost == 0
+    if tag in BOILERPLATE and not (tag == "header" and cost < 0):
+        return SURROUNDED, False
+    return (-SURROUNDED if tag in CONTENT else cost), False
 
 
 def blocks_of(page: str) -> list[Block]:
     """The page's blocks of text in page order, white space folded and character references decoded."""
     found: list[Block] = []
+    core = "main" if _MAIN.search(page) else "article"
     open_, number, parts, linked, in_link = [_Open("", 0, 0.0)], 0, [], 0, 0
 
     def close_block() -> None:
@@ -107,7 +126,7 @@ def blocks_of(page: str) -> list[Block]:
             if tag in ("p", "li", "td", "tr", "dt", "dd", "option") and open_[-1].tag == tag:
                 open_.pop()  # these end where the next one begins
             number += 1
-            open_.append(_Open(tag, number, _element_cost(tag, m[4], open_[-1].cost)))
+            open_.append(_Open(tag, number, *_element_cost(tag, m[4], open_[-1], core)))
         else:
             for i in range(len(open_) - 1, 0, -1):
                 if open_[i].tag == tag:
