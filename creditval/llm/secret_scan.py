@@ -4,7 +4,7 @@ Three patterns find secrets by their form: assignments to names such as
 ``password``, access keys that begin with ``AKIA`` and long hexadecimal numbers.
 A fourth kind, ``random``, needs no such form: two character Markov models, one of
 random strings and one of ordinary words and identifiers, are compared by the
-log-likelihood ratio of each long token.
+log-likelihood ratio of each token that is long enough for them to tell apart.
 """
 
 from __future__ import annotations
@@ -23,13 +23,17 @@ KINDS = ("assign", "access", "hex", "random")
 SAMPLE_ROWS = 2000
 #: Random strings that the models learn from.
 SAMPLE_STRINGS = 4000
+#: Token lengths with a threshold of their own; longer tokens have that of the last.
+LENGTHS = range(8, 33)
+#: A threshold lies so many standard deviations above ordinary tokens, and counts if this share of random strings exceeds it.
+DEVIATIONS, FOUND = 6.0, 0.98
 
 _ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 _WORD = re.compile(r"[A-Za-z0-9+/_=-]{4,}")
-_ALPHABETS = ("0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/")
+_IN_TOKEN = np.array([bool(re.match("[A-Za-z0-9+/_=-]", chr(c))) for c in range(128)])
+_ALPHABETS = ("0123456789abcdef", "abcdefghijklmnopqrstuvwxyz0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/")
 
 
 def _codes(text: str) -> np.ndarray:
@@ -38,18 +42,28 @@ def _codes(text: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class RandomnessModel:
-    """Log-likelihood ratio, random against ordinary, of each pair of characters."""
+    """Log-likelihood ratio, random against ordinary, of each pair of characters, and the least mean ratio of a random
+    token by its length: infinite where the models cannot tell."""
 
     ratio: np.ndarray
-    least: float
-
-    def score(self, token: str) -> float:
-        """Mean ratio per character; above 0 if the token is likelier as a random string."""
-        c = _codes(token)
-        return float(self.ratio[c[:-1], c[1:]].mean()) if len(c) > 1 else 0.0
+    least: np.ndarray
+
+    def spans(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and ends of the random tokens in a text."""
+        inside = np.concatenate(([False], _IN_TOKEN[codes], [False]))
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        a, b = edges[::2], edges[1::2]
+        least = self.least[np.minimum(b - a, len(self.least) - 1)]
+        a, b, least = (x[np.isfinite(least)] for x in (a, b, least))
+        if not len(a):
+            return a, b
+        sums = np.concatenate(([0.0], np.cumsum(self.ratio[codes[:-1], codes[1:]])))
+        random = (sums[b - 1] - sums[a]) / (b - a - 1) > least
+        return a[random], b[random]
 
     def is_random(self, token: str) -> bool:
-        return self.score(token) > self.least
+        a, b = self.spans(_codes(token))
+        return len(a) == 1 and b[0] - a[0] == len(token)
 
 
 def _transitions(strings: Iterable[str]) -> np.ndarray:
@@ -60,13 +74,34 @@ def _transitions(strings: Iterable[str]) -> np.ndarray:
     return np.log(counts / counts.sum(1, keepdims=True))
 
 
-def fit_randomness(random_strings: list[str], ordinary: list[str]) -> RandomnessModel:
-    """Fit both models from labelled strings.  The threshold lies where one in 100,000 ordinary characters' pairs
-    would have to go wrong: three standard errors of a 20-character token above the ordinary mean, 0.5 at least."""
-    ratio = _transitions(random_strings) - _transitions(ordinary)
-    scored = RandomnessModel(ratio, 0.0)
-    usual = np.array([scored.score(s) for s in ordinary if len(s) >= 8] or [-1.0])
-    return RandomnessModel(ratio, max(0.5, float(usual.mean() + 3 * usual.std())))
+def _identifiers(words: list[str], rng: np.random.Generator, n: int) -> list[str]:
+    """``n`` strings of ordinary words, joined and written as in identifiers, paths and headings."""
+    out = []
+    for i in range(n):
+        parts = [words[j] for j in rng.integers(0, len(words), 9)]
+        style = (str, str, str.upper, str.capitalize)[i % 4]
+        out.append(("", "_", "-", "/")[i // 4 % 4].join(map(style, parts)))
+    return out
+
+
+def fit_randomness(random_strings: list[str], ordinary: list[str], seed: int = 11) -> RandomnessModel:
+    """Fit both models from four fifths of the labelled strings, and the threshold of each length from the rest."""
+    rng = np.random.default_rng(seed)
+    words = sorted(set(ordinary))
+    rng.shuffle(words)
+    held_words = set(words[::5])
+    learned, held = [w for w in ordinary if w not in held_words] or ordinary, [w for w in ordinary if w in held_words]
+    strings = [s for i, s in enumerate(random_strings) if i % 5] or random_strings
+    ratio = _transitions(strings) - _transitions([*learned, *_identifiers(learned, rng, SAMPLE_STRINGS)])
+    usual, random = _identifiers(held, rng, SAMPLE_STRINGS), random_strings[::5]
+    least = np.full(LENGTHS[-1] + 1, np.inf)
+    for n in reversed(LENGTHS):
+        a, b = (np.array([ratio[c[:-1], c[1:]].mean() for c in (_codes(s[:n]) for s in x if len(s) >= n)] or [0.0]) for x in (usual, random))
+        limit = max(0.0, float(a.mean() + DEVIATIONS * a.std()))
+        if (b > limit).mean() < FOUND:
+            break  # shorter tokens tell even less
+        least[n] = limit
+    return RandomnessModel(ratio, least)
 
 
 def train_randomness(docs: DataFrame, text: str = "text", seed: int = 11) -> RandomnessModel:
@@ -99,11 +134,10 @@ def known_secrets(text: str) -> Iterator[tuple[str, int, int]]:
 
 
 def random_tokens(text: str, model: RandomnessModel) -> Iterator[tuple[str, int, int]]:
-    """Long tokens with letters and at least two digits that the models call random."""
-    for m in _TOKEN.finditer(text):
-        token = m.group()
-        if sum(c.isdigit() for c in token) >= 2 and not token.isdigit() and model.is_random(token):
-            yield "random", m.start(), m.end()
+    """Tokens with letters that the models call random."""
+    for a, b in zip(*(x.tolist() for x in model.spans(_codes(text))), strict=True):
+        if any(c.isalpha() for c in text[a:b]):
+            yield "random", a, b
 
 
 def find_secrets(docs: DataFrame, model: RandomnessModel, key: str = "doc_id", text: str = "text") -> DataFrame:
