@@ -18,9 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditval.llm.tables import row_fraction
+
 KINDS = ("assign", "access", "hex", "random")
-#: Rows of the corpus that the models learn ordinary words from, at most.
-SAMPLE_ROWS = 2000
+#: Rows of the corpus that the models learn ordinary words from, about, and the words of each, at most.
+SAMPLE_ROWS, SAMPLE_WORDS = 2000, 400
 #: Random strings that the models learn from.
 SAMPLE_STRINGS = 4000
 #: Token lengths with a threshold of their own; longer tokens have that of the last.
@@ -105,15 +107,17 @@ def fit_randomness(random_strings: list[str], ordinary: list[str], seed: int = 1
 
 
 def train_randomness(docs: DataFrame, text: str = "text", seed: int = 11) -> RandomnessModel:
-    """Models from a sample: words of at most ``SAMPLE_ROWS`` documents without a secret of known form are labelled
-    ordinary, their found secrets and ``SAMPLE_STRINGS`` generated strings random."""
-    rows = docs.select(F.col(text).alias("t")).filter(F.length("t") > 0).limit(SAMPLE_ROWS).collect()
+    """Models from a sample: words of about ``SAMPLE_ROWS`` documents without a secret of known form, drawn from the
+    whole table whatever its order, and from all of each text, are labelled ordinary, their found secrets and ``SAMPLE_STRINGS`` generated strings random."""
+    texts = docs.select(F.col(text).alias("t"), row_fraction(docs).alias("at")).filter(F.length("t") > 0)
+    rows = texts.filter(F.col("at") < SAMPLE_ROWS / max(1, texts.count())).select("t").collect()
     rng, ordinary, random_strings = np.random.default_rng(seed), [], []
     for (t,) in rows:
         found = list(known_secrets(t))
         random_strings += [t[a:b] for kind, a, b in found if kind != "assign"]
         if not found:
-            ordinary += [w for w in _WORD.findall(t[:20_000]) if sum(c.isdigit() for c in w) < 4][:400]  # a sample of words
+            own = [w for w in _WORD.findall(t) if sum(c.isdigit() for c in w) < 4]
+            ordinary += own[:: -(-len(own) // SAMPLE_WORDS) or 1]
     for i in range(SAMPLE_STRINGS):
         alphabet = _ALPHABETS[i % len(_ALPHABETS)]
         random_strings.append("".join(alphabet[j] for j in rng.integers(0, len(alphabet), 32)))
