@@ -50,7 +50,7 @@ class ByteBpe:
         special = {t["content"]: t["id"] for t in parsed.get("added_tokens", [])}
         ranks = {bytes(byte_of[c] for c in token): i for token, i in parsed["model"]["vocab"].items() if token not in special}
         self._encoding = tiktoken.Encoding("byte-bpe", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-        self._special = list(special)
+        self.special = list(special)
         self._line_feed = ranks[b"\n"]
         self._forget()
 
@@ -61,6 +61,15 @@ class ByteBpe:
     def encode(self, text: str) -> np.ndarray:
         return np.array(self._encoding.encode(text, allowed_special="all"), dtype=np.uint32)
 
+    def decode(self, ids: np.ndarray) -> str:
+        """The text that the ids stand for."""
+        return self._encoding.decode_bytes(ids.tolist()).decode()
+
+    @property
+    def size(self) -> int:
+        """Number of ids: they run from 0 up to this."""
+        return self._encoding.n_vocab
+
     def _learn(self, missing: list[bytes]) -> None:
         """Store the ids of new pre-tokens.  Line feeds part them in one call: only white space can join with these."""
         texts = [x.decode() for x in missing]
@@ -82,7 +91,7 @@ class ByteBpe:
         """The ids of each row; null counts as empty."""
         for _, data, offsets in blocks(column):
             text = data.tobytes()
-            odd = any(s.encode() in text for s in self._special)
+            odd = any(s.encode() in text for s in self.special)
             chars = np.frombuffer(text.decode().encode("utf-32-le"), dtype=np.uint32)
             if odd or (len(chars) and chars.max() >= _TABLE_END):
                 for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
@@ -102,7 +111,7 @@ class ByteBpe:
         before = np.concatenate((kind[:1], kind[:-1]))
         space = kind == _SPACE
         blank_before = np.zeros(len(chars), dtype=bool)
-        blank_before[1:] = chars[:-1] == 32
+        blank_before[1:] = (chars[:-1] == 32) & ~opens[1:-1]
         last_space = space & ~opens[1:]
         last_space[:-1] &= ~space[1:]
         starts = np.where(space, (before != _SPACE) | last_space, (before != kind) & ~blank_before) | opens[:-1]

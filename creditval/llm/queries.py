@@ -15,11 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from creditval.llm import decontaminate, jaccard_join, language, main_text, packing, repeats, secret_scan, sharding, topk, url_filter
+from creditval.llm import (
+    clustering, decontaminate, jaccard_join, language, lexical, main_text, packing, repeats, secret_scan, sharding, topk, url_filter,
+)
 from creditval.llm.tables import staged
 
 SHARDS = 40
 NEIGHBOURS, QUERY_EVERY = 5, 50
+DIMENSIONS, CLUSTERS, ROUNDS, FIRST_CENTROIDS = 64, 40, 5, 2
+BEST_DOCUMENTS = 10
 URL_RULES = [
     url_filter.Rule("allow", "org/"), url_filter.Rule("block", "example.org/es/"), url_filter.Rule("block", "example.org/en/1"),
     url_filter.Rule("allow", "com/fr/"), url_filter.Rule("block", "com/de/"),
@@ -113,3 +117,19 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items that documents hold, word for word or nearly so."""
     return decontaminate.find_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding of 64 numbers among 40, after five rounds of k-means, and how tight the clusters are."""
+    vectors = read(spark, data_dir, "embeddings").filter(F.size("embedding") == DIMENSIONS).select("vec_id", topk.scaled("embedding", 256).alias("vector"))
+    found = clustering.cluster_vectors(vectors, CLUSTERS, ROUNDS, seed=FIRST_CENTROIDS)
+    about = found.centroids.select(
+        "cluster", F.col("inertia").alias("cluster_inertia"), F.lit(found.inertia).cast("long").alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    return found.members.join(F.broadcast(about), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by weighted words."""
+    return lexical.rank_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), BEST_DOCUMENTS)
