@@ -8,7 +8,7 @@ configures.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 
 @dataclass(frozen=True)
@@ -20,6 +20,9 @@ class Columns:
     obs_date: str = "obs_date"
     cohort: str = "cohort_quarter"
     segment: str = "segment"
+    industry: str = "industry"
+    region: str = "region"
+    rating_grade: str = "rating_grade"
     pd: str = "predicted_pd"
     default: str = "default_12m"
     lgd_predicted: str = "predicted_lgd"
@@ -36,6 +39,11 @@ class Columns:
         """Natural key of a portfolio observation."""
         return (self.facility_id, self.obs_date)
 
+    @property
+    def other_names(self) -> dict[str, str]:
+        """The columns that are not named as by default, by their default name."""
+        return {f.default: getattr(self, f.name) for f in fields(self) if getattr(self, f.name) != f.default}
+
 
 @dataclass(frozen=True)
 class Thresholds:

@@ -62,16 +62,15 @@ def approx_auc_table(df: DataFrame, score: str = "predicted_pd", target: str = "
     if not g:
         out = approx_auc_table(df.withColumn("_all", F.lit(0)), score, target, ["_all"], tolerance, thresholds)
         return out.drop("_all")
-    is_pos = F.col(target) == 1
-    s = F.col(score).cast("double")
-    used = df.where(F.col(score).isNotNull() & F.col(target).isNotNull()).select(
-        *g, s.alias("_s"), is_pos.alias("_is_pos"), grid_cell(s).alias("_cell")
-    )
+    # Rows that are not usable have neither score nor class: they only keep their group.
+    usable = F.col(score).isNotNull() & F.col(target).isNotNull()
+    s = F.when(usable, F.col(score).cast("double"))
+    used = df.select(*g, s.alias("_s"), F.when(usable, F.col(target) == 1).alias("_is_pos"), grid_cell(s).alias("_cell"))
     class_counts = [
-        F.sum(F.when(F.col("_is_pos"), 1).otherwise(0)).cast("long").alias("_pos"),
-        F.sum(F.when(F.col("_is_pos"), 0).otherwise(1)).cast("long").alias("_neg"),
+        F.count_if("_is_pos").alias("_pos"),
+        F.count_if(~F.col("_is_pos")).alias("_neg"),
         F.sum(F.when(F.col("_is_pos"), F.col("_s")).otherwise(0.0)).alias("_spos"),
-        F.sum(F.when(F.col("_is_pos"), 0.0).otherwise(F.col("_s"))).alias("_sneg"),
+        F.sum(F.when(~F.col("_is_pos"), F.col("_s")).otherwise(0.0)).alias("_sneg"),
     ]
     checkpoint_root(df.sparkSession)
     cells = used.groupBy(*g, "_cell").agg(*class_counts, F.min("_s").alias("_key")).checkpoint(eager=True)
@@ -111,6 +110,8 @@ def approx_auc_overall_and_segments(df: DataFrame, segment: str = "segment", sco
     )
     stacked = df.select(score, target, F.inline(scopes)).where(F.col("_segment").isNotNull())
     out = approx_auc_table(stacked, score, target, ["_scope", "_segment"], tolerance, thresholds)
+    whole = df.sparkSession.createDataFrame([(0, "OVERALL")], "_scope int, _segment string")  # has its row even if df is empty
+    out = out.join(whole, ["_scope", "_segment"], "full").fillna(0, ["n_obs", "n_defaults"]).fillna("N/A", ["rag_status"])
     return out.select(F.col("_segment").alias("segment"), *AUC_COLUMNS)
 
 

@@ -57,7 +57,7 @@ def auc_table(
 
 def auc_from_histogram(hist: DataFrame, group_cols: Sequence[str], key: str,
                        thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """AUC per group from a score histogram.
+    """AUC per group from a score histogram, with the mean score.
 
     ``hist`` has one row per (group, ``key``) with ``_pos`` and ``_neg``
     counts and ``_spos`` and ``_sneg``, the score sums of each class (they
@@ -88,6 +88,7 @@ def auc_from_histogram(hist: DataFrame, group_cols: Sequence[str], key: str,
         p.alias("n_defaults"),
         raw.alias("auc_raw"),
         oriented.alias("auc"),
+        F.try_divide(F.col("_spos") + F.col("_sneg"), p + q).alias("mean_score"),
     ).withColumn("gini", F.lit(2.0) * F.col("auc") - F.lit(1.0))
     return out.withColumn("rag_status", rag_status("auc", thresholds.auc_green, thresholds.auc_amber, HIGHER))
 

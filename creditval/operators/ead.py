@@ -20,6 +20,9 @@ from creditval.functions.labels import normalize_text
 from creditval.functions.stats import PEARSON_HELPERS, pearson, pearson_from_moments, safe_ratio
 
 
+CCF_ACCURACY = ("n_defaults", "predicted_ccf", "realized_ccf", "bias", "mae", "correlation", "rag_status")
+
+
 def ccf_population(
     df: DataFrame,
     default_col: str = "default_12m",
@@ -62,18 +65,36 @@ def _ccf_means(predicted_ccf: str) -> list:
     ]
 
 
-def ccf_accuracy(pop: DataFrame, predicted_ccf: str = "predicted_ccf",
-                 thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Bias, MAE, correlation and grade of the CCF over the population."""
+def _ccf_errors(predicted_ccf: str) -> list:
     both = F.col(predicted_ccf).isNotNull() & F.col("realized_ccf").isNotNull()
     diff = F.when(both, F.col("realized_ccf") - F.col(predicted_ccf))
-    a = pop.agg(*_ccf_means(predicted_ccf), (F.avg(F.abs(diff)) * 100.0).alias("mae"), *pearson(predicted_ccf, "realized_ccf"))
+    return [(F.avg(F.abs(diff)) * 100.0).alias("mae"), *pearson(predicted_ccf, "realized_ccf")]
+
+
+def _ead_means() -> list:
+    return [F.avg("ead_predicted").alias("avg_ead_predicted"), F.avg("ead_realized").alias("avg_ead_realized")]
+
+
+def _graded(a: DataFrame, thresholds: Thresholds) -> DataFrame:
     out = a.withColumn("bias", F.col("realized_ccf") - F.col("predicted_ccf"))
     out = out.withColumn("correlation", pearson_from_moments()).drop(*PEARSON_HELPERS)
-    out = out.withColumn(
+    return out.withColumn(
         "rag_status", rag_status(F.col("bias") / 100.0, thresholds.ccf_bias_green, thresholds.ccf_bias_amber, ABSOLUTE)
     )
-    return out.select("n_defaults", "predicted_ccf", "realized_ccf", "bias", "mae", "correlation", "rag_status")
+
+
+def ccf_accuracy(pop: DataFrame, predicted_ccf: str = "predicted_ccf",
+                 thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Bias, MAE, correlation and grade of the CCF over the population."""
+    return _graded(pop.agg(*_ccf_means(predicted_ccf), *_ccf_errors(predicted_ccf)), thresholds).select(*CCF_ACCURACY)
+
+
+def ead_ccf_accuracy(pop: DataFrame, group_cols: Sequence[str], predicted_ccf: str = "predicted_ccf",
+                     thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """The accuracy of CCF and EAD per group, in one pass."""
+    a = pop.groupBy(*group_cols).agg(*_ccf_means(predicted_ccf), *_ccf_errors(predicted_ccf), *_ead_means())
+    out = _graded(a, thresholds).withColumn("ead_ratio", safe_ratio("avg_ead_realized", "avg_ead_predicted"))
+    return out.select(*group_cols, *CCF_ACCURACY, "avg_ead_predicted", "avg_ead_realized", "ead_ratio")
 
 
 def ccf_by_segment(pop: DataFrame, segment: str = "segment", predicted_ccf: str = "predicted_ccf") -> DataFrame:
@@ -86,8 +107,7 @@ def ead_accuracy(pop: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """Mean predicted and realized EAD, in currency units, and their ratio."""
     a = pop.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("n_defaults"),
-        F.avg("ead_predicted").alias("avg_ead_predicted"),
-        F.avg("ead_realized").alias("avg_ead_realized"),
+        *_ead_means(),
     )
     return a.withColumns(
         {

@@ -16,10 +16,10 @@ def pd_logistic_fit(df: DataFrame, pd_col: str = "predicted_pd", default_col: st
     ``P(default) = 1 / (1 + exp(-(intercept + slope * pd)))``, the
     log-likelihood at the fit and the concordance of the fitted model (the
     AUC oriented by the sign of the slope).  Rows with a null PD or default
-    are left out."""
+    are left out; without any other the counts are 0 and the fit is null."""
     used = df.where(F.col(pd_col).isNotNull() & F.col(default_col).isNotNull())
-    fit = logistic_fit(score_histogram(used, pd_col, default_col)).withColumn("_k", F.lit(0))
-    auc = auc_table(used, pd_col, default_col).select(F.lit(0).alias("_k"), "auc_raw")
+    fit = logistic_fit(score_histogram(used, pd_col, default_col)).select(F.lit(0).alias("_k"), "a", "b", "log_likelihood")
+    auc = auc_table(used, pd_col, default_col).select(F.lit(0).alias("_k"), "n_obs", "n_defaults", "auc_raw")
     b = F.col("b")
     concordance = (
         F.when(b.isNull(), F.lit(None).cast("double"))
@@ -27,9 +27,9 @@ def pd_logistic_fit(df: DataFrame, pd_col: str = "predicted_pd", default_col: st
         .when(b < 0, F.lit(1.0) - F.col("auc_raw"))
         .otherwise(F.lit(0.5))
     )
-    return fit.join(auc, "_k", "left").select(
+    return auc.join(fit, "_k", "left").select(
         "n_obs",
-        F.col("n_pos").alias("n_defaults"),
+        "n_defaults",
         F.col("a").alias("intercept"),
         F.col("b").alias("slope"),
         "log_likelihood",

@@ -155,11 +155,13 @@ def psi_summary(
     binning: str = "base",
     k: int = 10,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    groups: DataFrame | None = None,
 ) -> DataFrame:
     """Per (group, comparison period): PSI rounded to 4 places, grade and reading.
 
     A group whose base has fewer than ``min_psi_base`` rows gives the single
-    row ``('N/A', NULL, 'N/A', 'Insufficient base data')``.
+    row ``('N/A', NULL, 'N/A', 'Insufficient base data')``.  ``groups`` lists the
+    distinct groups if some may have no row in ``split``; they get that row too.
     """
     g = list(group_cols)
     detail = psi_detail(split, value_col, g, binning, k, thresholds)
@@ -172,6 +174,8 @@ def psi_summary(
     )
     if g:
         base_n = split.groupBy(*g).agg(F.count_if(F.col("population") == BASE).alias("_base_n"))
+        if groups is not None:
+            base_n = null_safe_join(groups, base_n, g, "left").fillna(0, ["_base_n"])
         short = base_n.where(F.col("_base_n") < thresholds.min_psi_base).select(*g, F.inline(F.array(guard)))
         return s.unionByName(short)
     base_n = split.where(F.col("population") == BASE).count()

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -51,6 +52,27 @@ RULE_TABLES: dict[str, tuple[tuple[int, str], ...]] = {
 }
 
 
+@dataclass(frozen=True)
+class Wording:
+    """What findings call the columns of the portfolio.
+
+    ``keys`` are the columns that should be unique, ``other_names`` the caller's names by the default
+    ones where they differ.
+    """
+
+    keys: Sequence[str] = ("facility_id", "obs_date")
+    other_names: Mapping[str, str] = field(default_factory=dict)
+
+    def column(self, name: Column) -> Column:
+        out = name
+        for default, other in self.other_names.items():
+            out = F.when(name == default, other).otherwise(out)
+        return out
+
+    def key(self) -> str:
+        return " ".join(self.other_names.get(k, k) for k in self.keys)
+
+
 def _fmt(c: Column, digits: int) -> Column:
     """``c`` with ``digits`` decimals, rounded half away from zero first."""
     return F.format_string(f"%.{digits}f", F.round(c, digits))
@@ -68,9 +90,12 @@ def _finding(
     rag: Column,
     text: Column,
     recommendation: str,
+    place: Column | None = None,
 ) -> list[Column]:
+    """The columns of a finding; findings of a rule go by ``place``, by default the segment."""
     return [
         F.lit(rule).alias("_rule"),
+        (segment if place is None else place).cast("string").alias("_place"),
         F.lit(module).alias("module"),
         F.lit(test_name).alias("test_name"),
         segment.cast("string").alias("segment"),
@@ -88,7 +113,7 @@ def _overall() -> Column:
     return F.lit("OVERALL")
 
 
-def rule_sample_size(t: DataFrame, th: Thresholds, keys: Sequence[str]) -> DataFrame:
+def rule_sample_size(t: DataFrame, th: Thresholds, wording: Wording) -> DataFrame:
     n = F.col("n_records")
     return t.where(n < th.min_records).select(*_finding(
         1, DATA_QUALITY, "Sample Size", _overall(), F.lit(2), "N_Records", n, th.min_records, F.lit("RED"),
@@ -96,26 +121,26 @@ def rule_sample_size(t: DataFrame, th: Thresholds, keys: Sequence[str]) -> DataF
         "Pool additional cohorts"))
 
 
-def rule_missing(t: DataFrame, th: Thresholds, keys: Sequence[str]) -> DataFrame:
+def rule_missing(t: DataFrame, th: Thresholds, wording: Wording) -> DataFrame:
     pct = F.col("pct_missing")
-    high = pct > th.missing_red_pct
+    high, name = pct > th.missing_red_pct, wording.column(F.col("variable"))
     return t.where(pct > th.missing_fail_pct).select(*_finding(
-        2, DATA_QUALITY, "Missing Values", F.col("variable"), F.when(high, 2).otherwise(3), "Missing_Pct",
+        2, DATA_QUALITY, "Missing Values", name, F.when(high, 2).otherwise(3), "Missing_Pct",
         F.round(pct, 2), th.missing_fail_pct, F.when(high, "RED").otherwise("AMBER"),
-        F.concat(F.lit("Variable "), F.col("variable"), F.lit(" has "), _fmt(pct, 1), F.lit("% missing")),
-        "Review data sourcing"))
+        F.concat(F.lit("Variable "), name, F.lit(" has "), _fmt(pct, 1), F.lit("% missing")),
+        "Review data sourcing", F.col("variable")))
 
 
-def rule_duplicates(t: DataFrame, th: Thresholds, keys: Sequence[str]) -> DataFrame:
+def rule_duplicates(t: DataFrame, th: Thresholds, wording: Wording) -> DataFrame:
     pct = F.col("dupe_pct")
     return t.where(F.col("n_dupes") > 0).select(*_finding(
         3, DATA_QUALITY, "Duplicates", _overall(), F.when(pct > th.duplicate_high_pct, 2).otherwise(4), "Duplicate_Pct",
         pct, 0.0, F.when(pct > th.duplicate_fail_pct, "AMBER").otherwise("GREEN"),
-        F.concat(F.col("n_dupes").cast("string"), F.lit(" duplicates on keys " + " ".join(keys))),
+        F.concat(F.col("n_dupes").cast("string"), F.lit(" duplicates on keys " + wording.key())),
         "Review deduplication logic"))
 
 
-def rule_pd_range(t: DataFrame, th: Thresholds, keys: Sequence[str]) -> DataFrame:
+def rule_pd_range(t: DataFrame, th: Thresholds, wording: Wording) -> DataFrame:
     n = F.col("n_violations")
     return t.where(n > 0).select(*_finding(
         4, DATA_QUALITY, "PD Range Check", _overall(), F.lit(2), "PD_Violations", n, 0.0, F.lit("RED"),
@@ -126,21 +151,21 @@ def _breached(rag: Column) -> Column:
     return rag.isin("RED", "AMBER")
 
 
-def rule_overall_auc(t: DataFrame, th: Thresholds, keys: Sequence[str]) -> DataFrame:
+def rule_overall_auc(t: DataFrame, th: Thresholds, wording: Wording) -> DataFrame:
     rag = F.col("rag_status")
     return t.where(_breached(rag)).select(*_finding(
         5, PD, "Overall AUC", _overall(), rag_to_severity(rag), "AUC", F.round("auc", 4), th.auc_green, rag,
         F.concat(F.lit("AUC="), _fmt(F.col("auc"), 4), F.lit(" ("), rag, F.lit(")")), "Monitor or recalibrate"))
 
 
-def rule_segment_auc(t: DataFrame, th: Thresholds, keys: Sequence[str]) -> DataFrame:
+def rule_segment_auc(t: DataFrame, th: Thresholds, wording: Wording) -> DataFrame:
     return t.where(F.col("rag_status") == "RED").select(*_finding(
         6, PD, "Segment AUC", F.col("segment"), F.lit(2), "AUC", F.round("auc", 4), th.auc_amber, F.lit("RED"),
         F.concat(F.lit("Segment "), F.col("segment"), F.lit(" AUC="), _fmt(F.col("auc"), 4), F.lit(" is RED")),
         "Investigate segment model performance"))
 
 
-def rule_calibration(t: DataFrame, th: Thresholds, keys: Sequence[str]) -> DataFrame:
+def rule_calibration(t: DataFrame, th: Thresholds, wording: Wording) -> DataFrame:
     rag = F.col("rag_status")
     return t.where(_breached(rag)).select(*_finding(
         7, PD, "Calibration Bias", _overall(), rag_to_severity(rag), "Bias_Pct", F.round("bias_pct", 4),
@@ -149,7 +174,7 @@ def rule_calibration(t: DataFrame, th: Thresholds, keys: Sequence[str]) -> DataF
         "Consider PD scaling adjustment"))
 
 
-def rule_psi(t: DataFrame, th: Thresholds, keys: Sequence[str]) -> DataFrame:
+def rule_psi(t: DataFrame, th: Thresholds, wording: Wording) -> DataFrame:
     rag = F.col("rag_status")
     return t.where(_breached(rag)).select(*_finding(
         8, PD, "PSI Score Stability", F.col("period"), rag_to_severity(rag), "PSI", F.round("psi", 4), th.psi_green, rag,
@@ -157,7 +182,7 @@ def rule_psi(t: DataFrame, th: Thresholds, keys: Sequence[str]) -> DataFrame:
         "Investigate population changes"))
 
 
-def rule_lgd(t: DataFrame, th: Thresholds, keys: Sequence[str]) -> DataFrame:
+def rule_lgd(t: DataFrame, th: Thresholds, wording: Wording) -> DataFrame:
     rag = F.col("rag_status")
     return t.where(_breached(rag)).select(*_finding(
         9, LGD, "LGD Accuracy", _overall(), rag_to_severity(rag), "LGD_Bias", F.round("bias", 4), th.lgd_bias_green * 100.0,
@@ -165,7 +190,7 @@ def rule_lgd(t: DataFrame, th: Thresholds, keys: Sequence[str]) -> DataFrame:
         "Review LGD estimation methodology"))
 
 
-def rule_ccf(t: DataFrame, th: Thresholds, keys: Sequence[str]) -> DataFrame:
+def rule_ccf(t: DataFrame, th: Thresholds, wording: Wording) -> DataFrame:
     rag = F.col("rag_status")
     return t.where(_breached(rag)).select(*_finding(
         10, EAD_CCF, "CCF Accuracy", _overall(), rag_to_severity(rag), "CCF_Bias", F.round("bias", 4),
@@ -173,7 +198,10 @@ def rule_ccf(t: DataFrame, th: Thresholds, keys: Sequence[str]) -> DataFrame:
         "Review CCF estimation methodology"))
 
 
-RULES: dict[int, Callable[[DataFrame, Thresholds, Sequence[str]], DataFrame]] = {
+#: The result tables that findings are made of.
+FINDING_TABLES = tuple(table for rules in RULE_TABLES.values() for _, table in rules)
+
+RULES: dict[int, Callable[[DataFrame, Thresholds, Wording], DataFrame]] = {
     1: rule_sample_size,
     2: rule_missing,
     3: rule_duplicates,
@@ -193,19 +221,20 @@ def findings_log(
     as_of: dt.date,
     modules: Sequence[str] = (DATA_QUALITY, PD, LGD, EAD_CCF),
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
-    duplicate_keys: Sequence[str] = ("facility_id", "obs_date"),
+    wording: Wording = Wording(),
 ) -> DataFrame:
     """Apply the finding rules of ``modules`` to the result tables they read.
 
     ``results`` maps result names (such as ``auc_overall``) to their tables;
     a rule whose table is absent is skipped.  The findings are numbered over
-    the rows returned, so a single module's log is numbered on its own.
+    the rows returned, so a single module's log is numbered on its own.  The
+    numbers do not depend on what ``wording`` calls the columns.
     """
     parts = []
     for module in modules:
         for rule, table in RULE_TABLES.get(module, ()):
             if table in results:
-                parts.append(RULES[rule](results[table], thresholds, duplicate_keys))
+                parts.append(RULES[rule](results[table], thresholds, wording))
     if not parts:
         return spark.createDataFrame([], FINDINGS_SCHEMA)
     allf = parts[0]
@@ -213,7 +242,7 @@ def findings_log(
         allf = allf.unionByName(p)
     # The log holds a handful of rows per rule, so numbering them in one
     # window partition is bounded by the number of rules and segments.
-    order = Window.orderBy("_rule", F.col("segment").asc_nulls_first())
+    order = Window.orderBy("_rule", F.col("_place").asc_nulls_first())
     numbered = allf.withColumn("finding_id", F.format_string("F%03d", F.row_number().over(order)))
     numbered = numbered.withColumn("finding_date", F.lit(as_of).cast("date"))
     return numbered.select(*FINDING_COLUMNS)

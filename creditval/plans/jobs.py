@@ -9,6 +9,8 @@ quality checks run on the portfolio as delivered.
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,13 +31,17 @@ from creditval.operators import calibration as cal
 from creditval.operators import discrimination as disc
 from creditval.operators import ead, lgd, quality, stability
 from creditval.operators import approximate as approx
-from creditval.operators import fits
+from creditval.operators import challenger, fits, grades, losses, slices
 from creditval.operators import overrides as ovr
 from creditval.operators.metric_grades import graded_metrics
 from creditval.operators.ranking import rank_groups as _rank_groups
+from creditval.plans.findings import FINDING_TABLES
+from creditval.plans.follow_up import follow_up, known_at, remediation_plan
+from creditval.plans.metrics_history import metrics_history
 from creditval.plans.reports import report_pack as _report_pack
 from creditval.plans.runs import ALL_MODULES, ValidationRun, run_summary, run_validation
 from creditval.session import new_run_dir, work_root
+from creditval.sources.history import version_history
 from creditval.sources.overrides import conform_overrides, effective_overrides
 from creditval.sources.portfolio import (
     EXTRACT_TABLE,
@@ -48,14 +54,9 @@ from creditval.sources.portfolio import (
     validation_base,
 )
 from creditval.sources import extract as ext
-from creditval.sources.sinks import (
-    export_result_frame,
-    export_table as _export_table,
-    publish_and_read,
-    publish_table,
-    write_table,
-)
+from creditval.sources.sinks import export_result_frame, export_table as _export_table, write_table
 from creditval.sources.store import merge_into_store
+from creditval.sources.swap import append_table, replace_table
 from creditval.streaming import monitors as mon
 
 KEYS = ["facility_id", "obs_date"]
@@ -233,9 +234,9 @@ def psi_summary_independent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def psi_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """PSI per segment and year, each segment anchored on its own base."""
-    split = _split(spark, data_dir, ["segment", "predicted_pd"]).withColumn("segment", normalize_text("segment"))
-    split = split.where(F.col("segment").isNotNull())
-    return stability.psi_summary(split, group_cols=["segment"], binning="base").select(
+    cur = _current_checkpointed(spark, data_dir, ["segment", "predicted_pd"]).withColumn("segment", normalize_text("segment"))
+    cur = cur.where(F.col("segment").isNotNull())
+    return stability.psi_summary(stability.period_split(cur), group_cols=["segment"], groups=cur.select("segment").distinct()).select(
         "segment", "period", "psi", "rag_status", "interpretation"
     )
 
@@ -245,10 +246,10 @@ def psi_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     industry, region, rating grade), each value anchored on its own 2021
     base; one pass over the stacked values, values with a small base get the
     guard row."""
-    split = _split(spark, data_dir, ["predicted_pd", *DIMENSIONS])
-    stacked = disc.dimension_values(split.select("population", "period", "predicted_pd", *DIMENSIONS), DIMENSIONS)
-    stacked = stacked.where(F.col("value").isNotNull())
-    return stability.psi_summary(stacked, group_cols=["dimension", "value"], binning="base").select(
+    cur = _current_checkpointed(spark, data_dir, ["predicted_pd", *DIMENSIONS])
+    stacked = disc.dimension_values(cur, DIMENSIONS).where(F.col("value").isNotNull())
+    values = ["dimension", "value"]
+    return stability.psi_summary(stability.period_split(stacked), group_cols=values, groups=stacked.select(*values).distinct()).select(
         "dimension", "value", "period", "psi", "rag_status", "interpretation"
     )
 
@@ -260,7 +261,8 @@ def csi_by_characteristic(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.struct(F.lit(c).alias("characteristic"), F.col(c).cast("double").alias("_value")) for c in CSI_CHARACTERISTICS]
     )
     long = split.select("population", "period", F.inline(cells))
-    s = stability.psi_summary(long, "_value", group_cols=["characteristic"], binning="base")
+    names = spark.createDataFrame([(c,) for c in CSI_CHARACTERISTICS], "characteristic string")
+    s = stability.psi_summary(long, "_value", group_cols=["characteristic"], groups=names)
     return s.select("characteristic", "period", F.col("psi").alias("csi"), "rag_status")
 
 
@@ -292,6 +294,52 @@ def override_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     return ovr.override_direction(_matched(spark, data_dir))
 
 
+def override_effect_on_pd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discrimination and calibration of the PDs before and after overrides."""
+    return ovr.override_effect(_matched(spark, data_dir))
+
+
+def pd_challenger_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's PDs of 2024 against a challenger trained on the years before 2023."""
+    return challenger.challenger_benchmark(_current_checkpointed(spark, data_dir, ["predicted_pd", "default_12m", *DIMENSIONS]))
+
+
+def calibration_weak_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The widest parts of the portfolio whose observed default rate is far from the average PD."""
+    return slices.calibration_weak_spots(_current(spark, data_dir, ["predicted_pd", "default_12m", *DIMENSIONS]))
+
+
+def expected_loss_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected against realized credit loss per segment and year."""
+    columns = ["segment", "predicted_pd", "default_12m", "predicted_lgd", "realized_lgd", *CCF_COLUMNS[2:]]
+    return losses.expected_loss_backtest(_current(spark, data_dir, columns))
+
+
+def portfolio_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each portfolio record, its validity period and what changed."""
+    return version_history(read_portfolio(spark, data_dir))
+
+
+def validation_metrics_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline metrics at every past quarter end, on the data known by then."""
+    return metrics_history(read_portfolio(spark, data_dir))
+
+
+# ---------------------------------------------------------------- rating grades
+
+
+def rating_migration_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves of facilities between rating grades from one year to the next."""
+    rows = read_portfolio(spark, data_dir).select(*KEYS, "loaded_at", "rating_grade")
+    # Dealt by facility alone, the rows stay where they are for all further steps.
+    return grades.rating_migration(current_portfolio(rows.repartition("facility_id"), ["rating_grade"]))
+
+
+def long_run_default_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rating grade's average PD against its mean yearly default rate."""
+    return grades.long_run_default_rate(_current(spark, data_dir, ["rating_grade", "predicted_pd", "default_12m"]))
+
+
 # ---------------------------------------------------------------- LGD
 
 LGD_COLUMNS = ["segment", "default_12m", "predicted_lgd", "realized_lgd", "recovery_months"]
@@ -387,6 +435,12 @@ def ead_accuracy_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return ead.ead_accuracy(pop, ["segment"])
 
 
+def ead_ccf_accuracy_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of CCF and EAD for every value of each segmentation column."""
+    pop = ead.ccf_population(_current(spark, data_dir, list(dict.fromkeys([*CCF_COLUMNS, *DIMENSIONS]))))
+    return ead.ead_ccf_accuracy(disc.dimension_values(pop, DIMENSIONS), ["dimension", "value"])
+
+
 # ---------------------------------------------------------------- data quality
 
 
@@ -429,11 +483,15 @@ def dq_range_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def findings_log_path(spark: SparkSession) -> str:
-    """The shared findings log, a published table that full runs replace and
-    module runs append to (read it with ``read_published``)."""
+    """The shared findings log, a table that full runs replace and module runs append to."""
     return f"{work_root(spark)}/validation/findings_log"
 
 
+def reports_path(spark: SparkSession) -> str:
+    """The shared folder of the report pack; each run replaces the sheets it has."""
+    return f"{work_root(spark)}/reports"
+
+
 def _run(spark: SparkSession, data_dir: str, name: str, modules=ALL_MODULES, as_of=None,
          columns: Columns = DEFAULT_COLUMNS) -> ValidationRun:
     overrides = _overrides(spark, data_dir) if "PD" in [m.upper() for m in modules] else None
@@ -448,10 +506,39 @@ def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def validation_findings(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Findings of a full run; replaces the shared findings log."""
     run = _run(spark, data_dir, "validation_findings", as_of=as_of)
-    publish_table(run.findings, findings_log_path(spark), replace=True)
+    replace_table(run.findings, findings_log_path(spark))
     return run.findings
 
 
+def validate_portfolio(spark: SparkSession, portfolio: DataFrame, override_log: DataFrame | None, columns: Columns = DEFAULT_COLUMNS,
+                       as_of=None) -> DataFrame:
+    """Findings of a full run on any portfolio, whose ``columns`` may have other names.
+
+    Writes the result tables and replaces the shared findings log.
+    """
+    run = run_validation(spark, portfolio, override_log, new_run_dir(spark, "validate_portfolio"), as_of=as_of, columns=columns)
+    replace_table(run.findings, findings_log_path(spark))
+    return run.findings
+
+
+def _findings_only(spark: SparkSession, portfolio: DataFrame, as_of: dt.date) -> DataFrame:
+    """The findings on ``portfolio``, computing no other result and logging nothing."""
+    return run_validation(spark, portfolio, None, new_run_dir(spark, "findings"), as_of=as_of, only=FINDING_TABLES).findings
+
+
+def findings_remediation_plan(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
+    """Severity level, timeline and due date of every finding."""
+    return remediation_plan(_findings_only(spark, read_portfolio(spark, data_dir), as_of), as_of)
+
+
+def findings_follow_up(spark: SparkSession, data_dir: str, previous_date: dt.date = dt.date(2024, 12, 31),
+                       current_date: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
+    """Which findings are new, open or resolved between two dates, each judged on what had been loaded by then."""
+    portfolio = read_portfolio(spark, data_dir)
+    previous, current = (_findings_only(spark, known_at(portfolio, date), date) for date in (previous_date, current_date))
+    return follow_up(previous, current)
+
+
 def executive_summary(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Headline metrics and finding counts of a full run."""
     return run_summary(spark, _run(spark, data_dir, "executive_summary", as_of=as_of))
@@ -459,7 +546,7 @@ def executive_summary(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
 
 def _module_run(spark: SparkSession, data_dir: str, module: str, as_of=None) -> DataFrame:
     run = _run(spark, data_dir, f"{module.lower()}_module_run", [module], as_of)
-    publish_table(run.findings, findings_log_path(spark), replace=False)
+    append_table(run.findings, findings_log_path(spark))
     return run.findings
 
 
@@ -487,30 +574,39 @@ def full_validation_run(spark: SparkSession, data_dir: str, modules=ALL_MODULES,
                         columns: Columns = DEFAULT_COLUMNS) -> DataFrame:
     """All batteries, the findings log and the report pack; returns the manifest."""
     run = _run(spark, data_dir, "full_validation_run", modules, as_of, columns)
-    publish_table(run.findings, findings_log_path(spark), replace=True)
-    return _report_pack(spark, run.tables, f"{run.run_dir}/reports")
+    replace_table(run.findings, findings_log_path(spark))
+    return _report_pack(spark, run.tables, reports_path(spark))
 
 
 def report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 17 result sheets of a full run as seven reports; returns the manifest."""
     run = _run(spark, data_dir, "report_pack")
-    return _report_pack(spark, run.tables, f"{run.run_dir}/reports")
+    return _report_pack(spark, run.tables, reports_path(spark))
 
 
 def export_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the portfolio summary as a table in the folder of this run."""
-    res = _export_table(portfolio_summary(spark, data_dir), f"{new_run_dir(spark, 'export_table')}/portfolio_summary")
+    """Export the portfolio summary to the shared folder, in place of the earlier copy."""
+    res = _export_table(portfolio_summary(spark, data_dir), f"{work_root(spark)}/exports/portfolio_summary")
     return export_result_frame(spark, res)
 
 
 def validation_base_build(spark: SparkSession, data_dir: str, cutoff: str = "2020-01-01") -> DataFrame:
-    """The deduplicated validation base, published as the new current copy."""
-    base = validation_base(read_portfolio(spark, data_dir), cutoff)
-    return publish_and_read(base, f"{work_root(spark)}/tables/validation_base")
+    """The deduplicated validation base, written in place of the earlier copy."""
+    return _replaced(validation_base(read_portfolio(spark, data_dir), cutoff), "validation_base")
+
+
+def _replaced(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as the shared table ``name``, read back."""
+    folder = f"{work_root(df.sparkSession)}/tables/{name}"
+    replace_table(df, folder)
+    return df.sparkSession.read.parquet(folder)
 
 
 # ---------------------------------------------------------------- deliveries
 
+VERSION_COLUMNS = ("updated_at", "origin", "record_no")
+
+
 def version_order() -> list:
     """Newest version first: later time, then a delivery over the portfolio,
     then the larger delivery record number."""
@@ -519,6 +615,8 @@ def version_order() -> list:
         F.when(F.col("origin") == "extract", 1).otherwise(0).desc(),
         F.col("record_no").desc(),
     ]
+
+
 BASE_FIELDS = [n for n, _ in PORTFOLIO_FIELDS]
 
 
@@ -526,16 +624,19 @@ def _validated_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return ext.validate_extract(read_table(spark, data_dir, EXTRACT_TABLE))
 
 
+def _parsed_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed and validated delivery, written once: filters on it would otherwise repeat the parsing expressions."""
+    return write_table(_validated_extract(spark, data_dir), new_run_dir(spark, "extract_validated"))
+
+
 def portfolio_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, validated delivery rows; rejected lines go to a quarantine table.
 
-    Both tables are published below the shared work folder as the new
-    current copies, in place of the previous delivery's.
+    Both tables replace the previous delivery's below the shared work folder.
     """
-    validated = write_table(_validated_extract(spark, data_dir), new_run_dir(spark, "extract_validated"))
-    root = work_root(spark)
-    publish_table(ext.quarantine(validated), f"{root}/tables/portfolio_extract_quarantine")
-    return publish_and_read(ext.typed_rows(validated), f"{root}/tables/portfolio_extract_typed")
+    validated = _parsed_extract(spark, data_dir)
+    _replaced(ext.quarantine(validated), "portfolio_extract_quarantine")
+    return _replaced(ext.typed_rows(validated), "portfolio_extract_typed")
 
 
 def extract_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -545,7 +646,7 @@ def extract_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portfolio quality checks on a validated delivery, before merging it."""
-    rows = write_table(ext.typed_rows(_validated_extract(spark, data_dir)), new_run_dir(spark, "extract_typed"))
+    rows = ext.typed_rows(_parsed_extract(spark, data_dir))
     columns = [c if c != "loaded_at" else "received_at" for c in quality_missing_columns()]
     return quality.dq_report(
         quality.dq_missing_values(rows, columns),
@@ -582,17 +683,42 @@ def extract_versions(typed: DataFrame) -> DataFrame:
     )
 
 
-def portfolio_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the stored base from the current portfolio, then merge the validated
-    delivery into it in place; each key keeps its newest version."""
-    store = f"{new_run_dir(spark, 'portfolio_upsert')}/validation_base"
+def stored_base_path(spark: SparkSession, data_dir: str) -> str:
+    """The stored base of a data folder.  It outlives the runs that merge into it."""
+    return f"{work_root(spark)}/bases/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def _merged_base(spark: SparkSession, data_dir: str, typed: DataFrame) -> DataFrame:
+    """The stored base with the newest version of each key in the portfolio and the delivery ``typed``."""
+    store = stored_base_path(spark, data_dir)
     cur = _current(spark, data_dir, [c for c in BASE_FIELDS if c not in KEYS] + ["loaded_at"])
-    merge_into_store(spark, store, portfolio_versions(cur), version_order())
-    typed = ext.typed_rows(_validated_extract(spark, data_dir))
-    merged = merge_into_store(spark, store, extract_versions(typed), version_order())
+    for versions in (portfolio_versions(cur), extract_versions(typed)):
+        merged = merge_into_store(spark, store, versions, version_order(), VERSION_COLUMNS)
     return merged.select(*BASE_FIELDS, "updated_at", "origin")
 
 
+def portfolio_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the portfolio and the validated delivery into the stored base in place;
+    each key keeps its newest version, and what the base holds already is not written again."""
+    return _merged_base(spark, data_dir, ext.typed_rows(_parsed_extract(spark, data_dir)))
+
+
+def delivery_validation_cycle(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The reporting cycle: check a delivery, merge it into the stored base, validate the models on that base.
+
+    Quality findings are about the delivery and never stop the cycle.  Bad lines go to the quarantine table;
+    the report pack and the findings log are replaced.  A repeated run gives the same findings and leaves the base
+    as it is.
+    """
+    typed = portfolio_extract_ingest(spark, data_dir)
+    base = _merged_base(spark, data_dir, typed)
+    run = run_validation(spark, typed, _overrides(spark, data_dir), new_run_dir(spark, "delivery_validation_cycle"), as_of=as_of,
+                         columns=Columns(loaded_at="received_at"), current=base)
+    replace_table(run.findings, findings_log_path(spark))
+    _report_pack(spark, run.tables, reports_path(spark))
+    return run.findings
+
+
 # ---------------------------------------------------------------- streams
 
 

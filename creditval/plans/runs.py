@@ -11,7 +11,7 @@ lost executor costs at most the step it was running.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from creditval.config import (
     DEFAULT_COLUMNS,
     DEFAULT_THRESHOLDS,
-    LOAD_FIELDS,
     PORTFOLIO_FIELDS,
     Columns,
     Thresholds,
@@ -29,7 +28,7 @@ from creditval.operators import calibration as cal
 from creditval.operators import discrimination as disc
 from creditval.operators import ead, lgd, quality, stability
 from creditval.operators import overrides as ovr
-from creditval.plans.findings import DATA_QUALITY, EAD_CCF, LGD, PD, findings_log
+from creditval.plans.findings import DATA_QUALITY, EAD_CCF, LGD, PD, Wording, findings_log
 from creditval.plans.summary import executive_summary
 from creditval.sources.overrides import effective_overrides
 from creditval.sources.portfolio import bind_columns, current_portfolio
@@ -84,69 +83,73 @@ def run_validation(
     base_year: int = 2021,
     duplicate_keys: Sequence[str] = ("facility_id", "obs_date"),
     columns: Columns = DEFAULT_COLUMNS,
+    current: DataFrame | None = None,
+    only: Sequence[str] | None = None,
 ) -> ValidationRun:
     """Run the chosen batteries on one delivered portfolio.
 
     Data quality runs first, on the portfolio as delivered; its failures
-    never stop the run.  The model batteries run on the current portfolio.
+    never stop the run.  The model batteries run on the current portfolio, or on
+    the table ``current`` if the base to validate is stored already.
     ``columns`` names the portfolio's columns where they differ from the
-    default; results use the default names.
+    default; result tables use the default names, findings the caller's.
+    ``only`` limits the run to some result tables.
     """
     portfolio = bind_columns(portfolio, columns)
     mods = _normalize_modules(modules)
     run = ValidationRun(run_dir=run_dir.rstrip("/"), as_of=as_of or latest_load_date(portfolio))
 
-    def keep(name: str, df: DataFrame) -> DataFrame:
-        run.tables[name] = write_table(df, f"{run.run_dir}/tables/{name}")
-        return run.tables[name]
+    def keep(name: str, result: Callable[..., DataFrame], *args, **options) -> None:
+        if only is None or name in only:
+            run.tables[name] = write_table(result(*args, **options), f"{run.run_dir}/tables/{name}")
 
     if DQ in mods:
-        keep("dq_record_summary", quality.dq_record_summary(portfolio, thresholds=thresholds))
-        keep("dq_missing_values", quality.dq_missing_values(portfolio, thresholds=thresholds))
-        keep("dq_duplicates", quality.dq_duplicates(portfolio, duplicate_keys, thresholds))
-        keep("dq_outliers", quality.dq_outliers(portfolio, thresholds=thresholds))
-        keep("dq_range_checks", quality.dq_range_checks(portfolio, thresholds=thresholds))
-        keep("dq_report", quality.dq_report(
-            run.tables["dq_missing_values"], run.tables["dq_duplicates"], run.tables["dq_outliers"],
-            run.tables["dq_range_checks"], duplicate_keys, thresholds.iqr_multiplier,
-        ))
-
-    model_mods = [m for m in mods if m != DQ]
-    if model_mods:
-        fields = [n for n, _ in PORTFOLIO_FIELDS + LOAD_FIELDS[:1] if n not in ("facility_id", "obs_date")]
-        cur = write_table(current_portfolio(portfolio, fields), f"{run.run_dir}/current_portfolio")
+        keep("dq_record_summary", quality.dq_record_summary, portfolio, thresholds=thresholds)
+        keep("dq_missing_values", quality.dq_missing_values, portfolio, thresholds=thresholds)
+        keep("dq_duplicates", quality.dq_duplicates, portfolio, duplicate_keys, thresholds)
+        keep("dq_outliers", quality.dq_outliers, portfolio, thresholds=thresholds)
+        keep("dq_range_checks", quality.dq_range_checks, portfolio, thresholds=thresholds)
+        if "dq_outliers" in run.tables:
+            keep("dq_report", quality.dq_report, run.tables["dq_missing_values"], run.tables["dq_duplicates"], run.tables["dq_outliers"],
+                 run.tables["dq_range_checks"], duplicate_keys, thresholds.iqr_multiplier)
+
+    if mods != [DQ]:
+        cur = current
+        if cur is None:
+            names = [n for n, _ in PORTFOLIO_FIELDS if n not in ("facility_id", "obs_date")]
+            cur = write_table(current_portfolio(portfolio, names), f"{run.run_dir}/current_portfolio")
 
         if "PD" in mods:
-            keep("auc_overall", disc.auc_overall(cur, thresholds=thresholds))
-            keep("auc_by_segment", disc.auc_by_segment(cur, thresholds=thresholds))
-            keep("calibration_deciles", cal.calibration_deciles(cur))
-            keep("calibration_overall", cal.calibration_overall(cur, thresholds=thresholds))
-            keep("calibration_by_segment", cal.calibration_by_segment(cur))
-            split = stability.period_split(cur, base_year=base_year)
-            keep("psi_summary", stability.psi_summary(split, thresholds=thresholds))
+            keep("auc_overall", disc.auc_overall, cur, thresholds=thresholds)
+            keep("auc_by_segment", disc.auc_by_segment, cur, thresholds=thresholds)
+            keep("calibration_deciles", cal.calibration_deciles, cur)
+            keep("calibration_overall", cal.calibration_overall, cur, thresholds=thresholds)
+            keep("calibration_by_segment", cal.calibration_by_segment, cur)
+            keep("psi_summary", stability.psi_summary, stability.period_split(cur, base_year=base_year), thresholds=thresholds)
             if override_log is not None:
                 matched = ovr.with_overrides(cur, effective_overrides(override_log))
-                keep("override_summary", ovr.override_summary(matched))
-                keep("override_direction", ovr.override_direction(matched))
+                keep("override_summary", ovr.override_summary, matched)
+                keep("override_direction", ovr.override_direction, matched)
 
         if "LGD" in mods:
             pop = lgd.lgd_population(cur)
-            keep("lgd_accuracy_overall", lgd.lgd_accuracy(pop, thresholds=thresholds))
-            keep("lgd_accuracy_by_segment", lgd.lgd_by_segment(pop))
-            keep("lgd_backtest_horizon", lgd.lgd_backtest_horizon(pop))
-            keep("lgd_by_year", lgd.lgd_by_year(pop))
-            keep("lgd_stress_test", lgd.lgd_stress_test(pop))
+            keep("lgd_accuracy_overall", lgd.lgd_accuracy, pop, thresholds=thresholds)
+            keep("lgd_accuracy_by_segment", lgd.lgd_by_segment, pop)
+            keep("lgd_backtest_horizon", lgd.lgd_backtest_horizon, pop)
+            keep("lgd_by_year", lgd.lgd_by_year, pop)
+            keep("lgd_stress_test", lgd.lgd_stress_test, pop)
 
         if "EAD_CCF" in mods:
             pop = ead.ccf_population(cur, thresholds=thresholds)
-            keep("ccf_accuracy", ead.ccf_accuracy(pop, thresholds=thresholds))
-            keep("ccf_by_segment", ead.ccf_by_segment(pop))
-            keep("ead_accuracy", ead.ead_accuracy(pop))
+            keep("ccf_accuracy", ead.ccf_accuracy, pop, thresholds=thresholds)
+            keep("ccf_by_segment", ead.ccf_by_segment, pop)
+            keep("ead_accuracy", ead.ead_accuracy, pop)
 
-    findings = findings_log(
-        spark, run.tables, run.as_of, [FINDING_MODULES[m] for m in mods], thresholds, duplicate_keys
+    wording = Wording(duplicate_keys, columns.other_names)
+    run.findings = write_table(
+        findings_log(spark, run.tables, run.as_of, [FINDING_MODULES[m] for m in mods], thresholds, wording), f"{run.run_dir}/tables/validation_findings"
     )
-    run.findings = keep("validation_findings", findings)
+    run.tables["validation_findings"] = run.findings
     return run
 
 

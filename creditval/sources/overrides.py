@@ -20,7 +20,7 @@ def effective_overrides(log: DataFrame) -> DataFrame:
     """One row per (facility_id, obs_date) with an effective override: the
     winning decision's ``override_id, pd_model, pd_final, decided_at`` (latest
     ``decided_at``, ties by larger ``override_id``)."""
-    approved = log.where((normalize_text("decision") == "APPROVED") & F.col("pd_final").isNotNull())
+    approved = log.where((normalize_text("decision") == "APPROVED") & ~F.isnan(F.coalesce("pd_final", F.lit(float("nan")))))
     return latest_per_key(
         approved.select(*KEYS, "override_id", "pd_model", "pd_final", "decided_at"),
         KEYS,

@@ -1,34 +1,23 @@
 """Writing result tables.
 
-Nothing here deletes earlier output.  An export is a plain table in a new
-folder.  A table that later runs "replace" (the findings log, the validation
-base) is published as versions:
-every write goes to a new folder ``<table>/version=<UTC time>-<R|A>-<id>``,
-``R`` for a write that replaces the table and ``A`` for one that appends to
-it.  :func:`read_published` returns the current copy: the latest replacing
-version and every append after it.  Old versions stay until the owner of
-the folder removes them.
-
-An absent or empty table is not exported, with a warning.
+An export replaces the earlier copy in its folder; an absent or empty table is not exported,
+with a warning.  Tables of a single run are written to new folders.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
 import logging
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from creditval.sources.swap import replace_table
+
 LOG = logging.getLogger("creditval")
 
 WRITTEN = "written"
 SKIPPED = "skipped"
-VERSION_COLUMN = "version"
-REPLACE = "R"
-APPEND = "A"
 
 EXPORT_SCHEMA = T.StructType([T.StructField("n_rows", T.LongType()), T.StructField("status", T.StringType())])
 
@@ -40,68 +29,16 @@ class ExportResult:
     status: str
 
 
-def new_version(kind: str = REPLACE) -> str:
-    """A version name that sorts by write time: UTC time, kind, random id."""
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    return f"{stamp}-{kind}-{uuid.uuid4().hex[:8]}"
-
-
-def publish_table(df: DataFrame, folder: str, replace: bool = True, fmt: str = "parquet") -> str:
-    """Write ``df`` as a new version of the table in ``folder``; returns the
-    version's path.  The write fails rather than touch an existing path."""
-    path = f"{folder.rstrip('/')}/{VERSION_COLUMN}={new_version(REPLACE if replace else APPEND)}"
-    df.write.mode("errorifexists").format(fmt).save(path)
-    return path
-
-
-def _file_system(spark: SparkSession, folder: str):
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    return jvm, root, root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def published_versions(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the version folders of a published table, oldest first,
-    from one listing of the folder (no data files are opened)."""
-    _, root, fs = _file_system(spark, folder)
-    if not fs.exists(root):
-        return []
-    prefix = f"{VERSION_COLUMN}="
-    names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
-    return sorted(n[len(prefix):] for n in names if n.startswith(prefix))
-
-
-def read_published(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
-    """The current copy of a published table: its latest complete replacing
-    version and the complete appends written after it.  A version whose
-    write did not finish (no ``_SUCCESS`` marker) is ignored; only the
-    current versions are checked and read."""
-    jvm, _, fs = _file_system(spark, folder)
-    base = folder.rstrip("/")
-    current = []
-    for v in reversed(published_versions(spark, folder)):
-        path = f"{base}/{VERSION_COLUMN}={v}"
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")):
-            continue
-        current.append(path)
-        if f"-{REPLACE}-" in v:
-            break
-    if not current:
-        raise FileNotFoundError(f"no published table at {folder}")
-    return spark.read.format(fmt).load(current[::-1])
-
-
 def export_table(df: DataFrame | None, path: str, fmt: str = "parquet") -> ExportResult:
-    """Write ``df`` to the new folder ``path``, which then reads back as the
-    same rows and columns; skip it with a warning when it is absent or empty.
-    The write fails if ``path`` exists."""
+    """Write ``df`` to the folder ``path`` in place of an earlier export, so that the folder reads back as
+    the same rows and columns; skip it with a warning when it is absent or empty."""
     if df is None:
         LOG.warning("skipping export to %s: table is absent", path)
         return ExportResult(path, 0, SKIPPED)
     if df.isEmpty():
         LOG.warning("skipping export to %s: table is empty", path)
         return ExportResult(path, 0, SKIPPED)
-    df.write.mode("errorifexists").format(fmt).save(path)
+    replace_table(df, path, fmt)
     return ExportResult(path, df.sparkSession.read.schema(df.schema).format(fmt).load(path).count(), WRITTEN)
 
 
@@ -123,7 +60,3 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
-
-def publish_and_read(df: DataFrame, folder: str, replace: bool = True) -> DataFrame:
-    """Publish ``df`` as a new version in ``folder`` and return that version read back."""
-    return df.sparkSession.read.parquet(publish_table(df, folder, replace))

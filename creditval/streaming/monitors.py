@@ -8,8 +8,7 @@ Each job reads a table as a file stream and handles every micro-batch with
    key, so re-applying a batch after a restart changes nothing;
 2. the monitor groups the batch touched (observation quarters, load days,
    decision months) are recomputed from those stored partitions and merged
-   into a small monitor table, published as a new version per update (read
-   it with :func:`read_monitor`).
+   into a small monitor table, which each update replaces.
 
 Progress is checkpointed by the stream in ``<run>/checkpoint``; stopping and
 restarting from it resumes with the next unprocessed files.  The final
@@ -28,8 +27,8 @@ from pyspark.sql import types as T
 from creditval.config import DEFAULT_THRESHOLDS, Thresholds
 from creditval.functions.labels import cohort_quarter, nan_to_null, normalize_text, utc_date
 from creditval.operators import lgd, stability
-from creditval.sources.sinks import publish_table, published_versions, read_published
-from creditval.sources.store import PARTITION_COLUMN, merge_into_store, read_store
+from creditval.sources.store import PARTS, PARTITION_COLUMN, merge_into_store
+from creditval.sources.swap import Files, replace_table
 
 PORTFOLIO_KEYS = ("facility_id", "obs_date")
 
@@ -75,36 +74,34 @@ def _replace_small(spark: SparkSession, path: str, fresh: DataFrame, keys: Seque
         if drop_keys is not None:
             gone = gone.unionByName(drop_keys.select(*keys))
         merged = old.join(gone.distinct(), list(keys), "left_anti").unionByName(fresh)
-    # Each update is published as a new version; earlier versions are kept.
-    publish_table(merged.checkpoint(eager=True).coalesce(1), path)  # a row per period
+    replace_table(merged.coalesce(1), path)  # a row per period
 
 
 def read_monitor(spark: SparkSession, path: str) -> DataFrame | None:
     """The current monitor table, or None before the first update."""
-    if not published_versions(spark, path):
-        return None
-    return read_published(spark, path)
+    return spark.read.parquet(path) if Files(spark, path).exists(path) else None
 
 
 # ---------------------------------------------------------------- validation base
 
 
-def latest_loaded(order_col: str = "loaded_at") -> list[Column]:
-    return [F.col(order_col).desc()]
+def latest_loaded(order_col: str = "loaded_at") -> tuple[list[Column], list[str]]:
+    """The order of versions by load time, and the column it needs."""
+    return [F.col(order_col).desc()], [order_col]
 
 
 def ingest_batch(spark: SparkSession, store: str) -> Callable[[DataFrame, int], None]:
     """Upsert a batch of delivered portfolio rows into the stored base."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_into_store(spark, store, batch, latest_loaded())
+        merge_into_store(spark, store, batch, *latest_loaded())
 
     return handle
 
 
 def stream_base(spark: SparkSession, store: str) -> DataFrame:
-    """The stored base without its partition column."""
-    return spark.read.parquet(store).drop(PARTITION_COLUMN)
+    """The stored base without its partition columns."""
+    return spark.read.parquet(store).drop(*PARTS)
 
 
 # ---------------------------------------------------------------- calibration per quarter
@@ -135,7 +132,7 @@ def calibration_batch(spark: SparkSession, store: str, monitor: str) -> Callable
         quarters = [r[0] for r in slim.select(cohort_quarter("obs_date")).distinct().collect() if r[0]]
         if not quarters:
             return
-        base = merge_into_store(spark, store, slim, latest_loaded())
+        base = merge_into_store(spark, store, slim, *latest_loaded())
         touched = base.where(F.col(PARTITION_COLUMN).isin(_quarter_months(quarters)))
         _replace_small(spark, monitor, calibration_by_quarter(touched), ["cohort_quarter"])
 
@@ -154,9 +151,9 @@ def lgd_batch(spark: SparkSession, store: str, monitor: str) -> Callable[[DataFr
         years = [r[0] for r in slim.select(F.year("obs_date")).distinct().collect() if r[0] is not None]
         if not years:
             return
-        base = merge_into_store(spark, store, slim, latest_loaded())
+        base = merge_into_store(spark, store, slim, *latest_loaded())
         months = [f"{y}-{m:02d}" for y in years for m in range(1, 13)]
-        touched = nan_to_null(base.where(F.col(PARTITION_COLUMN).isin(months)).drop(PARTITION_COLUMN))
+        touched = nan_to_null(base.where(F.col(PARTITION_COLUMN).isin(months)).drop(*PARTS))
         fresh = lgd.lgd_by_year(lgd.lgd_population(touched))
         # A year whose defaults all lost their realized LGD drops out.
         stale = spark.createDataFrame([(int(y),) for y in years], "year int")
@@ -187,12 +184,12 @@ def psi_batch(spark: SparkSession, store: str, monitor: str, base_year: int = 20
         months = [r[0] for r in slim.select(F.date_format("obs_date", "yyyy-MM")).distinct().collect() if r[0]]
         if not months:
             return
-        stored = merge_into_store(spark, store, slim, latest_loaded())
+        stored = merge_into_store(spark, store, slim, *latest_loaded())
         base_touched = any(m.startswith(f"{base_year}-") for m in months)
         later = sorted({m for m in months if m[:4].isdigit() and int(m[:4]) > base_year})
         if not base_touched and not later:
             base_touched = True  # only older rows so far: publish what the whole store gives, if only the guard row
-        split = stability.period_split(nan_to_null(stored.drop(PARTITION_COLUMN)), base_year=base_year,
+        split = stability.period_split(nan_to_null(stored.drop(*PARTS)), base_year=base_year,
                                        period=stability.quarter_period)
         if not base_touched:
             quarters = sorted({cohort_quarter_of_month(m) for m in later})
@@ -230,7 +227,7 @@ def dq_batch(spark: SparkSession, run_dir: str, thresholds: Thresholds = DEFAULT
             .partitionBy("batch_id").parquet(f"{run_dir}/batch_counts")
         )
         firsts = batch.select(*PORTFOLIO_KEYS, F.col("loaded_at").alias("first_loaded_at"))
-        merge_into_store(spark, f"{run_dir}/first_seen", firsts, [F.col("first_loaded_at").asc()])
+        merge_into_store(spark, f"{run_dir}/first_seen", firsts, [F.col("first_loaded_at").asc()], ["first_loaded_at"])
 
     return handle
 
@@ -274,7 +271,7 @@ def override_batch(spark: SparkSession, store: str, monitor: str) -> Callable[[D
         months = [r[0] for r in batch.select(F.date_format(utc_date("decided_at"), "yyyy-MM")).distinct().collect() if r[0]]
         if not months:
             return
-        stored = merge_into_store(spark, store, batch, [F.col("decided_at").desc()], date_col="decided_at",
+        stored = merge_into_store(spark, store, batch, [F.col("decided_at").desc()], ["decided_at"], date_col="decided_at",
                                   keys=("override_id",))
         touched = stored.where(F.col(PARTITION_COLUMN).isin(months))
         _replace_small(spark, monitor, override_monthly(touched), ["decision_month", "decision"])

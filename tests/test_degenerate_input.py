@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from creditval.functions.labels import utc_date
-from creditval.operators import discrimination, quality
+from creditval.operators import approximate, discrimination, fits, quality, stability
 from creditval.operators.ranking import assign_bins
 from creditval.sources.extract import PARSERS
 
@@ -52,3 +52,23 @@ def test_utc_date_ignores_the_session_time_zone(spark):
         assert moment.select(utc_date("t")).first()[0] == dt.date(2023, 11, 15)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_groups_without_any_base_row_say_so(spark):
+    split = spark.createDataFrame([("SME", "comparison", "2022", 0.1)], "segment string, population string, period string, predicted_pd double")
+    groups = spark.createDataFrame([("SME",), ("RETAIL",)], "segment string")
+    found = stability.psi_summary(split, group_cols=["segment"], groups=groups).collect()
+    assert sorted(tuple(r) for r in found) == [(s, "N/A", None, "N/A", stability.INSUFFICIENT) for s in ("RETAIL", "SME")]
+
+
+def test_approximate_auc_keeps_segments_without_outcomes(spark):
+    loans = spark.createDataFrame([("SME", 0.1, 0), ("SME", 0.2, 1), ("RETAIL", 0.1, None)], LOANS)
+    got = {r["segment"]: (r["n_obs"], r["n_defaults"], r["auc"], r["rag_status"]) for r in approximate.approx_auc_overall_and_segments(loans).collect()}
+    assert got == {"OVERALL": (2, 1, 1.0, "GREEN"), "SME": (2, 1, 1.0, "GREEN"), "RETAIL": (0, 0, None, "N/A")}
+    nothing = approximate.approx_auc_overall_and_segments(loans.limit(0)).collect()
+    assert [(r["segment"], r["n_obs"], r["rag_status"]) for r in nothing] == [("OVERALL", 0, "N/A")]
+
+
+def test_logistic_fit_without_outcomes(spark):
+    row = fits.pd_logistic_fit(spark.createDataFrame([("SME", 0.1, None)], LOANS)).first()
+    assert tuple(row) == (0, 0, None, None, None, None)

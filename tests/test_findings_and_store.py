@@ -57,9 +57,9 @@ def test_merging_the_same_rows_again_changes_nothing(spark):
     base = spark.createDataFrame([(1, january, 0.1, 1), (2, february, 0.2, 1), (3, None, 0.3, 1)], schema)
     updates = spark.createDataFrame([(1, january, 0.5, 2), (4, january, 0.4, 2), (2, february, 0.9, 0), (5, None, 0.6, 2)], schema)
     store, order = f"{tempfile.mkdtemp(prefix='store-')}/base", [F.col("updated_at").desc()]
-    merge_into_store(spark, store, base, order)
+    merge_into_store(spark, store, base, order, ["updated_at"])
     for _ in range(2):
-        merged = merge_into_store(spark, store, updates, order)
+        merged = merge_into_store(spark, store, updates, order, ["updated_at"])
         assert sorted((r.facility_id, r.pd) for r in merged.collect()) == [(1, 0.5), (2, 0.2), (3, 0.3), (4, 0.4), (5, 0.6)]
 
 
