@@ -4,11 +4,12 @@ Every byte goes that is covered by a string of ``length`` bytes which also start
 elsewhere.  A suffix array of the whole corpus would show such strings side by side;
 this job builds it in blocks and only where it matters:
 
-1. Difference cover.  Positions whose number modulo 273 is in a set of 17 are the cover
-   sample: for any two suffixes there is an offset below 273 at which both are in it.  So
-   if two strings of 400 bytes are equal, so are two sampled strings of 128 bytes inside
+1. Difference cover.  Positions whose number modulo 91 is in a set of 10 are the cover
+   sample: for any two suffixes there is an offset below 91 at which both are in it.  So
+   if two strings of 400 bytes are equal, so are two sampled strings of 310 bytes inside
    them.  The samples are ranked by hash, bucket by bucket; a suffix without a repeated
-   sample in reach cannot be repeated, and is never sorted.
+   sample in reach cannot be repeated, and is never sorted.  Copies of a whole text do not
+   make its samples repeated, and only texts with repeated samples are shuffled.
 2. Buckets.  The other suffixes are dealt into buckets by the hash of their first 400
    bytes and sorted one bucket at a time.  Neighbours with equal hashes are repeats.
 
@@ -30,10 +31,12 @@ from creditval.llm.bytetext import RangeHashes, blocks, column_bytes
 from creditval.llm.exchange import packed, schema, unpacked
 from creditval.llm.tables import partitions, staged
 
-PERIOD = 273
-#: A perfect difference set: every number below 273 is the difference, modulo 273, of two members.
-COVER = np.array([1, 2, 4, 8, 16, 32, 64, 91, 117, 128, 137, 182, 195, 205, 234, 239, 256])
+PERIOD = 91
+#: A perfect difference set: every number below 91 is the difference, modulo 91, of two members.
+COVER = np.array([0, 1, 3, 9, 27, 49, 56, 61, 77, 81])
 _IN_COVER = np.isin(np.arange(PERIOD), COVER)
+#: Up to so many ids of texts with repeated samples are sent to all tasks; more are joined by a shuffle.
+BROADCAST_TEXTS = 1_000_000
 #: Positions are kept as 16-bit numbers within segments of this length.
 _SEGMENT = 1 << 16
 
@@ -64,6 +67,17 @@ def _repeated(values: np.ndarray) -> np.ndarray:
     return out
 
 
+def _shared(values: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Whether each value occurs with more than one owner."""
+    order = np.argsort(values)
+    first = np.flatnonzero(np.concatenate(([True], values[order][1:] != values[order][:-1])))[: len(values)]
+    out = np.zeros(len(values), dtype=bool)
+    if len(values):
+        several = np.minimum.reduceat(owner[order], first) != np.maximum.reduceat(owner[order], first)
+        out[order] = np.repeat(several, np.diff(np.append(first, len(values))))
+    return out
+
+
 def _witnesses(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which values a task knows to be repeated, and which to send on: one of each."""
     known = _repeated(values)
@@ -103,8 +117,9 @@ def _bucket(parts: int, value: str, kind: type, owners: dict[str, type], kept: d
         if (known := _known(table, parts)) is not None:
             return known.select(["part", "counts", *owners, *kept])
         owner = np.repeat(np.arange(sum(len(x.as_buffer()) for x in table["counts"]) // 4, dtype=np.int32), unpacked(table, "counts", np.uint32))
-        again = _repeated(unpacked(table, value, kind))
         columns = {n: unpacked(table, n, k) for n, k in owners.items()}
+        # Tasks know what a text repeats itself; copies of it come with the same owner.
+        again = _shared(unpacked(table, value, kind), columns["owners"][owner])
         home = (columns["owners"].astype(np.uint64) % np.uint64(parts)).astype(np.int64)
         out = packed(home[owner[again]], owner[again], columns, {n: unpacked(table, n, k)[again] for n, k in kept.items()})
         return pa.Table.from_batches([out]) if out else _none(*owners, *kept)
@@ -208,7 +223,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     Returns ``key, n_bytes, n_removed, n_spans, kept_sha256``, a row for each row of
     ``docs``, and with ``with_text`` also ``kept``, the remaining bytes.  Strings are judged on
     the input, so all copies of a string go.  Null texts count as empty.  ``length`` must
-    exceed 273; shorter documents stay as they are.
+    exceed 91; shorter documents stay as they are.
     """
     if length <= PERIOD:
         raise ValueError(f"length must exceed {PERIOD}")
@@ -218,11 +233,12 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     about = rows.select("_key", "text_id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2(F.col("text").cast("binary"), 256).alias("sha"))
     long_texts = rows.select("text_id", "text").filter(F.octet_length("text") >= length)
 
-    once = long_texts.dropDuplicates(["text_id"])
     samples = long_texts.mapInArrow(_once_each(_samples(parts, length)), schema("owners", "samples"))
     flagged = samples.groupBy("part").applyInArrow(_bucket(parts, "samples", np.uint32, {"owners": np.int64}, {"samples": np.uint32}), schema("owners", "samples"))
-    flagged = flagged.groupBy("part").applyInArrow(_by_text("samples", np.uint32, False), "text_id bigint, found binary")
-    suspects = staged(once.join(flagged, "text_id"), "texts-with-repeats")
+    flagged = staged(flagged.groupBy("part").applyInArrow(_by_text("samples", np.uint32, False), "text_id bigint, found binary"), "repeated-samples")
+    if flagged.count() <= BROADCAST_TEXTS:
+        long_texts = long_texts.join(F.broadcast(flagged.select("text_id")), "text_id", "left_semi")
+    suspects = staged(long_texts.dropDuplicates(["text_id"]).join(flagged, "text_id"), "texts-with-repeats")
 
     strings = suspects.mapInArrow(_windows(parts, length), schema("owners", "segments", "places", "strings"))
     kinds = {"owners": np.int64, "segments": np.uint32}
