@@ -9,6 +9,8 @@ A document holds an item if a window of the item's size is similar to it by 0.8
    an index of the blocks finds them, and the number of differing bits is then counted.
 3. Similarity.  What remains is compared exactly: the shingles that both have, each
    weighted by how often it occurs, against those that either has.
+
+An item of fewer than five words is one shingle, its whole word sequence: documents that have it word for word hold it.
 """
 
 from __future__ import annotations
@@ -19,8 +21,8 @@ from pyspark.sql import functions as F
 from creditval.llm.tables import staged
 
 SHINGLE_WORDS = 5
-#: Bits by which fingerprints may differ.  At a similarity of 0.8 about 10 do; over 20 in one of some thousand pairs.
-RADIUS = 20
+#: Bits by which fingerprints may differ.  At a similarity of 0.8 about 10 do, so over 31 practically never.
+RADIUS = 31
 #: Benchmarks of up to so many shingles are sent to all tasks; larger ones are joined by a shuffle.
 BROADCAST_SHINGLES = 1_000_000
 _SPACES = " \t\n\x0b\x0c\r"
@@ -44,7 +46,7 @@ def simhash(array: str) -> Column:
 
 
 def _blocks(fingerprint: str) -> Column:
-    """(number, bits) of each of RADIUS + 1 blocks, of three bits or four."""
+    """(number, bits) of each of RADIUS + 1 blocks of two bits."""
     cuts = [64 * i // (RADIUS + 1) for i in range(RADIUS + 2)]
     return F.array(*(F.struct(F.lit(i).alias("block"), F.expr(f"shiftright({fingerprint}, {a}) & {(1 << (b - a)) - 1}L").alias("bits")) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))))
 
@@ -59,12 +61,12 @@ def weighted_similarity(a: str, b: str) -> Column:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text", least: float = 0.8) -> DataFrame:
     """Items found in documents: ``key, item, start_word, n_words, bits_apart, similarity``, the best window for each pair.
 
-    Items of under five words are not looked for; null texts and null keys of items take no part.
-    Documents with the same key and text count as one.
+    Null and empty texts and null keys of items take no part.  Documents with the same key and text count as one.
     """
     row = F.xxhash64(F.col(key), F.col(text))
-    items = benchmark.select(F.col(item).alias("item"), words(F.col(item_text)).alias("words")).filter(F.size("words") >= SHINGLE_WORDS)
-    items = items.filter("item is not null").dropDuplicates(["item", "words"]).withColumn("own", shingles("words")).select("item", "own", simhash("own").alias("mark"))
+    wanted = benchmark.select(F.col(item).alias("item"), words(F.col(item_text)).alias("words")).filter("item is not null and words[0] != ''")
+    wanted = staged(wanted.dropDuplicates(["item", "words"]), "benchmark-words")
+    items = wanted.filter(F.size("words") >= SHINGLE_WORDS).withColumn("own", shingles("words")).select("item", "own", simhash("own").alias("mark"))
     items = staged(items, "benchmark-items")
     runs = items.select("item", F.size("own").alias("n"), F.posexplode("own").alias("at", "shingle"))
     few = (items.agg(F.sum(F.size("own"))).first()[0] or 0) <= BROADCAST_SHINGLES
@@ -86,4 +88,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     near = near.filter(apart <= RADIUS).dropDuplicates(["row", "item", "start"]).withColumn("similarity", weighted_similarity("seen", "own"))
     found = F.struct("similarity", (-F.col("start")).alias("before"), (F.size("seen") + SHINGLE_WORDS - 1).alias("n_words"), apart.alias("bits_apart"))
     best = near.filter(F.col("similarity") >= least).groupBy("row", "item").agg(F.first("_key").alias(key), F.max(found).alias("f"))
-    return best.select(key, F.col("item").alias(item), (-F.col("f.before")).alias("start_word"), "f.n_words", "f.bits_apart", "f.similarity")
+    best = best.select(key, F.col("item").alias(item), (-F.col("f.before")).alias("start_word"), "f.n_words", "f.bits_apart", "f.similarity")
+    for n in [r[0] for r in wanted.select(F.size("words")).distinct().collect() if r[0] < SHINGLE_WORDS]:
+        short = wanted.filter(F.size("words") == n).select("item", F.xxhash64("words").alias("shingle"))
+        runs = docs.select(F.col(key).alias("_key"), row.alias("row"), words(F.col(text)).alias("words")).filter(F.size("words") >= n)
+        runs = runs.select("_key", "row", F.posexplode(F.expr(f"transform(sequence(0, size(words) - {n}), i -> xxhash64(slice(words, i + 1, {n})))")).alias("place", "shingle"))
+        held = runs.join(known(short), "shingle").groupBy("row", "item").agg(F.first("_key").alias(key), F.min("place").alias("start_word"))
+        best = best.unionByName(held.select(
+            key, F.col("item").alias(item), "start_word", F.lit(n).alias("n_words"), F.lit(0).alias("bits_apart"), F.lit(1.0).cast("double").alias("similarity")
+        ))
+    return best
