@@ -10,6 +10,7 @@ log-likelihood ratio of each token that is long enough for them to tell apart.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from creditval.llm.tables import row_fraction
 
 KINDS = ("assign", "access", "hex", "random")
-#: Rows of the corpus that the models learn ordinary words from, about, and the words of each, at most.
+#: Rows of the corpus that the models learn from, about, and the ordinary words or found secrets of each, at most.
 SAMPLE_ROWS, SAMPLE_WORDS = 2000, 400
 #: Random strings that the models learn from.
 SAMPLE_STRINGS = 4000
@@ -106,18 +107,29 @@ def fit_randomness(random_strings: list[str], ordinary: list[str], seed: int = 1
     return RandomnessModel(ratio, least)
 
 
+def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Strings to learn from in each text, spread over all of it: its ordinary words, or its secrets if it has any."""
+    def spread(strings: list[str]) -> list[str]:
+        return strings[:: -(-len(strings) // SAMPLE_WORDS) or 1]
+
+    for batch in batches:
+        ordinary, random_strings = [], []
+        for t in batch[0].to_pylist():
+            found = list(known_secrets(t))
+            random_strings.append(spread([t[a:b] for kind, a, b in found if kind != "assign"]))
+            ordinary.append([] if found else spread([w for w in _WORD.findall(t) if sum(c.isdigit() for c in w) < 4]))
+        yield pa.RecordBatch.from_arrays([pa.array(x, pa.list_(pa.string())) for x in (ordinary, random_strings)], ["ordinary", "random"])
+
+
 def train_randomness(docs: DataFrame, text: str = "text", seed: int = 11) -> RandomnessModel:
     """Models from a sample: words of about ``SAMPLE_ROWS`` documents without a secret of known form, drawn from the
     whole table whatever its order, and from all of each text, are labelled ordinary, their found secrets and ``SAMPLE_STRINGS`` generated strings random."""
     texts = docs.select(F.col(text).alias("t"), row_fraction(docs).alias("at")).filter(F.length("t") > 0)
-    rows = texts.filter(F.col("at") < SAMPLE_ROWS / max(1, texts.count())).select("t").collect()
+    drawn = texts.filter(F.col("at") < SAMPLE_ROWS / max(1, texts.count())).select("t")
     rng, ordinary, random_strings = np.random.default_rng(seed), [], []
-    for (t,) in rows:
-        found = list(known_secrets(t))
-        random_strings += [t[a:b] for kind, a, b in found if kind != "assign"]
-        if not found:
-            own = [w for w in _WORD.findall(t) if sum(c.isdigit() for c in w) < 4]
-            ordinary += own[:: -(-len(own) // SAMPLE_WORDS) or 1]
+    for row in drawn.mapInArrow(_labelled, "ordinary array<string>, random array<string>").collect():
+        ordinary += row["ordinary"]
+        random_strings += row["random"]
     for i in range(SAMPLE_STRINGS):
         alphabet = _ALPHABETS[i % len(_ALPHABETS)]
         random_strings.append("".join(alphabet[j] for j in rng.integers(0, len(alphabet), 32)))
@@ -144,6 +156,21 @@ def random_tokens(text: str, model: RandomnessModel) -> Iterator[tuple[str, int,
             yield "random", a, b
 
 
+def _apart(found: Iterable[tuple[str, int, int]], known: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
+    """Those of ``found`` that overlap none of ``known``."""
+    starts, ends = [], []
+    for _, a, b in sorted(known, key=lambda x: x[1]):
+        if ends and a <= ends[-1]:
+            ends[-1] = max(ends[-1], b)
+        else:
+            starts.append(a)
+            ends.append(b)
+    for kind, a, b in found:
+        before = bisect_left(starts, b)  # spans that begin before this one ends
+        if not before or ends[before - 1] <= a:
+            yield kind, a, b
+
+
 def find_secrets(docs: DataFrame, model: RandomnessModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Secrets of every document: ``key, secrets``, an array of ``(kind, start, end)`` in code points.
 
@@ -159,7 +186,7 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, key: str = "doc_id", t
             for t in batch[1]:
                 t = t.as_py() or ""
                 known = list(known_secrets(t))
-                found = known + [(k, a, b) for k, a, b in random_tokens(t, model) if not any(a < y and x < b for _, x, y in known)]
+                found = [*known, *_apart(random_tokens(t, model), known)]
                 found.sort(key=lambda x: (x[1], KINDS.index(x[0])))
                 out.append([{"kind": k, "start": a, "end": b} for k, a, b in found])
             yield pa.RecordBatch.from_arrays([batch[0], pa.array(out, shape)], [key, "secrets"])
