@@ -18,7 +18,6 @@ from pyspark.sql.types import LongType
 from creditval.llm import (
     clustering, decontaminate, jaccard_join, language, lexical, main_text, packing, repeats, secret_scan, sharding, topk, url_filter,
 )
-from creditval.llm.tables import staged
 
 SHARDS = 40
 NEIGHBOURS, QUERY_EVERY = 5, 50
@@ -60,12 +59,12 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in 40 shards of nearly equal bytes; equal texts share a shard."""
     text = F.coalesce("text", F.lit(""))
-    sizes = read(spark, data_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("copies")
-    )
-    dealt = sharding.shard_by_size(staged(sizes, "document-sizes"), "size", "copies", SHARDS, "doc_id")
+    size = (F.octet_length(text) + 16).cast("long")
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", size.alias("size"), F.xxhash64(text).alias("copies"))
+    dealt = sharding.shard_by_size(docs, "size", "copies", SHARDS, "doc_id")  # the shards hold the texts
     return dealt.select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int"), F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard")
+        "doc_id", size.alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"),
+        F.col("shard").cast("int"), F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"),
     )
 
 
