@@ -2,6 +2,10 @@
 
 ``run`` takes the ``documents`` of a folder through the stages in turn.  Each stage reads
 what the one before it wrote, so a failed run can go on from its last table.
+
+Documents need ``text``, ``lang`` and ``source``; further columns pass through.  Those without text in a known
+language, null and empty texts among them, go in the first stage.  Keys may be null or repeated: rows are told apart by
+all their values, and of equal rows one stays.  Empty tables stay empty.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ from pyspark.sql import functions as F
 from creditval.llm import decontaminate, jaccard_join, language, packing, queries, secret_scan
 from creditval.llm.tables import staged
 
-ROW = "_row"
+ROW = "_corpus_row_number"
 #: Up to so many rejected rows are sent to all tasks; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
@@ -57,7 +61,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace secrets by a mark; every document stays."""
     clean = secret_scan.redact(docs, secret_scan.train_randomness(docs))
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    if "n_chars" in docs.columns:
+        clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return clean
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
