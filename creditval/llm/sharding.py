@@ -92,4 +92,4 @@ def shard_by_size(df: DataFrame, size: str, group: str, shards: int, order: str)
 
     placed = own.join(places("group"), F.col(group).eqNullSafe(F.col("_group_key")), "left").join(places("bundle"), F.col("_bundle") == F.col("_bundle_key"), "left")
     placed = placed.withColumn("shard", F.coalesce("_group_shard", "_bundle_shard"))
-    return numbered(placed.drop("_bundle", "_group_key", "_group_shard", "_bundle_key", "_bundle_shard"), "shard", order, "slot")
+    return numbered(placed.drop("_bundle", "_group_key", "_group_shard", "_bundle_key", "_bundle_shard"), "shard", order, "slot", shards)

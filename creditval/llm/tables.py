@@ -49,12 +49,17 @@ def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def numbered(df: DataFrame, group: str, order: str, name: str) -> DataFrame:
+#: Counts of up to so many parts of groups are sent to all tasks; more are joined by a shuffle.
+BROADCAST_COUNTS = 1_000_000
+
+
+def numbered(df: DataFrame, group: str, order: str, name: str, groups: int | None = None) -> DataFrame:
     """Add ``name``: 0, 1, 2, ... without gaps within each value of ``group``.
 
     A group of any size is spread over as many parts as a shuffle has.  Rows are
     numbered within their part, and the parts of a group follow one another.
-    ``df`` is read twice, so it should be a table rather than a long plan.
+    ``df`` is read twice, so it should be a table rather than a long plan.  If it has at most ``groups``
+    groups, and these are few, its rows are shuffled only once.
     Columns of ``df`` must not be named ``_part`` or ``_before``.
     """
     parts = df.withColumn("_part", F.pmod(F.xxhash64(order), F.lit(partitions(df.sparkSession))))
@@ -63,6 +68,8 @@ def numbered(df: DataFrame, group: str, order: str, name: str) -> DataFrame:
         F.col(group).alias("_group"), F.col("_part").alias("_of"),
         F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"),
     )
+    if groups is not None and groups * partitions(df.sparkSession) <= BROADCAST_COUNTS:
+        counts = F.broadcast(counts)
     own = Window.partitionBy(group, "_part").orderBy(order)
     return (
         parts.withColumn(name, F.row_number().over(own) - 1)
