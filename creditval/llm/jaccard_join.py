@@ -8,11 +8,10 @@ at distance 1 from one another.  So the join has two levels.
 1. Islands.  A document can link only if enough of its shingles occur elsewhere.  Of
    those that can, the rarest shingles are taken, so many that two documents within r
    must share one.  Documents joined by them form an island, and no link leaves one.
-2. Regions.  Within an island, pivots do discriminate.  Each pivot owns the region of
-   the documents nearest to it.  Those within r of it are linked at once; others are compared
-   only with documents inside their triangle-inequality windows.  An island that is too
-   large for a task is first cut by pivots across the cluster, and only what they leave
-   open is compared in blocks.
+2. Regions.  Within an island, pivots do discriminate.  An island that is too large for
+   a task is cut into the regions nearest to each pivot, again and again until they fit.
+   Documents near a border also visit the regions within their triangle-inequality
+   window, so that each pair within r meets in one region.
 
 Equal sets count as one from the start, so copies cost nothing.  Shingles and sets are
 represented by hashes of 64 bits.
@@ -25,18 +24,18 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditval.llm.bytetext import mix, shingle_sets
 from creditval.llm.components import connected
 from creditval.llm.exchange import frugal, packed, schema, unpacked
+from creditval.llm.regions import cut_regions, weight
 from creditval.llm.tables import partitions, staged
 
-#: Sets that one task compares.  Larger islands are cut.
-REGION_SETS = 8192
-PIVOTS = 8
-#: Shingles that are packed at a time.
+#: Sets at home in a region at most.  Larger islands are cut.
+REGION_SETS = 1024
+#: Shingles that are packed, or listings that are compared, at a time.
 _PACK = 1 << 20
 
 
@@ -144,134 +143,82 @@ def _candidates(percent: int):
     return run
 
 
-class Region:
-    """Sets of one region, ready to be compared."""
-
-    def __init__(self, sizes: np.ndarray, shingles: list[np.ndarray], percent: int):
-        self.sizes, self.percent, self.reach = sizes.astype(np.int64), percent, 1 - percent / 100 + 1e-9
-        self._counts = np.array([len(s) for s in shingles], dtype=np.int64)
-        self._starts = np.cumsum(self._counts) - self._counts
-        self._codes, distinct = pd.factorize(np.concatenate(shingles))
-        self._mark = np.zeros(len(distinct), dtype=bool)
-
-    def overlap(self, one: int, others: np.ndarray) -> np.ndarray:
-        counts = self._counts[others]
-        ends = np.cumsum(counts)
-        at = np.repeat(self._starts[others] - ends + counts, counts) + np.arange(ends[-1])
-        own = self._codes[self._starts[one]: self._starts[one] + self._counts[one]]
-        self._mark[own] = True
-        found = np.add.reduceat(self._mark[self._codes[at]], ends - counts, dtype=np.int64)
-        self._mark[own] = False
-        return found
-
-    def distances(self, one: int, others: np.ndarray) -> np.ndarray:
-        both = self.overlap(one, others)
-        return 1 - both / (self.sizes[one] + self.sizes[others] - both)
-
-    def linked(self, one: int, others: np.ndarray) -> np.ndarray:
-        both = self.overlap(one, others)
-        return 100 * both >= self.percent * (self.sizes[one] + self.sizes[others] - both)
-
-    def groups(self, united: np.ndarray) -> np.ndarray:
-        """The smallest index of each set's group.  Sets marked in ``united`` are known to be of one group."""
-        m = len(self.sizes)
-        group, everyone = np.arange(m), np.arange(m)
-        pivots = everyone[:: max(1, m // PIVOTS)][:PIVOTS] if m > 4 * PIVOTS else everyone[:0]
-        apart = np.array([self.distances(p, everyone) for p in pivots]).reshape(len(pivots), m)
-
-        def near(one: int, others: np.ndarray) -> np.ndarray:
-            """Those of ``others`` that link to ``one``; only sets in its windows are compared."""
-            size = self.sizes[others]
-            inside = (100 * np.minimum(size, self.sizes[one]) >= self.percent * np.maximum(size, self.sizes[one]))
-            for d in apart:
-                inside &= np.abs(d[others] - d[one]) <= self.reach
-            others = others[inside]
-            return others[self.linked(one, others)] if len(others) else others
-
-        known, open_ = np.flatnonzero(united), np.flatnonzero(~united)
-        if len(known):
-            group[known] = known[0]
-            queue = [x for x in open_.tolist() if len(near(x, known))]
-            group[queue] = known[0]
-            open_ = np.setdiff1d(open_, queue, assume_unique=True)
-        else:
-            queue = []
-        while True:
-            for x in queue:  # grows while it is read
-                if not len(open_):
-                    return group
-                found = near(x, open_)
-                if len(found):
-                    group[found] = group[x]
-                    queue.extend(found.tolist())
-                    open_ = np.setdiff1d(open_, found, assume_unique=True)
-            if not len(open_):
-                return group
-            queue, open_ = [int(open_[0])], open_[1:]
-
-
-def _region(table: pa.Table, percent: int) -> Region:
-    return Region(table["n"].to_numpy(), [np.frombuffer(x.as_buffer(), dtype=np.int64) for x in table["shingles"]], percent)
-
-
-def _ties(percent: int):
-    """Links within a region, as ties of each set to one of its group."""
-    def run(table: pa.Table) -> pa.Table:
-        if "united" in table.column_names:
-            table = table.take(pa.array(np.sort(pd.Series(table["set_id"].to_numpy()).drop_duplicates().index.to_numpy())))
-        united = table["united"].to_numpy() if "united" in table.column_names else np.zeros(table.num_rows, dtype=bool)
-        ids = table["set_id"].to_numpy()
-        return pa.table({"a": ids, "b": ids[_region(table, percent).groups(united)]})
-
-    return run
-
+def overlaps(sets: list[np.ndarray], own: np.ndarray) -> np.ndarray:
+    """How many values each set of ``own`` (indices) shares with each of ``sets``.
 
-def _cut(islands: DataFrame, percent: int, limit: int) -> tuple[DataFrame, DataFrame]:
-    """Ties of large islands by pivots, and the blocks that pivots leave open.
-
-    Sets within r of a pivot are tied to it.  Pivots whose regions meet form groups.
-    Sets outside the largest group of their island are compared with all others, in
-    blocks of ``limit`` sets at most or so.
+    A value that most sets have is listed by the sets that lack it, so near copies cost
+    little more than their differences.  With k such values, of which x and y lack some,
+    x and y share k - lacking(x) - lacking(y) + the listings that they have in common.
     """
-    order = Window.partitionBy("island").orderBy(F.xxhash64("set_id"))
-    chosen = islands.withColumn("i", F.row_number().over(order)).filter(F.col("i") <= 2 * PIVOTS)
-    chosen = chosen.groupBy("island").agg(F.collect_list(F.struct("set_id", "n", "shingles")).alias("pivots"))  # 2 * PIVOTS at most
+    m = len(sets)
+    codes, distinct = pd.factorize(np.concatenate(sets))
+    owner = np.repeat(np.arange(m), [len(s) for s in sets])
+    common = 2 * np.bincount(codes, minlength=len(distinct)) > m
+    number, held = np.cumsum(common) - 1, common[codes]
+    lacks = np.ones((m, int(common.sum())), dtype=bool)
+    lacks[owner[held], number[codes[held]]] = False
+    lacking = lacks.sum(1)
+    without, value = np.nonzero(lacks)
+    owner = np.concatenate((owner[~held], without))
+    codes = np.concatenate((codes[~held], np.flatnonzero(common)[value]))
+    order = np.argsort(codes, kind="stable")
+    owner, codes = owner[order], codes[order]
+    size = np.bincount(codes, minlength=len(distinct))
+    start = np.cumsum(size) - size
+    row = np.full(m, -1)
+    row[own] = np.arange(len(own))
+    listed = np.flatnonzero(row[owner] >= 0)
+    row, first, size = row[owner[listed]], start[codes[listed]], size[codes[listed]]
+    ends = np.cumsum(size)
+    both = np.zeros(len(own) * m, dtype=np.int64)
+    at = 0
+    while at < len(listed):
+        done = ends[at - 1] if at else 0
+        to = max(at + 1, int(np.searchsorted(ends, done + _PACK, side="right")))
+        some = size[at:to]
+        other = owner[np.repeat(first[at:to] - (ends[at:to] - some - done), some) + np.arange(ends[to - 1] - done)]
+        both += np.bincount(np.repeat(row[at:to], some) * m + other, minlength=len(both))
+        at = to
+    return both.reshape(len(own), m) + lacks.shape[1] - lacking[own][:, None] - lacking
+
+
+def _least_reached(linked: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """The smallest index that links reach from each set.  ``linked``: a row for each of ``own``, a column for each set."""
+    m = linked.shape[1]
+    group = np.arange(m)
+    while True:
+        before = group.copy()
+        group[own] = np.minimum(group[own], np.where(linked, group, m).min(1))
+        group = np.minimum(group, np.where(linked, group[own][:, None], m).min(0))
+        group = group[group]
+        if (group == before).all():
+            return group
+
+
+def _links(percent: int):
+    """Of each set of a region: a set of its group, and the number of documents it links to."""
+    def run(table: pa.Table) -> pa.Table:
+        home, ids = table["home"].to_numpy(), table["set_id"].to_numpy()
+        sizes, copies = table["n"].to_numpy(), table["copies"].to_numpy().astype(np.float64)
+        own = np.flatnonzero(home)
+        both = overlaps([np.frombuffer(x.as_buffer(), dtype=np.int64) for x in table["shingles"]], own)
+        linked = 100 * both >= percent * (sizes[own][:, None] + sizes - both)
+        linked[np.arange(len(own)), own] = False
+        if table["part"][0].as_py():
+            linked[:, own] = False  # these met in part 0
+        links = np.where(home, 0, copies[own] @ linked)
+        links[own] += linked @ copies
+        return pa.table({"set_id": ids, "tie": ids[_least_reached(linked, own)], "links": links.astype(np.int64)})
 
-    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = [], []
-            pivots: dict[int, tuple] = {}
-            for i, (island, one, n, shingles) in enumerate(zip(*(batch[c].to_pylist() for c in ("island", "set_id", "n", "shingles")), strict=True)):
-                if island not in pivots:
-                    found = batch["pivots"][i].as_py()
-                    pivots[island] = [(p["set_id"], p["n"], np.frombuffer(p["shingles"], dtype=np.int64)) for p in found]
-                own = np.frombuffer(shingles, dtype=np.int64)
-                for p, size, other in pivots[island]:
-                    both = len(np.intersect1d(own, other, assume_unique=True))
-                    if 100 * both >= percent * (n + size - both):
-                        a.append(one)
-                        b.append(p)
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
-
-    ties = staged(islands.join(chosen, "island").mapInArrow(tie, "a bigint, b bigint"), "pivot-ties")
-    group = connected(ties).withColumnRenamed("node", "set_id").withColumnRenamed("component", "group")
-    members = islands.join(group, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
-    sizes = members.groupBy("island", "group").count()
-    largest = sizes.groupBy("island").agg(F.max_by("group", "count").alias("main"), F.sum("count").alias("total"), F.max("count").alias("most"))
-    members = members.join(largest, "island").withColumn("united", F.col("group") == F.col("main"))
-    blocks = lambda n: F.ceil(n / (limit / 2)).cast("int")
-    spread = lambda n, salt: F.pmod(F.xxhash64("set_id", F.lit(salt)), n).cast("int")
-    every, outside = blocks(F.col("total")), blocks(F.col("total") - F.col("most"))
-    left = members.filter("not united").withColumn("row", spread(outside, 1)).withColumn("column", F.explode(F.sequence(F.lit(0), every - 1)))
-    right = members.filter(outside > 0).withColumn("column", spread(every, 2)).withColumn("row", F.explode(F.sequence(F.lit(0), outside - 1)))
-    return ties, left.unionByName(right).select("island", "row", "column", "set_id", "n", "shingles", "united")
+    return run
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80, region_sets: int = REGION_SETS) -> DataFrame:
     """Groups of documents linked by a similarity of ``percent`` or more.
 
-    Returns ``key, n_shingles, component_id``, a row for each row of ``docs``.
-    ``component_id`` is the smallest key that links reach, the document itself included.
+    Returns ``key, n_shingles, component_id, n_links``, a row for each row of ``docs``.
+    ``component_id`` is the smallest key that links reach, the document itself included;
+    ``n_links`` counts the other rows that the document links to, its copies among them.
     Null and empty texts have no shingles and link with nothing; a null key is never the
     smallest.  Repeated rows link like any others.
     """
@@ -286,19 +233,25 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     rare = able.select("set_id", F.explode("rare").alias("shingle"))
     least = rare.groupBy("shingle").agg(F.min("set_id").alias("b"), F.count("*").alias("n")).filter("n > 1")
     islands = connected(rare.join(least, "shingle").select(F.col("set_id").alias("a"), "b"))
-    islands = staged(able.drop("rare").join(islands, F.col("set_id") == F.col("node")).select(F.col("component").alias("island"), "set_id", "n", "shingles"), "islands")
-    large = islands.groupBy("island").count().filter(F.col("count") > region_sets).select("island")
-    ties = islands.join(large, "island", "left_anti").groupBy("island").applyInArrow(_ties(percent), "a bigint, b bigint")
-    if not large.isEmpty():
-        known, blocks = _cut(staged(islands.join(large, "island", "left_semi"), "large-islands"), percent, region_sets)
-        ties = connected(ties.unionByName(known).unionByName(blocks.groupBy("island", "row", "column").applyInArrow(_ties(percent), "a bigint, b bigint")))
-        ties = ties.select(F.col("node").alias("a"), F.col("component").alias("b"))
-
-    copies = sets.filter("set_id is not null").groupBy("set_id").agg(F.min("_key").alias("first"))
-    groups = copies.join(ties, F.col("set_id") == F.col("a"), "left").select("set_id", "first", F.coalesce("b", "set_id").alias("group"))
-    groups = staged(groups, "set-groups")
+    copies = staged(sets.filter("set_id is not null").groupBy("set_id").agg(F.min("_key").alias("first"), F.count("*").alias("copies")), "set-copies")
+    islands = islands.select(F.col("component").alias("island"), F.col("node").alias("set_id")).join(copies.drop("first"), "set_id")
+    islands = staged(able.drop("rare").join(islands, "set_id"), "islands")
+    large = islands.groupBy("island").agg(F.sum(weight()).alias("weight")).filter(F.col("weight") > region_sets).select("island")
+    large = staged(large, "large-islands")
+    regions = islands.join(large, "island", "left_anti").withColumnRenamed("island", "region").withColumns({"part": F.lit(0), "home": F.lit(True)})
+    cut = not large.isEmpty()
+    if cut:
+        regions = regions.unionByName(cut_regions(islands.join(large, "island", "left_semi"), 1 - percent / 100, region_sets))
+    found = regions.groupBy("region", "part").applyInArrow(frugal(_links(percent)), "set_id bigint, tie bigint, links bigint")
+    if cut:  # a set may have been in several regions
+        found = staged(found, "region-links")
+        ties = connected(found.select(F.col("set_id").alias("a"), F.col("tie").alias("b"))).select(F.col("node").alias("set_id"), F.col("component").alias("tie"))
+        found = found.groupBy("set_id").agg(F.sum("links").alias("links")).join(ties, "set_id", "left")
+
+    links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
+    groups = staged(copies.join(found, "set_id", "left").select("set_id", "first", F.coalesce("tie", "set_id").alias("group"), links.alias("n_links")), "set-groups")
     first = groups.groupBy("group").agg(F.min("first").alias("component_id"))
-    named = groups.join(first, "group").select(F.col("set_id").alias("_of"), "component_id")
+    named = groups.join(first, "group").select(F.col("set_id").alias("_of"), "component_id", "n_links")
     return sets.join(named, F.col("set_id") == F.col("_of"), "left").select(
-        F.col("_key").alias(key), "n_shingles", F.coalesce("component_id", "_key").alias("component_id")
+        F.col("_key").alias(key), "n_shingles", F.coalesce("component_id", "_key").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
