@@ -7,8 +7,10 @@ query k scores; a group is then searched for a query only if its bound reaches
 the k-th of these.  So vectors never meet queries that they cannot serve, and
 the result is exact.
 
-Groups are cut into blocks of bounded size.  One task searches one block for a
+Pivots grow in number with the table, so that groups stay about as large as a task
+can search.  Larger groups are cut into blocks: one task searches one block for a
 set of queries, so a group that holds most vectors does not end in one task.
+Groups that no query asks for are not moved.
 """
 
 from __future__ import annotations
@@ -22,12 +24,12 @@ from pyspark.sql import functions as F
 
 from creditval.llm.tables import staged
 
-#: Pivots are as many as this at most; they and the groups' summaries go to all tasks.
-PIVOTS = 64
-#: Vectors that one task searches at a time.
+#: Pivots are as many as this at least and at most; they and the groups' summaries go to all tasks.
+PIVOTS = 64, 4096
+#: Vectors that one task searches at a time; in between, there is a pivot for every so many vectors.
 BLOCK_ROWS = 8192
 QUERY_ROWS = 1024
-#: Queries that meet a block in one task; more are dealt over several tasks.
+#: Queries that meet a block in one task.  A group that more queries ask for is copied for every so many of them.
 QUERY_TASK_ROWS = 1 << 16
 
 
@@ -50,6 +52,11 @@ def _nearest(points: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.nda
     return at, np.sqrt(((points - pivots[at]) ** 2).sum(1))
 
 
+def _copies(queries: int) -> int:
+    """How often a group's vectors are sent out for so many queries."""
+    return -(-queries // QUERY_TASK_ROWS)
+
+
 def top_k(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec_id", vector: str = "vector") -> DataFrame:
     """The ``k`` vectors with the highest inner product for each query, itself left out.
 
@@ -61,10 +68,11 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec_id", v
     spark = vectors.sparkSession
     clean = lambda df: df.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("v")).filter("id is not null and v is not null")
     data, asked = staged(clean(vectors), "search-vectors"), clean(queries).dropDuplicates(["id"])
-    sample = data.select("v").distinct().orderBy(F.xxhash64("v")).limit(PIVOTS).collect()
+    wanted = int(np.clip(data.count() // BLOCK_ROWS, *PIVOTS))
+    sample = data.orderBy(F.xxhash64("id", "v")).select("v").limit(wanted).collect()
     if not sample:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    pivots = np.array([r["v"] for r in sample], dtype=np.float64)
+    pivots = np.unique(np.array([r["v"] for r in sample], dtype=np.float64), axis=0)
 
     def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,14 +88,14 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec_id", v
         radius[r["cell"]], counts[r["cell"]] = r["r"], r["n"]
 
     # Blocks of a cell: enough that each holds BLOCK_ROWS or so.
-    cuts = np.maximum(1, np.ceil(counts / BLOCK_ROWS)).astype(int)
-    sizes = F.element_at(F.array([F.lit(int(c)) for c in cuts]), F.col("cell") + 1)
-    blocks = data.withColumn("part", F.pmod(F.xxhash64("id", F.lit(3)), sizes).cast("int"))
+    cuts = np.maximum(1, np.ceil(counts / BLOCK_ROWS)).astype(int).tolist()
 
     def searched(plan: DataFrame) -> DataFrame:
         """Scores of the best k in each block for the queries sent to its cell; plan: id, v, cell of queries."""
-        sent = plan.withColumn("part", F.explode(F.sequence(F.lit(0), sizes.cast("int") - 1)))
-        sent = sent.withColumn("asked", F.pmod(F.xxhash64("id"), F.lit(tasks)).cast("int"))
+        asks = [(r["cell"], cuts[r["cell"]], _copies(r["count"])) for r in plan.groupBy("cell").count().collect()]  # a row for each pivot at most
+        cells = F.broadcast(spark.createDataFrame(asks, "cell int, cuts int, copies int"))
+        sent = plan.join(cells, "cell").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
+        sent = sent.select("id", "v", "cell", "part", F.pmod(F.xxhash64("id"), F.col("copies")).cast("int").alias("asked"))
 
         def local(queries: pa.Table, members: pa.Table) -> pa.Table:
             out = [np.zeros(0, np.int64)] * 3
@@ -106,7 +114,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec_id", v
                 out = [np.concatenate(x) for x in zip(*found, strict=True)]
             return pa.table({"query_id": out[0], "vec_id": out[1], "score": out[2]})
 
-        members = blocks.select("id", "v", "cell", "part", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))).alias("asked"))
+        part = F.pmod(F.xxhash64("id", F.lit(3)), F.col("cuts")).cast("int").alias("part")
+        members = data.join(cells, "cell").select("id", "v", "cell", part, F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("asked"))
         keys = ("cell", "part", "asked")
         return sent.groupBy(*keys).cogroup(members.groupBy(*keys)).applyInArrow(local, "query_id long, vec_id long, score long")
 
@@ -127,7 +136,6 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec_id", v
 
     sent = "id long, v array<bigint>, cell int"
     asked = staged(asked.mapInArrow(first_cell, sent), "search-queries")
-    tasks = -(-asked.count() // QUERY_TASK_ROWS) or 1
     begun = staged(best(searched(asked)), "search-first")
     enough = begun.groupBy("query_id").agg(F.min("score").alias("least"), F.count("*").alias("n")).filter(F.col("n") == k)
 
