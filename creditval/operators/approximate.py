@@ -4,12 +4,14 @@ Exact ranks need a histogram with one row per distinct score, which for a
 continuous score grows with the data.  These versions keep the work bounded
 by the stated error instead:
 
-* AUC: scores are first counted on a fixed logarithmic grid (cells 0.1%
-  wide in relative terms, so the grid has a bounded number of cells whatever
-  the row count).  Pairs inside one cell count as ties, which moves the AUC
-  by at most ``pos_c * neg_c / (2 P Q)`` per cell.  Cells whose share of
-  that bound is too large are recounted at their exact scores, so the total
-  error stays below half the tolerance; all other cells are never ranked.
+* AUC: scores are counted in cells, first on a fixed logarithmic grid (cells
+  0.1% wide in relative terms, so their number is bounded whatever the row
+  count).  Pairs inside one cell count as ties, which moves the AUC by at most
+  ``pos_c * neg_c / (2 P Q)``; a cell with a single score moves nothing.
+  Cells that could add too much are split into equal parts of the range
+  their scores cover, again and again until the total error stays below half
+  the tolerance.  Only few cells can be that crowded, so the table of cells
+  stays small even if every score is different.
 * Deciles and quartiles: cut points come from ``percentile_approx`` (a
   mergeable quantile sketch, one partial per task), whose rank error is
   ``n / accuracy``; rows are then binned and every column computed exactly.
@@ -27,6 +29,7 @@ from creditval.config import DEFAULT_THRESHOLDS, Thresholds
 from creditval.functions.labels import normalize_text
 from creditval.functions.stats import safe_ratio
 from creditval.operators.discrimination import AUC_COLUMNS, auc_from_histogram
+from creditval.operators.ranking import BROADCAST_EDGES, null_safe_join
 from creditval.session import checkpoint_root
 
 # Relative width of a grid cell and the offset that keeps cell numbers of
@@ -35,8 +38,10 @@ GRID_STEP = math.log1p(1e-3)
 GRID_OFFSET = 1_000_000
 # Sketch accuracy of percentile_approx: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
-# Largest AUC error the grid may add (half of it is used as the bound).
+# Largest AUC error the cells may add (half of it is used as the bound).
 AUC_TOLERANCE = 1e-3
+# A crowded cell is split into so many.
+CELL_PARTS = 64
 
 
 def grid_cell(value: Column | str) -> Column:
@@ -65,38 +70,48 @@ def approx_auc_table(df: DataFrame, score: str = "predicted_pd", target: str = "
     # Rows that are not usable have neither score nor class: they only keep their group.
     usable = F.col(score).isNotNull() & F.col(target).isNotNull()
     s = F.when(usable, F.col(score).cast("double"))
-    used = df.select(*g, s.alias("_s"), F.when(usable, F.col(target) == 1).alias("_is_pos"), grid_cell(s).alias("_cell"))
-    class_counts = [
-        F.count_if("_is_pos").alias("_pos"),
-        F.count_if(~F.col("_is_pos")).alias("_neg"),
-        F.sum(F.when(F.col("_is_pos"), F.col("_s")).otherwise(0.0)).alias("_spos"),
-        F.sum(F.when(~F.col("_is_pos"), F.col("_s")).otherwise(0.0)).alias("_sneg"),
-    ]
+    # A cell is a numbered part of the cell above it, which goes by its lowest score.
+    cell = [*g, "_above", "_part"]
+    rows = df.select(*g, F.lit(0.0).alias("_above"), grid_cell(s).alias("_part"), s.alias("_s"),
+                     F.when(usable, F.col(target) == 1).alias("_is_pos"))
     checkpoint_root(df.sparkSession)
-    cells = used.groupBy(*g, "_cell").agg(*class_counts, F.min("_s").alias("_key")).checkpoint(eager=True)
-
-    # A cell is recounted exactly when pos*neg*K > tolerance*P*Q, K the
-    # group's cell count: the cells left then add at most tolerance/2.
-    by_group = cells.groupBy(*g).agg(
-        F.sum("_pos").alias("_P"), F.sum("_neg").alias("_Q"), F.count(F.lit(1)).alias("_K")
-    )
-    marked = cells.join(by_group, g, "inner").withColumn(
-        "_exact",
-        F.col("_pos").cast("double") * F.col("_neg").cast("double") * F.col("_K").cast("double")
-        > F.lit(tolerance) * F.col("_P").cast("double") * F.col("_Q").cast("double"),
-    )
-    coarse = marked.where(~F.col("_exact")).select(*g, "_key", "_pos", "_neg", "_spos", "_sneg")
-    exact_cells = marked.where(F.col("_exact")).select(*g, "_cell")
-    if exact_cells.limit(1).count() > 0:
-        fine = (
-            used.join(exact_cells, [*g, "_cell"], "left_semi")
-            .groupBy(*g, F.col("_s").alias("_key"))
-            .agg(*class_counts)
-        )
-        hist = coarse.unionByName(fine)
-    else:
-        hist = coarse
-    return auc_from_histogram(hist, g, "_key", thresholds)
+    cells = _count_cells(rows, cell)
+    # The roots of all cells' products pos * neg add up to sqrt(P * Q) at most (Cauchy-Schwarz).  So if none is above
+    # tolerance * sqrt(P * Q), the products stay below tolerance * P * Q, and at most 1 / tolerance cells are above it.
+    limit = F.lit(tolerance**2) * F.sum("_pos").cast("double") * F.sum("_neg").cast("double")
+    limits = cells.groupBy(*g).agg(limit.alias("_limit"))
+    too_many_ties = F.col("_pos").cast("double") * F.col("_neg").cast("double") > F.col("_limit")
+    crowding = F.coalesce((F.col("_low") != F.col("_high")) & too_many_ties, F.lit(False))
+    finished = None
+    while True:
+        marked = null_safe_join(cells, limits, g).withColumn("_crowded", crowding)
+        kept = marked.where(~F.col("_crowded")).select(*g, F.col("_low").alias("_key"), "_pos", "_neg", "_spos", "_sneg")
+        finished = kept if finished is None else finished.unionByName(kept)
+        crowded = marked.where("_crowded").select(*cell, "_low", "_high")
+        n_crowded = crowded.count()
+        if not n_crowded:
+            return auc_from_histogram(finished, g, "_key", thresholds)
+        inside = F.floor((F.col("_s") - F.col("_low")) / (F.col("_high") - F.col("_low")) * CELL_PARTS)
+        # The lowest and the highest score always part, so cells cannot be split forever.
+        part = F.when(F.col("_s") == F.col("_low"), 0).when(F.col("_s") == F.col("_high"), CELL_PARTS - 1)
+        part = part.otherwise(F.least(inside, F.lit(CELL_PARTS - 1))).cast("long")
+        rows = null_safe_join(rows, F.broadcast(crowded) if n_crowded <= BROADCAST_EDGES else crowded, cell).select(
+            *g, F.col("_low").alias("_above"), part.alias("_part"), "_s", "_is_pos"
+        ).checkpoint(eager=True)
+        cells = _count_cells(rows, cell)
+
+
+def _count_cells(rows: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """Per cell the rows and score sums of both classes, the lowest and the highest score."""
+    is_pos, s = F.col("_is_pos"), F.col("_s")
+    return rows.groupBy(*cell).agg(
+        F.count_if(is_pos).alias("_pos"),
+        F.count_if(~is_pos).alias("_neg"),
+        F.sum(F.when(is_pos, s).otherwise(0.0)).alias("_spos"),
+        F.sum(F.when(~is_pos, s).otherwise(0.0)).alias("_sneg"),
+        F.min(s).alias("_low"),
+        F.max(s).alias("_high"),
+    ).checkpoint(eager=True)
 
 
 def approx_auc_overall_and_segments(df: DataFrame, segment: str = "segment", score: str = "predicted_pd",

@@ -3,8 +3,9 @@
 The rows are first reduced to a histogram: one row per (group, distinct
 score) with default and non-default counts.  Newton's method then runs on
 that histogram, one aggregation per iteration that returns, per group, the
-log-likelihood, gradient and 2x2 Hessian at the current coefficients; the
-coefficients of all groups live in a small table joined to the histogram.
+log-likelihood, gradient and 2x2 Hessian at the current coefficients.  The
+coefficients of few groups go through the driver from one iteration to the next;
+those of many live in a checkpointed table joined to the histogram.
 A step that lowers a group's log-likelihood is halved instead of taken, so
 every group climbs to its maximum.
 
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 from creditval.session import checkpoint_root
 
 MAX_ITERATIONS = 100
-# Coefficient tables with at most this many groups are broadcast to the
-# histogram; larger ones are joined by a shuffle on the group keys.
+# Coefficient tables with at most this many groups are held by the driver and
+# broadcast to the histogram; larger ones are joined by a shuffle on the group keys.
 BROADCAST_GROUPS = 100_000
 # Newton stops when no coefficient moves by more than this, relative to its size.
 STEP_TOLERANCE = 1e-10
@@ -97,9 +98,12 @@ def logistic_fit(hist: DataFrame, group_cols: Sequence[str] = (), max_iterations
     stats = stats.withColumn("_fits", both & ~separated).checkpoint(eager=True)
     small = stats.count() <= BROADCAST_GROUPS
 
+    def computed(table: DataFrame) -> DataFrame:
+        return spark.createDataFrame(table.toArrow()) if small else table.checkpoint(eager=True)
+
     rate = F.col("n_pos").cast("double") / F.col("n_obs").cast("double")
     # State per group: current (a, b); the last accepted point (a0, b0, ll0).
-    state = stats.where("_fits").select(
+    state = computed(stats.where("_fits").select(
         *g,
         F.log(rate / (F.lit(1.0) - rate)).alias("a"),
         F.lit(0.0).alias("b"),
@@ -107,10 +111,10 @@ def logistic_fit(hist: DataFrame, group_cols: Sequence[str] = (), max_iterations
         F.lit(None).cast("double").alias("b0"),
         F.lit(None).cast("double").alias("ll0"),
         F.lit(False).alias("done"),
-    ).checkpoint(eager=True)
+    ))
 
     for _ in range(max_iterations):
-        if state.where(~F.col("done")).limit(1).count() == 0:
+        if state.where(~F.col("done")).isEmpty():
             break
         m = _moments(hist, state.where(~F.col("done")).select(*g, "a", "b"), g, small)
         s = state.join(m, g, "left")
@@ -124,7 +128,7 @@ def logistic_fit(hist: DataFrame, group_cols: Sequence[str] = (), max_iterations
         half_b = (F.col("b") + F.col("b0")) / 2.0
         step = F.greatest(F.abs(da) / (F.lit(1.0) + F.abs(F.col("a"))), F.abs(db) / (F.lit(1.0) + F.abs(F.col("b"))))
         active = ~F.col("done")
-        state = s.select(
+        state = computed(s.select(
             *g,
             F.when(~active, F.col("a")).when(worse, half_a).otherwise(F.coalesce(F.col("a") + da, F.col("a"))).alias("a"),
             F.when(~active, F.col("b")).when(worse, half_b).otherwise(F.coalesce(F.col("b") + db, F.col("b"))).alias("b"),
@@ -132,7 +136,7 @@ def logistic_fit(hist: DataFrame, group_cols: Sequence[str] = (), max_iterations
             F.when(~active | worse, F.col("b0")).otherwise(F.col("b")).alias("b0"),
             F.when(~active | worse, F.col("ll0")).otherwise(F.col("ll")).alias("ll0"),
             (F.col("done") | det.isNull() | (~worse & (step < F.lit(tolerance)))).alias("done"),
-        ).checkpoint(eager=True)
+        ))
 
     final = _moments(hist, state.select(*g, "a", "b"), g, small)
     fitted = state.where("done").select(*g, "a", "b").join(final.select(*g, "ll", "fitted_sum"), g, "inner")

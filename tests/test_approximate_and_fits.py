@@ -62,9 +62,9 @@ def test_approx_auc_within_tolerance_of_exact(spark, data_root, dataset):
         assert a.gini == pytest.approx(e.gini, abs=1e-3)
 
 
-def test_approx_auc_recounts_crowded_grid_cells(spark):
+def test_approx_auc_splits_crowded_grid_cells(spark):
     # Every score lies in one grid cell, so the coarse count would call all
-    # pairs ties (AUC 0.5); the crowded cell must be recounted exactly.
+    # pairs ties (AUC 0.5); the crowded cell must be split.
     rng = random.Random(7)
     pairs = []
     for i in range(400):
@@ -77,6 +77,26 @@ def test_approx_auc_recounts_crowded_grid_cells(spark):
     assert r.auc_raw > 0.6
 
 
+def test_approx_auc_splits_a_crowded_cell_no_further_than_needed(spark, monkeypatch):
+    # 400,000 different scores fill a narrow range; two more stretch its cell, so that one split is not enough.
+    n = 400_000
+    defaulted = F.col("id") * 7919 % n < F.col("id")
+    near = spark.range(n).select((0.5 + F.col("id") * 1e-12).alias("predicted_pd"), defaulted.cast("int").alias("default_12m"))
+    df = near.unionByName(spark.createDataFrame([(0.49999, 1), (0.50001, 0)], near.schema))
+    n_cells = []
+    exactly = approx.auc_from_histogram
+
+    def counted(hist, *args):
+        n_cells.append(hist.count())
+        return exactly(hist, *args)
+
+    monkeypatch.setattr(approx, "auc_from_histogram", counted)
+    got, exact = approx.approx_auc_table(df).first(), disc.auc_table(df).first()
+    assert (got.n_obs, got.n_defaults) == (exact.n_obs, exact.n_defaults)
+    assert exact.auc_raw > 0.6 and got.auc_raw == pytest.approx(exact.auc_raw, abs=5e-4)
+    assert n_cells[0] < n / 4
+
+
 def test_approx_auc_handles_zero_negative_and_one_class(spark):
     pairs = [(-0.2, 0), (0.0, 0), (0.0, 1), (0.3, 1), (2.5, 0), (1e-300, 1)]
     df = frame(spark, [("A", s, d) for s, d in pairs] + [("B", 0.1, 0), ("B", 0.2, 0)])
