@@ -72,22 +72,33 @@ def period_split(
     )
 
 
-def _bin_counts(split: DataFrame, value_col: str, group_cols: Sequence[str], binning: str, k: int) -> DataFrame:
-    """Row counts per (group, population, period, bin); NULL values in bin NULL."""
-    g = list(group_cols)
-    keys = [*g, "population", "period"]
+def base_bins(split: DataFrame, value_col: str = "predicted_pd", group_cols: Sequence[str] = (), k: int = 10) -> DataFrame:
+    """Upper edges (``_edge``) of the base population's quantile bins (``_bin``)."""
+    base = split.where(F.col("population") == BASE)
+    return bin_edges(binned_histogram(base, value_col, k, group_cols), value_col, group_cols)
+
+
+def count_in_bins(split: DataFrame, edges: DataFrame, value_col: str = "predicted_pd", group_cols: Sequence[str] = ()) -> DataFrame:
+    """Row counts ``_n`` per (group, population, period, bin of ``edges``); NULL values in bin NULL."""
+    keys = [*group_cols, "population", "period"]
+    binned = assign_bins(split.select(*keys, value_col), value_col, edges, group_cols, out="_bin")
+    return binned.groupBy(*keys, "_bin").agg(F.count(F.lit(1)).alias("_n"))
+
+
+def bin_counts(split: DataFrame, value_col: str = "predicted_pd", group_cols: Sequence[str] = (), binning: str = "base",
+               k: int = 10) -> DataFrame:
+    """Row counts per (group, population, period, bin), computed once: all that the index needs."""
+    checkpoint_root(split.sparkSession)
     if binning == "base":
-        base = split.where(F.col("population") == BASE)
-        edges = bin_edges(binned_histogram(base, value_col, k, g), value_col, g)
-        binned = assign_bins(split.select(*keys, value_col), value_col, edges, g, out="_bin")
-        return binned.groupBy(*keys, "_bin").agg(F.count(F.lit(1)).alias("_n"))
+        return count_in_bins(split, base_bins(split, value_col, group_cols, k), value_col, group_cols).checkpoint(eager=True)
     if binning == "independent":
+        keys = [*group_cols, "population", "period"]
         hist = split.groupBy(*keys, value_col).agg(F.count(F.lit(1)).alias("_n"))
         valued = hist.where(F.col(value_col).isNotNull())
         cum = cumulative_counts(valued, keys, value_col, ["_n"])
         binned = cum.withColumn("_bin", quantile_bin("_n_below", "_n", "_n_total", k))
         nulls = hist.where(F.col(value_col).isNull()).select(*keys, F.lit(None).cast("int").alias("_bin"), "_n")
-        return binned.groupBy(*keys, "_bin").agg(F.sum("_n").alias("_n")).unionByName(nulls)
+        return binned.groupBy(*keys, "_bin").agg(F.sum("_n").alias("_n")).unionByName(nulls).checkpoint(eager=True)
     raise ValueError(f"unknown binning {binning!r}")
 
 
@@ -110,10 +121,13 @@ def psi_detail(
     PSI component.  No rows for a group whose base has fewer than
     ``min_psi_base`` rows.
     """
+    return _components(bin_counts(split, value_col, group_cols, binning, k), group_cols, thresholds)
+
+
+def _components(counts: DataFrame, group_cols: Sequence[str], thresholds: Thresholds) -> DataFrame:
+    """The shares and PSI components that :func:`bin_counts` give."""
     g = list(group_cols)
     fill = F.lit(thresholds.empty_bin_share)
-    checkpoint_root(split.sparkSession)
-    counts = _bin_counts(split, value_col, g, binning, k).checkpoint(eager=True)  # one row per group, period and bin
     counts = _shares(counts, [*g, "population", "period"])
     base = counts.where(F.col("population") == BASE).select(
         *g, F.col("_bin").alias("score_bin"), F.col("_share").alias("base_pct"), F.col("_pop_n").alias("_base_n")
@@ -163,8 +177,14 @@ def psi_summary(
     row ``('N/A', NULL, 'N/A', 'Insufficient base data')``.  ``groups`` lists the
     distinct groups if some may have no row in ``split``; they get that row too.
     """
+    return summary_of_counts(bin_counts(split, value_col, group_cols, binning, k), group_cols, thresholds, groups)
+
+
+def summary_of_counts(counts: DataFrame, group_cols: Sequence[str] = (), thresholds: Thresholds = DEFAULT_THRESHOLDS,
+                      groups: DataFrame | None = None) -> DataFrame:
+    """:func:`psi_summary` of rows that :func:`bin_counts` has counted."""
     g = list(group_cols)
-    detail = psi_detail(split, value_col, g, binning, k, thresholds)
+    detail = _components(counts, g, thresholds)
     s = detail.groupBy(*g, "period").agg(F.round(F.sum("psi_component"), 4).alias("psi"))
     s = s.withColumn("rag_status", _grade(F.col("psi"), thresholds))
     s = s.withColumn("interpretation", _interpretation(F.col("rag_status")))
@@ -172,13 +192,13 @@ def psi_summary(
         F.lit("N/A").alias("period"), F.lit(None).cast("double").alias("psi"),
         F.lit("N/A").alias("rag_status"), F.lit(INSUFFICIENT).alias("interpretation"),
     )
+    base_n = F.sum(F.when(F.col("population") == BASE, F.col("_n")).otherwise(0)).alias("_base_n")
     if g:
-        base_n = split.groupBy(*g).agg(F.count_if(F.col("population") == BASE).alias("_base_n"))
+        sizes = counts.groupBy(*g).agg(base_n)
         if groups is not None:
-            base_n = null_safe_join(groups, base_n, g, "left").fillna(0, ["_base_n"])
-        short = base_n.where(F.col("_base_n") < thresholds.min_psi_base).select(*g, F.inline(F.array(guard)))
+            sizes = null_safe_join(groups, sizes, g, "left").fillna(0, ["_base_n"])
+        short = sizes.where(F.col("_base_n") < thresholds.min_psi_base).select(*g, F.inline(F.array(guard)))
         return s.unionByName(short)
-    base_n = split.where(F.col("population") == BASE).count()
-    if base_n < thresholds.min_psi_base:
-        return split.sparkSession.range(1).select(F.inline(F.array(guard)))
+    if (counts.agg(base_n).first()["_base_n"] or 0) < thresholds.min_psi_base:
+        return counts.sparkSession.range(1).select(F.inline(F.array(guard)))
     return s

@@ -22,7 +22,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from creditval.config import DEFAULT_THRESHOLDS, Thresholds
 from creditval.functions.labels import cohort_quarter, nan_to_null, normalize_text, utc_date
@@ -165,19 +164,14 @@ def lgd_batch(spark: SparkSession, store: str, monitor: str) -> Callable[[DataFr
 # ---------------------------------------------------------------- PSI per quarter
 
 
-PSI_SCHEMA = T.StructType(
-    [
-        T.StructField("period", T.StringType()),
-        T.StructField("psi", T.DoubleType()),
-        T.StructField("rag_status", T.StringType()),
-        T.StructField("interpretation", T.StringType()),
-    ]
-)
-
-
 def psi_batch(spark: SparkSession, store: str, monitor: str, base_year: int = 2021,
               thresholds: Thresholds = DEFAULT_THRESHOLDS) -> Callable[[DataFrame, int], None]:
-    """Recompute the quarters a batch touches; every quarter when it touches the base year."""
+    """Keep the base year's bins and the row counts of every quarter in them beside the monitor.
+
+    A batch counts only the quarters it touches anew, in the kept bins.  One that touches the base year moves
+    the bins themselves, so then every quarter is counted.
+    """
+    bins, counts = f"{monitor}_bins", f"{monitor}_counts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         slim = batch.select(*PORTFOLIO_KEYS, "loaded_at", "predicted_pd")
@@ -185,18 +179,18 @@ def psi_batch(spark: SparkSession, store: str, monitor: str, base_year: int = 20
         if not months:
             return
         stored = merge_into_store(spark, store, slim, *latest_loaded())
-        base_touched = any(m.startswith(f"{base_year}-") for m in months)
-        later = sorted({m for m in months if m[:4].isdigit() and int(m[:4]) > base_year})
-        if not base_touched and not later:
-            base_touched = True  # only older rows so far: publish what the whole store gives, if only the guard row
-        split = stability.period_split(nan_to_null(stored.drop(*PARTS)), base_year=base_year,
-                                       period=stability.quarter_period)
-        if not base_touched:
-            quarters = sorted({cohort_quarter_of_month(m) for m in later})
-            split = split.where((F.col("population") == stability.BASE) | F.col("period").isin(quarters))
-        fresh = stability.psi_summary(split, thresholds=thresholds)
-        guard = fresh.where(F.col("period") == "N/A").limit(1).count() > 0
-        _replace_small(spark, monitor, fresh, ["period"], replace_all=base_touched or guard)
+        years = {m: int(m.split("-")[0]) for m in months if m[:4].isdigit()}
+        quarters = sorted({cohort_quarter_of_month(m) for m, year in years.items() if year > base_year})
+        all_anew = base_year in years.values() or read_monitor(spark, bins) is None
+        if not all_anew:
+            if not quarters:
+                return  # older than the base year
+            stored = stored.where(F.col(PARTITION_COLUMN).isin(_quarter_months(quarters)))
+        split = stability.period_split(nan_to_null(stored.drop(*PARTS)), base_year=base_year, period=stability.quarter_period)
+        if all_anew:
+            replace_table(stability.base_bins(split).coalesce(1), bins)
+        _replace_small(spark, counts, stability.count_in_bins(split, read_monitor(spark, bins)), ["period"], replace_all=all_anew)
+        replace_table(stability.summary_of_counts(read_monitor(spark, counts), thresholds=thresholds).coalesce(1), monitor)
 
     return handle
 

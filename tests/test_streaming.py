@@ -3,12 +3,16 @@ the same tables as the batch computation over the whole input."""
 
 from __future__ import annotations
 
+import datetime as dt
+import glob
 import os
+import shutil
 import tempfile
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from compare import duck, spark_vs_sql
 from creditval.plans.jobs import ALL_FIELDS
@@ -80,6 +84,27 @@ def test_psi_monitor_survives_restart(spark, data_root, run_dir):
     assert not problems, problems
 
 
+def test_psi_monitor_leaves_the_base_year_alone_until_it_changes(spark, run_dir):
+    def batch(month, ids, pd):
+        return spark.createDataFrame([(i, month, dt.datetime(2023, 1, 1), pd(i)) for i in ids],
+                                     "facility_id bigint, obs_date date, loaded_at timestamp, predicted_pd double")
+
+    handle = mon.psi_batch(spark, f"{run_dir}/base", f"{run_dir}/monitor")
+    handle(batch(dt.date(2021, 6, 30), range(200), lambda i: i / 1000), 0)
+    assert mon.read_monitor(spark, f"{run_dir}/monitor").count() == 0
+    # Made up: rows that reach the stored base year behind the monitor's back.  Reading them would change its counts.
+    stored = glob.glob(f"{run_dir}/base/obs_month=2021-06/*/*.parquet")[0]
+    shutil.copy(stored, stored.replace("part-", "part-again-"))
+    handle(batch(dt.date(2022, 2, 28), range(100), lambda i: i / 500), 1)
+    counts = {r.period: r.n for r in spark.read.parquet(f"{run_dir}/monitor_counts").groupBy("period").agg(F.sum("_n").alias("n")).collect()}
+    assert counts == {"2021": 200, "2022Q1": 100}
+    assert [r.period for r in mon.read_monitor(spark, f"{run_dir}/monitor").collect()] == ["2022Q1"]
+    # A later batch of the base year moves the bins: every quarter is counted anew.
+    handle(batch(dt.date(2021, 7, 31), range(1000, 1300), lambda i: 0.9), 2)
+    anew = spark.read.parquet(f"{run_dir}/monitor_counts").where("period = '2021'").agg(F.sum("_n")).first()[0]
+    assert anew > 500
+
+
 def test_dq_monitor_survives_restart_and_replayed_batch(spark, data_root, run_dir):
     src = f"{data_root}/odd"
     folder = run_in_two_parts(spark, src, "loan_portfolio", "loaded_at", lambda r: mon.dq_batch(spark, r), run_dir)
