@@ -641,7 +641,7 @@ def portfolio_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected delivery lines per file and first failing column."""
-    return ext.quarantine_summary(_validated_extract(spark, data_dir))
+    return ext.quarantine_summary(_parsed_extract(spark, data_dir))
 
 
 def extract_dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -782,14 +782,14 @@ def rag_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline metrics of the whole portfolio and of each segment, each
     graded red, amber or green by its own rule: AUC higher-is-better, the
     calibration bias by absolute value, the missing-PD share lower-is-better."""
-    return graded_metrics(_current(spark, data_dir, ["segment", "predicted_pd", "default_12m"]))
+    return graded_metrics(_current_checkpointed(spark, data_dir, ["segment", "predicted_pd", "default_12m"]))
 
 
 # ---------------------------------------------------------------- approximate and model fits
 
 
 def approx_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """AUC overall and per segment within 0.0005, from a bounded score grid."""
+    """AUC overall and per segment within 0.0005, from score cells that split where they are crowded."""
     cur = _current(spark, data_dir, ["segment", "predicted_pd", "default_12m"])
     return approx.approx_auc_overall_and_segments(cur)
 
@@ -814,5 +814,5 @@ def pd_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pd_recalibration_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-segment logistic recalibration of PD and the recalibrated mean PD."""
-    cur = _current(spark, data_dir, ["segment", "predicted_pd", "default_12m"])
+    cur = _current_checkpointed(spark, data_dir, ["segment", "predicted_pd", "default_12m"])
     return fits.pd_recalibration_fit(cur)
